@@ -124,13 +124,17 @@ def names_per_partition(bronze: DataFrame, name_pool: DataFrame) -> DataFrame:
 
 def code_lookup(calling_codes: DataFrame) -> DataFrame:
     """One row per calling code: its decimal text, the code, and the country
-    of its main region (NULL for non-geographic codes)."""
-    codes = calling_codes.select("calling_code").where(F.col("calling_code").isNotNull()).distinct()
-    main = calling_codes.where(F.col("main_region")).select("calling_code", "country").distinct()
-    return codes.join(main, "calling_code", "left").select(
-        F.col("calling_code").cast("string").alias("_prefix"),
-        F.col("calling_code").alias("_matched"),
-        F.col("country").alias("_country"),
+    of its main region (NULL for non-geographic codes). One aggregation: each
+    code has exactly one main row, whose country the ``max`` picks."""
+    return (
+        calling_codes.where(F.col("calling_code").isNotNull())
+        .groupBy("calling_code")
+        .agg(F.max(F.when(F.col("main_region"), F.col("country"))).alias("_country"))
+        .select(
+            F.col("calling_code").cast("string").alias("_prefix"),
+            F.col("calling_code").alias("_matched"),
+            "_country",
+        )
     )
 
 
@@ -185,8 +189,10 @@ def tourist_country(bronze: DataFrame, name_pool: DataFrame, calling_codes: Data
 def tourist_per_record(bronze: DataFrame, name_pool: DataFrame, calling_codes: DataFrame) -> DataFrame:
     """The tourist table in the per-record shape: one row per bronze row."""
     keyed = bronze.select(composite_key("GridID", "countrycode").alias(KEY), "countrycode")
-    named = with_names(keyed, name_pool)
-    return with_country(named, calling_codes).select(KEY, "first_name", "last_name", "country")
+    named = with_country(with_names(keyed, name_pool), calling_codes)
+    # A row without a key has no tourist, hence no country either.
+    country = F.when(F.col(KEY).isNotNull(), F.col("country")).alias("country")
+    return named.select(KEY, "first_name", "last_name", country)
 
 
 def calling_code_country(bronze: DataFrame, calling_codes: DataFrame) -> DataFrame:
