@@ -3,9 +3,12 @@
 A tourist is a (grid cell, calling code) pair, keyed ``'<GridID>_<code>'``.
 Its names are a pure function of the key (a stable draw into the name pool)
 and its country a pure function of the code (a prefix match against the
-calling-code table). Both lookups are small fixed reference tables, so they
-are broadcast: per-row tables get names and countries by map-side hash joins
-without shuffling the fact rows.
+calling-code table). Both lookups are small fixed reference tables. They are
+joined without hints or driver-side counts: Spark's size-based join selection
+(``spark.sql.autoBroadcastJoinThreshold``, re-checked at run time by adaptive
+execution) broadcasts them, so per-row tables get names and countries by
+map-side hash joins without shuffling the fact rows, and falls back to a
+shuffle join should a lookup ever exceed the threshold.
 """
 
 from __future__ import annotations
@@ -16,10 +19,11 @@ from pyspark.sql import functions as F
 from gridpulse.functions.draw import stable_draw
 from gridpulse.functions.keys import composite_key
 from gridpulse.schemas import KEY
-from gridpulse.session import BROADCAST_MAX_ROWS
 
 NAME_SEED = 42
 NAME_KINDS = ("first", "last")
+# E.164 country calling codes have one to three digits.
+MAX_CODE_DIGITS = 3
 
 
 def _key_present() -> Column:
@@ -57,7 +61,7 @@ def indexed_name_pool(name_pool: DataFrame) -> DataFrame:
 
 
 def name_pool_sizes(name_pool: DataFrame) -> dict[str, int]:
-    """Number of names per kind (a two-row aggregate)."""
+    """Number of names per kind (a two-row aggregate read on the driver)."""
     return {r["kind"]: r["n"] for r in name_pool.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
@@ -71,8 +75,9 @@ def with_names(
     memo_col: str | None = None,
 ) -> DataFrame:
     """Add invented names for ``key_col``: for kind k, the ``(d mod n_k)``-th
-    name of kind k, with d the draw of ``'<k>|<seed>|<key>'``. NULL keys get
-    NULL names.
+    name of kind k in ``name_id`` order, with d the draw of
+    ``'<k>|<seed>|<key>'`` and n_k the number of names of kind k. NULL keys
+    get NULL names.
 
     ``memo_col`` adds a column to the draw text before the key, so that the
     same key can get different names in different groups of that column.
@@ -82,14 +87,12 @@ def with_names(
         if not sizes.get(kind):
             raise ValueError(f"name pool has no names of kind '{kind}'")
     pool = indexed_name_pool(name_pool)
-    if sum(sizes.values()) <= BROADCAST_MAX_ROWS:
-        pool = F.broadcast(pool)
     key = F.col(key_col)
     ids = (memo_col, key_col) if memo_col else (key_col,)
     out = df
     for kind, col_name in zip(NAME_KINDS, (first_col, last_col)):
         idx_col = f"_{kind}_idx"
-        idx = F.when(key.isNotNull(), F.pmod(stable_draw(kind, seed, *ids), F.lit(sizes[kind])))
+        idx = F.when(key.isNotNull(), F.pmod(stable_draw(kind, seed, *ids), F.lit(sizes[kind])).cast("int"))
         names = pool.where(F.col("kind") == kind).select(F.col("idx").alias(idx_col), F.col("name").alias(col_name))
         out = out.withColumn(idx_col, idx).join(names, idx_col, "left").drop(idx_col)
     return out
@@ -138,12 +141,6 @@ def code_lookup(calling_codes: DataFrame) -> DataFrame:
     )
 
 
-def code_lookup_stats(lookup: DataFrame) -> tuple[int, int]:
-    """Rows of the code lookup and digits of its longest code (one small job)."""
-    row = lookup.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("_prefix")).alias("d")).collect()[0]
-    return int(row["n"]), int(row["d"] or 0)
-
-
 def with_country(
     df: DataFrame,
     calling_codes: DataFrame,
@@ -155,27 +152,29 @@ def with_country(
     ``code_col`` (so 1246 resolves through 1, 3906 through 39).
 
     Calling codes are prefix-free, so at most one prefix matches. Each prefix
-    length is one left hash join against the broadcast code table; no row of
-    ``df`` is shuffled. No match, or a non-geographic code, gives NULL.
+    length is one left equi-join against the small code table (a broadcast
+    hash join under Spark's size-based join selection); no row of ``df`` is
+    shuffled. No match, or a non-geographic code, gives NULL.
     """
-    lookup = code_lookup(calling_codes)
-    rows, max_digits = code_lookup_stats(lookup)
-    if rows <= BROADCAST_MAX_ROWS:
-        lookup = F.broadcast(lookup)
+    lookup = code_lookup(calling_codes).withColumnRenamed("_prefix", "_p")
     digits = F.col(code_col).cast("string")
     out = df
-    matched, country = None, None
-    for k in range(1, max_digits + 1):
-        p, m, c = f"_p{k}", f"_m{k}", f"_c{k}"
-        side = lookup.select(F.col("_prefix").alias(p), F.col("_matched").alias(m), F.col("_country").alias(c))
-        prefix = F.when(F.length(digits) >= k, F.substring(digits, 1, k))
-        out = out.withColumn(p, prefix).join(side, p, "left").drop(p)
-        matched = F.col(m) if matched is None else F.coalesce(matched, F.col(m))
-        country = F.when(F.col(m).isNotNull(), F.col(c)) if country is None else country.when(F.col(m).isNotNull(), F.col(c))
-    helper = [f"_{x}{k}" for k in range(1, max_digits + 1) for x in "mc"]
-    new = {country_col: country if country is not None else F.lit(None).cast("string")}
+    matched, country = F.lit(None).cast("int"), F.lit(None).cast("string")
+    helper = []
+    for k in range(1, MAX_CODE_DIGITS + 1):
+        m, c = f"_m{k}", f"_c{k}"
+        out = (
+            out.withColumn("_p", F.when(F.length(digits) >= k, F.substring(digits, 1, k)))
+            .join(lookup, "_p", "left")
+            .withColumnsRenamed({"_matched": m, "_country": c})
+            .drop("_p")
+        )
+        matched = F.coalesce(matched, F.col(m)) if k > 1 else F.col(m)
+        country = F.when(F.col(m).isNotNull(), F.col(c)).otherwise(country)
+        helper += [m, c]
+    new = {country_col: country}
     if matched_col:
-        new[matched_col] = matched if matched is not None else F.lit(None).cast("int")
+        new[matched_col] = matched
     return out.withColumns(new).drop(*helper)
 
 
