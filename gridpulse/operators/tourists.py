@@ -53,16 +53,17 @@ def tourist_keys(bronze: DataFrame) -> DataFrame:
 def indexed_name_pool(name_pool: DataFrame) -> DataFrame:
     """The pool with a 0-based ``idx`` per kind in ascending ``name_id`` order.
 
-    The pool is a fixed reference list (a few thousand names); ranking it is
-    a small sort per kind.
+    The pool is a fixed reference list (a few thousand names), so it is
+    ranked in a single partition: no shuffle stage is needed to build it.
     """
     w = Window.partitionBy("kind").orderBy("name_id")
-    return name_pool.select("kind", (F.row_number().over(w) - 1).alias("idx"), "name")
+    return name_pool.coalesce(1).select("kind", (F.row_number().over(w) - 1).alias("idx"), "name")
 
 
 def name_pool_sizes(name_pool: DataFrame) -> dict[str, int]:
     """Number of names per kind (a two-row aggregate read on the driver)."""
-    return {r["kind"]: r["n"] for r in name_pool.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = name_pool.coalesce(1).groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
+    return {r["kind"]: r["n"] for r in counts.collect()}
 
 
 def with_names(
@@ -128,9 +129,12 @@ def names_per_partition(bronze: DataFrame, name_pool: DataFrame) -> DataFrame:
 def code_lookup(calling_codes: DataFrame) -> DataFrame:
     """One row per calling code: its decimal text, the code, and the country
     of its main region (NULL for non-geographic codes). One aggregation: each
-    code has exactly one main row, whose country the ``max`` picks."""
+    code has exactly one main row, whose country the ``max`` picks. The table
+    is a fixed list of a few hundred codes, aggregated in a single partition
+    so that building it needs no shuffle stage."""
     return (
-        calling_codes.where(F.col("calling_code").isNotNull())
+        calling_codes.coalesce(1)
+        .where(F.col("calling_code").isNotNull())
         .groupBy("calling_code")
         .agg(F.max(F.when(F.col("main_region"), F.col("country"))).alias("_country"))
         .select(
