@@ -49,3 +49,17 @@ def local_date(ms, zone: str = LOCAL_ZONE) -> Column:
 def local_hour(ms, zone: str = LOCAL_ZONE) -> Column:
     """Hour of day, 0 to 23, in ``zone`` of an epoch-ms instant."""
     return F.hour(local_wall_clock(ms, zone))
+
+
+def local_midnight_ms(day, zone: str = LOCAL_ZONE) -> Column:
+    """Epoch milliseconds of the start of calendar ``day`` in ``zone``."""
+    local = _col(day).cast("timestamp_ntz")
+    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), local)
+    return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), utc)
+
+
+def local_day_intervals(day, zone: str = LOCAL_ZONE) -> Column:
+    """Ten-minute intervals in calendar ``day`` of ``zone``: 144, or 138 and
+    150 on the days daylight saving time starts and ends."""
+    d = _col(day)
+    return ((local_midnight_ms(F.date_add(d, 1), zone) - local_midnight_ms(d, zone)) / F.lit(INTERVAL_MS)).cast("bigint")

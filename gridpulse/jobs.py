@@ -334,3 +334,8 @@ def approx_tourists_per_country(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_codes_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct calling codes per cell."""
     return analytics.approx_codes_per_cell(_bronze(spark, data_dir))
+
+
+def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell and local day: valid intervals received against expected."""
+    return analytics.feed_completeness(_activity(spark, data_dir))

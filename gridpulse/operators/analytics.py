@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.functions.keys import composite_key
-from gridpulse.functions.times import interval_timestamp, local_date, local_hour, utc_hour_start
+from gridpulse.functions.times import interval_timestamp, local_date, local_day_intervals, local_hour
 from gridpulse.operators.gold import internet_active, mobile_active
+from gridpulse.operators.quality import valid_activity
 from gridpulse.operators.tourists import with_country
 from gridpulse.schemas import KEY, MEASURES
 
@@ -316,3 +317,31 @@ def approx_codes_per_cell(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
     return bronze.groupBy("GridID").agg(
         F.approx_count_distinct("countrycode", rsd).cast("bigint").alias("codes_estimate")
     )
+
+
+# ------------------------------------------------------------ feed completeness
+
+
+def feed_completeness(raw: DataFrame) -> DataFrame:
+    """Per cell and local day: distinct valid intervals received against the
+    number of ten-minute intervals the day has, to flag missing deliveries.
+
+    Only rows that pass validation count; repeats, resends and several codes
+    of one interval count once. Deduplicated at (cell, interval) first, so
+    the per-day count is a plain count.
+    """
+    intervals = valid_activity(raw).groupBy("GridID", "TimeInterval").agg(F.count(F.lit(1)).alias("_rows"))
+    per_day = (
+        intervals.withColumn("day", local_date("TimeInterval"))
+        .groupBy("GridID", "day")
+        .agg(F.count(F.lit(1)).alias("intervals"))
+    )
+    expected = local_day_intervals("day")
+    return per_day.select(
+        "GridID",
+        "day",
+        "intervals",
+        expected.alias("expected_intervals"),
+        (expected - F.col("intervals")).alias("missing_intervals"),
+        (F.col("intervals") / expected).alias("completeness"),
+    )

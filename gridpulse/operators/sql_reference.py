@@ -466,6 +466,17 @@ FROM (SELECT *, row_number() OVER (PARTITION BY country ORDER BY total_internet_
 WHERE rank <= 3"""
 )
 
+FEED_COMPLETENESS = f"""
+WITH v AS (SELECT DISTINCT GridID, TimeInterval FROM activity WHERE ({_REASON}) IS NULL),
+d AS (SELECT GridID, CAST({_local("TimeInterval")} AS DATE) AS day, count(*) AS intervals FROM v GROUP BY 1, 2),
+e AS (SELECT *, CAST((epoch_ms(CAST(day + 1 AS TIMESTAMP) AT TIME ZONE 'Europe/Rome')
+                      - epoch_ms(CAST(day AS TIMESTAMP) AT TIME ZONE 'Europe/Rome')) / 600000 AS BIGINT) AS expected
+      FROM d)
+SELECT GridID, day, intervals, expected AS expected_intervals, expected - intervals AS missing_intervals,
+       intervals / expected AS completeness
+FROM e
+"""
+
 # Queries whose result is exact, by job name.
 BY_NAME = {
     "word_count": WORD_COUNT,
@@ -518,4 +529,5 @@ BY_NAME = {
     "arrivals_per_day": ARRIVALS_PER_DAY,
     "top_countries_by_tourists": TOP_COUNTRIES_BY_TOURISTS,
     "top_tourists_per_country": TOP_TOURISTS_PER_COUNTRY,
+    "feed_completeness": FEED_COMPLETENESS,
 }

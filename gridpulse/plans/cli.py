@@ -14,13 +14,17 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from gridpulse.plans.refresh import daily_refresh
+from gridpulse.plans.refresh import build_clean_layers, build_detail_layers, daily_refresh, layer_path
+from gridpulse.schemas import ACTIVITY_SCHEMA
+from gridpulse.sources.tables import read_table
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Rebuild every bronze, silver and gold table.")
     parser.add_argument("--input", required=True, help="folder with the input Parquet tables")
     parser.add_argument("--output", required=True, help="output root; earlier output is replaced")
+    parser.add_argument("--with-detail", action="store_true", help="also write the per-interval detail tables")
+    parser.add_argument("--with-clean", action="store_true", help="also write the quarantine and clean bronze tables")
     args = parser.parse_args(argv)
     spark = (
         SparkSession.builder.appName("gridpulse-daily-refresh")
@@ -30,6 +34,14 @@ def main(argv: list[str] | None = None) -> int:
     counts = daily_refresh(spark, args.input, args.output)
     for row in counts.collect():
         print(f"{row['table_name']}: {row['row_count']} rows")
+    if args.with_detail:
+        bronze = spark.read.schema(ACTIVITY_SCHEMA).parquet(layer_path(args.output, "bronze_activity"))
+        names, codes = read_table(spark, args.input, "name_pool"), read_table(spark, args.input, "calling_codes")
+        for name, path in build_detail_layers(spark, bronze, names, codes, args.output).items():
+            print(f"{name}: written to {path}")
+    if args.with_clean:
+        for name, path in build_clean_layers(spark, read_table(spark, args.input, "activity"), args.output).items():
+            print(f"{name}: written to {path}")
     return 0
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.operators import bronze as bz
-from gridpulse.operators import gold, text, tourists, usage
+from gridpulse.operators import gold, quality, text, tourists, usage
 from gridpulse.schemas import ACTIVITY_SCHEMA
 from gridpulse.session import work_dir
 from gridpulse.sources.tables import read_table
@@ -69,6 +69,39 @@ def build_layers(
     return paths
 
 
+def build_clean_layers(spark: SparkSession, raw: DataFrame, output_root: str) -> dict[str, str]:
+    """Write the quarantine table (bad rows with their reason) and the clean
+    bronze table (valid rows, one current version per record, imputed and
+    filled), each replacing its earlier run; return table -> path.
+
+    The rows are classified once and stored; both outputs read the stored
+    classification, so the rules run a single time per row.
+    """
+    root = output_root.rstrip("/")
+    checked_path = f"{root}/work/activity_checked"
+    quality.with_reason(raw).write.mode("overwrite").parquet(checked_path)
+    checked = spark.read.parquet(checked_path)
+    paths = {
+        "activity_quarantine": f"{root}/bronze/activity_quarantine",
+        "bronze_activity_clean": f"{root}/bronze/bronze_activity_clean",
+    }
+    _write(checked.where(checked["reason"].isNotNull()), paths["activity_quarantine"])
+    valid = checked.where(checked["reason"].isNull()).drop("reason")
+    _write(bz.build_bronze(quality.activity_latest(valid)), paths["bronze_activity_clean"])
+    return paths
+
+
+def build_detail_layers(
+    spark: SparkSession, bronze: DataFrame, name_pool: DataFrame, calling_codes: DataFrame, output_root: str
+) -> dict[str, str]:
+    """Write the per-interval gold detail tables; return table -> path."""
+    root = output_root.rstrip("/")
+    paths = {"internet_detail": f"{root}/gold/internet_detail", "mobile_detail": f"{root}/gold/mobile_detail"}
+    _write(usage.internet_detail(bronze, name_pool, calling_codes), paths["internet_detail"])
+    _write(usage.mobile_detail(bronze, name_pool, calling_codes), paths["mobile_detail"])
+    return paths
+
+
 def refresh(
     spark: SparkSession,
     raw: DataFrame,

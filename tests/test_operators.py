@@ -186,3 +186,11 @@ def test_sample_is_partition_independent(spark, tiny_dir):
     a = sorted(map(tuple, bz.sample_activity(raw).select("GridID", "TimeInterval", "countrycode").collect()))
     b = sorted(map(tuple, bz.sample_activity(raw.repartition(13)).select("GridID", "TimeInterval", "countrycode").collect()))
     assert a == b and 0 < len(a) < raw.count() * 0.05
+
+
+def test_local_day_intervals_follow_daylight_saving(spark):
+    from gridpulse.functions.times import local_day_intervals
+
+    days = spark.createDataFrame([("2025-03-30",), ("2025-10-01",), ("2025-10-26",)], "d string")
+    got = [r[0] for r in days.select(local_day_intervals(F.to_date("d"))).collect()]
+    assert got == [138, 144, 150]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -91,3 +92,39 @@ def test_latest_merge_is_idempotent_and_order_free(spark, odd_dir, scratch):
     assert _rows(incremental.read_latest(spark, p2)) == expected
     incremental.compact_latest(spark, p1)
     assert _rows(incremental.read_latest(spark, p1).select(*ACTIVITY_COLUMNS)) == expected
+
+
+def test_clean_layers_written(spark, odd_dir, scratch):
+    from gridpulse.plans.refresh import build_clean_layers
+
+    raw = read_table(spark, odd_dir, "activity")
+    paths = build_clean_layers(spark, raw, os.path.join(scratch, "out"))
+    assert _rows(spark.read.parquet(paths["activity_quarantine"])) == _rows(quality.activity_quarantine(raw))
+    assert _rows(spark.read.parquet(paths["bronze_activity_clean"])) == _rows(quality.clean_bronze(raw))
+
+
+def test_cli_runs_refresh_and_detail(spark, tiny_dir, scratch):
+    from gridpulse.plans import cli
+
+    out = os.path.join(scratch, "cli")
+    assert cli.main(["--input", tiny_dir, "--output", out, "--with-detail"]) == 0
+    detail = spark.read.parquet(os.path.join(out, "gold", "internet_detail"))
+    assert detail.count() == jobs.internet_detail(spark, tiny_dir).count()
+
+
+def test_feed_csv_header_is_checked(spark, scratch):
+    from gridpulse.sources.csv_files import read_feed_csv
+
+    # Made-up delivered files: one good, then one with an extra column.
+    good = os.path.join(scratch, "feed", "cdr", "a.csv")
+    os.makedirs(os.path.dirname(good))
+    with open(good, "w") as fh:
+        fh.write("GridID,TimeInterval,countrycode,smsin,smsout,callin,callout,internet\n1,1383260400000,39,,NaN,0.5,,2.0\n")
+    arrivals = spark.createDataFrame([("cdr/a.csv", None)], "file_name string, received_at timestamp")
+    rows = read_feed_csv(spark, os.path.join(scratch, "feed"), arrivals).collect()
+    assert len(rows) == 1 and rows[0]["file_name"] == "cdr/a.csv" and rows[0]["smsin"] is None
+    assert math.isnan(rows[0]["smsout"]) and rows[0]["internet"] == 2.0
+    with open(os.path.join(scratch, "feed", "cdr", "b.csv"), "w") as fh:
+        fh.write("GridID,TimeInterval,countrycode,smsin,smsout,callin,callout,internet,extra\n1,1383260400000,39,,,,,,x\n")
+    with pytest.raises(Exception):
+        read_feed_csv(spark, os.path.join(scratch, "feed"), arrivals).collect()
