@@ -151,10 +151,14 @@ def with_country(
     code_col: str = "countrycode",
     country_col: str = "country",
     matched_col: str | None = None,
+    on_unknown: str = "null",
 ) -> DataFrame:
     """Add the country of the calling code that is a decimal prefix of
     ``code_col`` (so 1246 resolves through 1, 3906 through 39).
 
+    ``on_unknown="error"`` fails the job when a non-NULL code matches no
+    calling code, instead of giving a NULL country.
+
     Calling codes are prefix-free, so at most one prefix matches. Each prefix
     length is one left equi-join against the small code table (a broadcast
     hash join under Spark's size-based join selection); no row of ``df`` is
@@ -176,6 +180,12 @@ def with_country(
         matched = F.coalesce(matched, F.col(m)) if k > 1 else F.col(m)
         country = F.when(F.col(m).isNotNull(), F.col(c)).otherwise(country)
         helper += [m, c]
+    if on_unknown == "error":
+        unmatched = F.col(code_col).isNotNull() & matched.isNull()
+        message = F.concat(F.lit("calling code matches no known code: "), F.col(code_col).cast("string"))
+        country = F.when(unmatched, F.raise_error(message).cast("string")).otherwise(country)
+    elif on_unknown != "null":
+        raise ValueError("on_unknown must be 'null' or 'error'")
     new = {country_col: country}
     if matched_col:
         new[matched_col] = matched

@@ -12,12 +12,27 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from gridpulse.plans.refresh import build_clean_layers, build_detail_layers, daily_refresh, layer_path
 from gridpulse.schemas import ACTIVITY_SCHEMA
 from gridpulse.sources.tables import read_table
 
+# Defaults for full-size runs, applied only where spark-submit or the cluster
+# configuration does not set a value.
+CLUSTER_SETTINGS = {
+    # Re-plan at run time: coalesce small shuffle partitions, split skewed
+    # ones, and switch joins to broadcast when a side turns out small.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Enough initial shuffle partitions for a large feed; AQE merges them.
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Rebuild every bronze, silver and gold table.")
@@ -26,11 +41,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--with-detail", action="store_true", help="also write the per-interval detail tables")
     parser.add_argument("--with-clean", action="store_true", help="also write the quarantine and clean bronze tables")
     args = parser.parse_args(argv)
-    spark = (
-        SparkSession.builder.appName("gridpulse-daily-refresh")
-        .config("spark.sql.adaptive.enabled", "true")
-        .getOrCreate()
-    )
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        submitted = SparkConf()
+        builder = SparkSession.builder.appName("gridpulse-daily-refresh")
+        for key, value in CLUSTER_SETTINGS.items():
+            if not submitted.contains(key):
+                builder = builder.config(key, value)
+        spark = builder.getOrCreate()
     counts = daily_refresh(spark, args.input, args.output)
     for row in counts.collect():
         print(f"{row['table_name']}: {row['row_count']} rows")

@@ -47,8 +47,13 @@ def build_layers(
     name_pool: DataFrame,
     calling_codes: DataFrame,
     output_root: str,
+    distinct_tourists: bool = True,
 ) -> dict[str, str]:
-    """Write every layer table below ``output_root``; return table -> path."""
+    """Write every layer table below ``output_root``; return table -> path.
+
+    With ``distinct_tourists=False`` the gold totals are the fan-out figures
+    of a per-record tourist table (each key's totals times its row count).
+    """
     paths = {t: layer_path(output_root, t) for t, _ in LAYERS}
     _write(bz.build_bronze(raw), paths["bronze_activity"])
     bronze = spark.read.schema(ACTIVITY_SCHEMA).parquet(paths["bronze_activity"])
@@ -61,8 +66,12 @@ def build_layers(
     per_key_path = layer_path(output_root, "tourist_usage")
     _write(gold.tourist_usage(bronze, name_pool, calling_codes), per_key_path)
     per_key = spark.read.parquet(per_key_path)
-    _write(gold.internet_per_tourist(per_key), paths["internet_per_tourist"])
-    _write(gold.mobile_per_tourist(per_key), paths["mobile_per_tourist"])
+    if distinct_tourists:
+        _write(gold.internet_per_tourist(per_key), paths["internet_per_tourist"])
+        _write(gold.mobile_per_tourist(per_key), paths["mobile_per_tourist"])
+    else:
+        _write(gold.internet_per_tourist_fanout(per_key), paths["internet_per_tourist"])
+        _write(gold.mobile_per_tourist_fanout(per_key), paths["mobile_per_tourist"])
     internet_gold = spark.read.parquet(paths["internet_per_tourist"])
     _write(gold.country_count(internet_gold), paths["country_count"])
     _write(gold.usage_percent_from_usage(per_key), paths["usage_percent"])

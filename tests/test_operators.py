@@ -194,3 +194,22 @@ def test_local_day_intervals_follow_daylight_saving(spark):
     days = spark.createDataFrame([("2025-03-30",), ("2025-10-01",), ("2025-10-26",)], "d string")
     got = [r[0] for r in days.select(local_day_intervals(F.to_date("d"))).collect()]
     assert got == [138, 144, 150]
+
+
+def test_flatten_and_rename(spark):
+    from gridpulse.operators.columns import flatten_struct, rename_columns
+
+    df = spark.createDataFrame([(1, ("Ann", "Lee"))], "k int, s struct<first_name:string,last_name:string>")
+    flat = flatten_struct(df, "s", keep=["k", "first_name"])
+    assert flat.columns == ["k", "first_name"] and flat.first()["first_name"] == "Ann"
+    renamed = rename_columns(df.groupBy("k").agg(F.count("*")), {"count(1)": "total", "absent": "x"})
+    assert renamed.columns == ["k", "total"]
+
+
+def test_unknown_code_can_fail_the_job(spark, lookups):
+    _, codes = lookups
+    ok = spark.createDataFrame([(39,), (None,)], "countrycode int")
+    assert [r["country"] for r in tourists.with_country(ok, codes, on_unknown="error").collect()] == ["Italy", None]
+    bad = spark.createDataFrame([(999,)], "countrycode int")
+    with pytest.raises(Exception):
+        tourists.with_country(bad, codes, on_unknown="error").collect()
