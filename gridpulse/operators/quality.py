@@ -115,14 +115,26 @@ def late_activity_rows(raw: DataFrame, allowed_lag_hours: float = LATE_AFTER_HOU
 
 
 def delivery_file_summary(raw: DataFrame) -> DataFrame:
-    """Ingest audit: one row per delivered file."""
+    """Ingest audit: one row per delivered file.
+
+    Aggregated by (file, cell) first, so the distinct cell count is a plain
+    count at the second level and no row-expanding rewrite is needed.
+    """
     code = F.col("countrycode")
-    return raw.groupBy("file_name").agg(
+    per_cell = raw.groupBy("file_name", "GridID").agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("rows"),
         F.min("TimeInterval").alias("first_interval"),
         F.max("TimeInterval").alias("last_interval"),
-        F.count_distinct("GridID").alias("cells"),
         F.count_if(code.isNull()).alias("null_code_rows"),
         F.count_if(code == 0).alias("unknown_code_rows"),
     )
+    return per_cell.groupBy("file_name").agg(
+        F.min("received_at").alias("received_at"),
+        F.sum("rows").alias("rows"),
+        F.min("first_interval").alias("first_interval"),
+        F.max("last_interval").alias("last_interval"),
+        F.count("GridID").alias("cells"),
+        F.sum("null_code_rows").alias("null_code_rows"),
+        F.sum("unknown_code_rows").alias("unknown_code_rows"),
+    )

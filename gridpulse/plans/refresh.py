@@ -2,8 +2,8 @@
 feed in one Spark application, replacing the previous run's output.
 
 Bronze is written once and read back, which cuts the lineage and lets every
-later table start from stored, already-imputed rows; the per-key usage table
-is also stored once and both gold totals tables derive from it. Every write
+later table start from stored, already-imputed rows. Bronze is aggregated by
+key once; the stored per-key table feeds the names, tourist and gold tables. Every write
 overwrites its own folder, so a rerun after a failed or stopped run leaves
 the same tables as one clean run.
 """
@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.operators import bronze as bz
-from gridpulse.operators import gold, quality, text, tourists, usage
-from gridpulse.schemas import ACTIVITY_SCHEMA
+from gridpulse.operators import gold, quality, text, usage
+from gridpulse.schemas import ACTIVITY_SCHEMA, KEY
 from gridpulse.session import work_dir
 from gridpulse.sources.tables import read_table
 
@@ -58,14 +58,16 @@ def build_layers(
     _write(bz.build_bronze(raw), paths["bronze_activity"])
     bronze = spark.read.schema(ACTIVITY_SCHEMA).parquet(paths["bronze_activity"])
 
-    _write(tourists.tourist_names(bronze, name_pool), paths["tourist_names"])
-    _write(tourists.tourist_country(bronze, name_pool, calling_codes), paths["tourist_country"])
     _write(usage.internet_usage(bronze), paths["internet_usage"])
     _write(usage.mobile_usage(bronze), paths["mobile_usage"])
 
+    # One aggregation of bronze by key; the tourist and gold tables all
+    # derive from this stored per-key table.
     per_key_path = layer_path(output_root, "tourist_usage")
     _write(gold.tourist_usage(bronze, name_pool, calling_codes), per_key_path)
     per_key = spark.read.parquet(per_key_path)
+    _write(per_key.select(KEY, "first_name", "last_name"), paths["tourist_names"])
+    _write(per_key.select(KEY, "first_name", "last_name", "country"), paths["tourist_country"])
     if distinct_tourists:
         _write(gold.internet_per_tourist(per_key), paths["internet_per_tourist"])
         _write(gold.mobile_per_tourist(per_key), paths["mobile_per_tourist"])
