@@ -26,35 +26,47 @@ def read_csv(spark: SparkSession, path, schema: T.StructType | None = None) -> D
     return reader.csv(path)
 
 
-def read_feed_csv(spark: SparkSession, root: str, arrivals: DataFrame) -> DataFrame:
+def relative_file_name(root: str):
+    """Column: the row's source file path relative to ``root``."""
+    root_uri = root.rstrip("/")
+    marker = root_uri.split(":", 1)[-1].lstrip("/")
+    return F.regexp_extract(F.col("_metadata.file_path"), "^.*?" + _regex_quote(marker) + "/(.*)$", 1)
+
+
+def feed_columns(df: DataFrame, root: str) -> DataFrame:
+    """Feed rows read from files below ``root`` with ``file_name`` (path
+    relative to ``root``) and ``received_at`` (the file's modification time,
+    i.e. when it landed) attached."""
+    return df.select(
+        *FEED_SCHEMA.fieldNames(),
+        relative_file_name(root).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+    )
+
+
+def read_feed_csv(spark: SparkSession, root: str, arrivals: DataFrame | None = None) -> DataFrame:
     """Read delivered feed files below ``root`` into the activity shape.
 
     Files are headered CSV with the eight feed columns, read with the
-    declared feed schema (no inference; a mismatched header fails the read).
-    Each row gets ``file_name``, its file's path relative to ``root``, and
-    ``received_at`` from ``arrivals`` (``file_name``, ``received_at``), a list
-    of one row per delivered file.
+    declared feed schema (no inference; a header that lacks, adds or
+    reorders a column fails the read). Each row gets ``file_name``, its
+    file's path relative to ``root``, and ``received_at``: from ``arrivals``
+    (``file_name``, ``received_at``; one row per delivered file, joined as a
+    size-checked broadcast) when given, else the file's modification time.
     """
-    root_uri = root.rstrip("/")
     raw = (
         spark.read.option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .option("recursiveFileLookup", True)
         .schema(FEED_SCHEMA)
-        .csv(root_uri)
-        .withColumn("_path", F.col("_metadata.file_path"))
+        .csv(root.rstrip("/"))
     )
-    # file_path is a URI (file:/..., s3a://...); keep the part after the root folder.
-    marker = root_uri.split(":", 1)[-1].lstrip("/")
-    rel = F.regexp_extract(F.col("_path"), "^.*?" + _regex_quote(marker) + "/(.*)$", 1)
+    rows = feed_columns(raw, root)
+    if arrivals is None:
+        return rows.select(*ACTIVITY_COLUMNS)
     files = arrivals.select("file_name", "received_at")
-    return (
-        raw.withColumn("file_name", rel)
-        .drop("_path")
-        .join(lookup_side(files), "file_name", "left")
-        .select(*ACTIVITY_COLUMNS)
-    )
+    return rows.drop("received_at").join(lookup_side(files), "file_name", "left").select(*ACTIVITY_COLUMNS)
 
 
 def _regex_quote(text: str) -> str:

@@ -111,3 +111,24 @@ def test_hourly_windows_stream(spark, feed, scratch):
     assert got.agg(F.sum("records")).first()[0] + windows.read_late_rows(spark, lp).count() == raw.count()
     closed = windows.read_hourly_windows(spark, wp, closed_only=True)
     assert closed.count() > 0
+
+
+def test_csv_feed_stream(spark, scratch):
+    from gridpulse.streaming.sources import feed_csv_stream
+
+    landing = os.path.join(scratch, "landing", "cdr")
+    os.makedirs(landing)
+    header = "GridID,TimeInterval,countrycode,smsin,smsout,callin,callout,internet\n"
+    # Made-up delivered files.
+    for i, body in enumerate(["1,1383260400000,0,0.5,,,,NaN\n", "2,1383261000000,39,,,1.5,,3.0\n"]):
+        with open(os.path.join(landing, f"activity_{i}.csv"), "w") as fh:
+            fh.write(header + body)
+    out = os.path.join(scratch, "bronze")
+    stream = feed_csv_stream(spark, os.path.join(scratch, "landing"), 1)
+    q = loads.start_bronze_stream(stream, out, os.path.join(scratch, "ck"))
+    q.awaitTermination()
+    assert q.exception() is None
+    rows = sorted(spark.read.parquet(out).collect(), key=lambda r: r["GridID"])
+    assert [r["file_name"] for r in rows] == ["cdr/activity_0.csv", "cdr/activity_1.csv"]
+    assert rows[0]["countrycode"] in bz.IMPUTE_CODES and rows[0]["internet"] == 0.0
+    assert rows[1]["callin"] == 1.5 and all(r["received_at"] is not None for r in rows)
