@@ -17,7 +17,7 @@ from gridpulse.sources.csv_files import rebalance
 
 # Replacement codes for the unknown code 0 and their shares in basis points:
 # 48 Poland 20%, 49 Germany 32%, 30 Greece 28.8%, 33 France 15.36%,
-# 32 Belgium 3.84% (the mix the original chain of random draws produced).
+# 32 Belgium 3.84%.
 IMPUTE_CODES = (48, 49, 30, 33, 32)
 IMPUTE_WEIGHTS_BP = (2000, 3200, 2880, 1536, 384)
 IMPUTE_SEED = 42
@@ -63,8 +63,8 @@ def fill_measures(df: DataFrame, columns: Sequence[str] = MEASURES, value: float
 def build_bronze(raw: DataFrame, partitions: int | None = None, seed: int = IMPUTE_SEED) -> DataFrame:
     """Raw activity to bronze: impute code 0, fill measures, keep every row.
 
-    ``partitions`` optionally spreads the rows round-robin before writing
-    (the original fixed 10); by default no shuffle is added, since the
+    ``partitions`` optionally spreads the rows round-robin over that many
+    partitions before writing; by default no shuffle is added, since the
     transformation is row-local and the scan is already split by file size.
     """
     out = raw.transform(impute_country_code, seed=seed).transform(fill_measures)

@@ -1,11 +1,11 @@
 """Gold tables: usage per tourist, tourists per country and adoption shares.
 
 The per-tourist totals aggregate bronze by key *before* attaching names and
-countries (eager aggregation): the original joined a per-record tourist
-table to per-record usage and summed, which is quadratic in a key's row
-count. Here the only shuffle is one partial-then-final aggregation by key,
-and names and countries are broadcast lookups on the reduced table. The
-fan-out variants reproduce the original's multiplied totals exactly as
+countries (eager aggregation). Joining a per-record tourist table to
+per-record usage and summing would be quadratic in a key's row count; here
+the only shuffle is one partial-then-final aggregation by key, and names and
+countries are broadcast lookups on the reduced table. The fan-out variants
+give the multiplied totals of such a per-record join exactly as
 ``rows * sum``, still in linear work.
 """
 

@@ -17,7 +17,7 @@ from gridpulse.sources.csv_files import read_csv, write_csv
 from gridpulse.sources.lines import from_lines
 from gridpulse.sources.tables import read_table
 
-# Nine sample feed rows of one cell, as in the original design sheet.
+# Nine feed rows of one cell over four intervals, with unknown codes and missing measures.
 SAMPLE = [
     (1, 1383260400000, 0, 0.0813626235112588, None, None, None, None),
     (1, 1383260400000, 39, 0.1418642547024292, 0.1567870050390246, 0.1609379369170182, 0.0522748485285732, 11.028366381681026),
@@ -164,7 +164,7 @@ def test_word_tokens_rebuild_text(spark):
 
 
 def test_health_check_counts_tokens(spark):
-    assert text.health_check(from_lines(spark, ["Hello Spark Hello Python Hello Airflow Hello Docker and Hello Yusuf"])) == 11
+    assert text.health_check(from_lines(spark, ["Hello grid Hello cell Hello code Hello day and Hello hour"])) == 11
 
 
 def test_csv_overwrite_and_header_check(spark, scratch):
