@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridpulse.plans.storage import committed_versions
 
@@ -28,18 +29,19 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
 
 
 def read_batches(spark: SparkSession, root: str, schema, with_batch_id: bool = False) -> DataFrame:
-    """Union of every committed batch folder below ``root``."""
+    """Every committed batch folder below ``root`` as one scan (the folders
+    are partitions, so ``batch_id`` comes from partition discovery)."""
     ids = committed_batches(spark, root)
     if not ids:
         empty = spark.createDataFrame([], schema)
         return empty.withColumn("batch_id", F.lit(None).cast("long")) if with_batch_id else empty
-    parts = [spark.read.schema(schema).parquet(batch_path(root, i)) for i in ids]
-    if with_batch_id:
-        parts = [p.withColumn("batch_id", F.lit(i).cast("long")) for p, i in zip(parts, ids)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    rows = (
+        spark.read.option("basePath", root.rstrip("/"))
+        .schema(full)
+        .parquet(*[batch_path(root, i) for i in ids])
+    )
+    return rows if with_batch_id else rows.drop("batch_id")
 
 
 def read_latest_batch(spark: SparkSession, root: str, schema) -> DataFrame:
