@@ -213,3 +213,33 @@ def test_unknown_code_can_fail_the_job(spark, lookups):
     bad = spark.createDataFrame([(999,)], "countrycode int")
     with pytest.raises(Exception):
         tourists.with_country(bad, codes, on_unknown="error").collect()
+
+
+def test_key_part_and_format_percent(spark):
+    from gridpulse.functions.formats import format_percent
+    from gridpulse.functions.keys import composite_key, key_part
+
+    df = spark.createDataFrame([(1, 39, 3.125), (7401, None, 66.666)], "g int, c int, p double")
+    rows = df.select(
+        composite_key("g", "c").alias("k"), key_part(composite_key("g", "c")).alias("code"),
+        key_part(F.lit("1_39"), 5).alias("missing"), format_percent("p").alias("txt"),
+    ).collect()
+    assert (rows[0]["k"], rows[0]["code"], rows[0]["missing"], rows[0]["txt"]) == ("1_39", "39", None, "3.13%")
+    assert rows[1]["k"] is None and rows[1]["txt"] == "66.67%"
+
+
+def test_rebalance_keeps_rows(spark, tiny_dir):
+    from gridpulse.sources.csv_files import rebalance
+
+    raw = read_table(spark, tiny_dir, "activity")
+    spread = rebalance(raw, 10)
+    assert spread.rdd.getNumPartitions() == 10 and spread.count() == raw.count()
+    assert rebalance(raw, None) is raw
+
+
+def test_usage_percent_over_two_tables(spark, lookups, tiny_dir):
+    names, codes = lookups
+    usage = gold.tourist_usage(bz.build_bronze(read_table(spark, tiny_dir, "activity")), names, codes)
+    two = {r["service"]: tuple(r) for r in gold.usage_percent(gold.mobile_per_tourist(usage), gold.internet_per_tourist(usage)).collect()}
+    one = {r["service"]: tuple(r) for r in gold.usage_percent_from_usage(usage).collect()}
+    assert two == one
