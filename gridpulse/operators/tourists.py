@@ -3,8 +3,8 @@
 A tourist is a (grid cell, calling code) pair, keyed ``'<GridID>_<code>'``.
 Its names are a pure function of the key (a stable draw into the name pool)
 and its country a pure function of the code (a prefix match against the
-calling-code table). Both lookups are small fixed reference tables. They are
-joined without hints or driver-side counts: Spark's size-based join selection
+calling-code table). Both lookups are small fixed lookup tables, joined
+without broadcast hints: Spark's size-based join selection
 (``spark.sql.autoBroadcastJoinThreshold``, re-checked at run time by adaptive
 execution) broadcasts them, so per-row tables get names and countries by
 map-side hash joins without shuffling the fact rows, and falls back to a
