@@ -90,3 +90,19 @@ def test_session_time_zone_does_not_matter(spark, tiny_dir, name):
         assert rows() == base
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.mark.parametrize("name", ["internet_per_tourist", "tourist_country", "country_count"])
+def test_gold_shuffles_facts_once(spark, tiny_dir, name):
+    plan = getattr(jobs, name)(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+    fact_shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(GridID" in line]
+    assert len(fact_shuffles) == 1
+
+
+@pytest.mark.parametrize("name", ["internet_detail", "names_per_record", "tourist_per_record", "bronze_activity", "word_tokens"])
+def test_per_row_tables_have_no_fact_shuffle(spark, tiny_dir, name):
+    plan = getattr(jobs, name)(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+    # Only the small lookups may be exchanged (if at all); the fact rows are not.
+    assert "Exchange hashpartitioning(GridID" not in plan and "RoundRobinPartitioning" not in plan
