@@ -339,3 +339,8 @@ def approx_codes_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell and local day: valid intervals received against expected."""
     return analytics.feed_completeness(_activity(spark, data_dir))
+
+
+def cell_hourly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell and local hour of day: rows and mean activity per row."""
+    return analytics.cell_hourly_rhythm(_bronze(spark, data_dir))

@@ -195,6 +195,22 @@ def hour_of_day_profile(bronze: DataFrame, calling_codes: DataFrame) -> DataFram
     )
 
 
+def cell_hourly_rhythm(bronze: DataFrame) -> DataFrame:
+    """Per cell and local hour of day: rows, mean internet and mean SMS and
+    call activity per row, over all visitors of the cell (the cell's daily
+    rhythm, e.g. business district versus nightlife)."""
+    sms_call = F.col("smsin") + F.col("smsout") + F.col("callin") + F.col("callout")
+    return (
+        bronze.withColumn("hour_of_day", local_hour("TimeInterval").cast("int"))
+        .groupBy("GridID", "hour_of_day")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.avg("internet").alias("mean_internet"),
+            F.avg(sms_call).alias("mean_sms_call"),
+        )
+    )
+
+
 def tourist_activity_span(bronze: DataFrame) -> DataFrame:
     """Per key: first and last interval, distinct intervals, distinct active
     intervals and distinct local days."""

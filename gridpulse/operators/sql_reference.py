@@ -477,6 +477,12 @@ SELECT GridID, day, intervals, expected AS expected_intervals, expected - interv
 FROM e
 """
 
+CELL_HOURLY_RHYTHM = _q(
+    f"""SELECT GridID, CAST(hour({_local("TimeInterval")}) AS INTEGER) AS hour_of_day, count(*) AS records,
+       avg(internet) AS mean_internet, avg(smsin + smsout + callin + callout) AS mean_sms_call
+FROM bronze GROUP BY 1, 2"""
+)
+
 # Queries whose result is exact, by job name.
 BY_NAME = {
     "word_count": WORD_COUNT,
@@ -530,4 +536,5 @@ BY_NAME = {
     "top_countries_by_tourists": TOP_COUNTRIES_BY_TOURISTS,
     "top_tourists_per_country": TOP_TOURISTS_PER_COUNTRY,
     "feed_completeness": FEED_COMPLETENESS,
+    "cell_hourly_rhythm": CELL_HOURLY_RHYTHM,
 }
