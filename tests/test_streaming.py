@@ -132,3 +132,49 @@ def test_csv_feed_stream(spark, scratch):
     assert [r["file_name"] for r in rows] == ["cdr/activity_0.csv", "cdr/activity_1.csv"]
     assert rows[0]["countrycode"] in bz.IMPUTE_CODES and rows[0]["internet"] == 0.0
     assert rows[1]["callin"] == 1.5 and all(r["received_at"] is not None for r in rows)
+
+
+def _drop_last_commit(checkpoint):
+    """Make the last micro-batch look uncommitted, as after a crash between
+    the sink's write and the checkpoint commit (files of this test only)."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return last
+
+
+@pytest.mark.parametrize("kind", ["bronze", "quarantine", "totals"])
+def test_replayed_batch_is_not_counted_twice(spark, feed, scratch, tiny_dir, kind):
+    raw, parts = feed
+    landing, ck = os.path.join(scratch, "landing"), os.path.join(scratch, "ck")
+    names, codes = read_table(spark, tiny_dir, "name_pool"), read_table(spark, tiny_dir, "calling_codes")
+    out = os.path.join(scratch, "out")
+
+    def start():
+        stream = activity_stream(spark, landing, 1)
+        if kind == "bronze":
+            return loads.start_bronze_stream(stream, out, ck)
+        if kind == "quarantine":
+            return loads.start_quarantine_stream(stream, out, os.path.join(scratch, "valid"), ck)
+        return totals.start_tourist_totals_stream(stream, names, codes, out, ck)
+
+    for part in parts:
+        part.repartition(1).write.mode("append").parquet(landing)
+    q = start()
+    q.awaitTermination()
+    last = _drop_last_commit(ck)
+    q = start()
+    q.awaitTermination()
+    assert q.exception() is None
+    # The batch ran again under the same id and was committed this time.
+    assert os.path.exists(os.path.join(ck, "commits", str(last)))
+    if kind == "bronze":
+        assert _rows(spark.read.parquet(out)) == _rows(bz.build_bronze(raw))
+    elif kind == "quarantine":
+        assert _rows(loads.read_quarantine(spark, out)) == _rows(quality.activity_quarantine(raw))
+    else:
+        usage = gold.tourist_usage(bz.build_bronze(raw), names, codes)
+        assert _rows(totals.internet_per_tourist_view(spark, out)) == _rows(gold.internet_per_tourist(usage))
