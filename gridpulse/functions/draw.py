@@ -41,16 +41,16 @@ def weighted_choice(
     weights given in basis points (they must add up to 10000).
 
     One draw is compared with all thresholds, so the shares are exactly the
-    weights, unlike a chain of independent random draws.
+    weights, unlike a chain of independent random draws. The choice is
+    branch-free (the number of thresholds passed indexes the values), so the
+    draw is computed once per row rather than once per threshold.
     """
     if len(values) != len(weights_bp) or sum(weights_bp) != 10000:
         raise ValueError("weights must match values and add up to 10000 basis points")
     r = F.pmod(draw, F.lit(10000))
+    passed = F.lit(0)
     bound = 0
-    expr = None
-    for value, w in zip(values[:-1], weights_bp[:-1]):
+    for w in weights_bp[:-1]:
         bound += w
-        cond = r < F.lit(bound)
-        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
-    last = F.lit(values[-1])
-    return last if expr is None else expr.otherwise(last)
+        passed = passed + (r >= F.lit(bound)).cast("int")
+    return F.element_at(F.array(*[F.lit(v) for v in values]), passed + 1)
