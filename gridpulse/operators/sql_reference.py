@@ -483,6 +483,41 @@ CELL_HOURLY_RHYTHM = _q(
 FROM bronze GROUP BY 1, 2"""
 )
 
+# Final windows of the hourly per-cell internet stream: rows received at most
+# 48 hours after their UTC hour ended, per cell and hour.
+HOURLY_CELL_INTERNET = _q(
+    f"""SELECT GridID, {_instant("h")} AS window_start, {_instant("h + 3600000")} AS window_end,
+       count(*) AS records, sum(internet) AS internet
+FROM (SELECT *, TimeInterval - ((TimeInterval % 3600000) + 3600000) % 3600000 AS h FROM bronze) b
+WHERE epoch_ms(received_at) <= h + 3600000 + 48 * 3600000
+GROUP BY 1, 2, 3"""
+)
+
+# Every feed row, as delivered.
+ACTIVITY_ROWS = f"SELECT {_ACTIVITY_COLS} FROM activity"
+
+# Row counts of the nine tables of the daily refresh.
+LAYER_ROW_COUNTS = _q(
+    _SUMMARY
+    + """SELECT 'bronze_activity' AS table_name, (SELECT count(*) FROM bronze) AS row_count
+UNION ALL SELECT 'tourist_names', (SELECT count(*) FROM names)
+UNION ALL SELECT 'tourist_country', (SELECT count(*) FROM tourist)
+UNION ALL SELECT 'internet_usage', (SELECT count(*) FROM bronze)
+UNION ALL SELECT 'mobile_usage', (SELECT count(*) FROM bronze)
+UNION ALL SELECT 'internet_per_tourist', (SELECT count(*) FROM summary)
+UNION ALL SELECT 'mobile_per_tourist', (SELECT count(*) FROM summary)
+UNION ALL SELECT 'country_count', (SELECT count(DISTINCT coalesce(country, '<null>')) FROM summary)
+UNION ALL SELECT 'usage_percent', 2"""
+)
+
+# Data lines and files of the three exported gold tables.
+GOLD_EXPORT_COUNTS = _q(
+    _SUMMARY
+    + """SELECT 'internet_per_tourist' AS table_name, (SELECT count(*) FROM summary) AS row_count, 1 AS file_count
+UNION ALL SELECT 'mobile_per_tourist', (SELECT count(*) FROM summary), 1
+UNION ALL SELECT 'country_count', (SELECT count(DISTINCT coalesce(country, '<null>')) FROM summary), 1"""
+)
+
 # Queries whose result is exact, by job name.
 BY_NAME = {
     "word_count": WORD_COUNT,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridpulse import jobs
 from gridpulse.operators import quality
 from gridpulse.operators.bronze import build_bronze
+from gridpulse.operators.sql_reference import GOLD_EXPORT_COUNTS, LAYER_ROW_COUNTS
 from gridpulse.plans import incremental
 from gridpulse.plans.export import gold_csv_export
 from gridpulse.plans.refresh import daily_refresh, layer_path
@@ -18,6 +19,8 @@ from gridpulse.schemas import ACTIVITY_COLUMNS
 from gridpulse.sources.csv_files import read_csv
 from gridpulse.sources.tables import read_table
 
+from compare import assert_same_rows
+
 
 def _rows(df):
     def norm(v):
@@ -39,12 +42,14 @@ def test_daily_refresh_laws_and_rerun(spark, tiny_dir, scratch):
     assert first["usage_percent"] == 2
     second = {r["table_name"]: r["row_count"] for r in daily_refresh(spark, tiny_dir, out).collect()}
     assert first == second
+    assert_same_rows(daily_refresh(spark, tiny_dir, out), tiny_dir, LAYER_ROW_COUNTS)
     gold_rows = spark.read.parquet(layer_path(out, "internet_per_tourist"))
     assert _rows(gold_rows) == _rows(jobs.internet_per_tourist(spark, tiny_dir).select(*gold_rows.columns))
 
 
 def test_gold_csv_export_round_trip(spark, tiny_dir, scratch):
     out = os.path.join(scratch, "export")
+    assert_same_rows(gold_csv_export(spark, tiny_dir, out), tiny_dir, GOLD_EXPORT_COUNTS)
     res = {r["table_name"]: r for r in gold_csv_export(spark, tiny_dir, out).collect()}
     assert set(res) == {"internet_per_tourist", "mobile_per_tourist", "country_count"}
     assert all(r["file_count"] == 1 for r in res.values())

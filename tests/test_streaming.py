@@ -12,10 +12,13 @@ from gridpulse.functions.times import HOUR_MS
 from gridpulse.operators import bronze as bz
 from gridpulse.operators import gold, quality
 from gridpulse.plans.incremental import read_latest
+from gridpulse.operators.sql_reference import HOURLY_CELL_INTERNET
 from gridpulse.sources.tables import read_table
 from gridpulse.streaming import loads, totals, windows
 from gridpulse.streaming.sources import activity_stream
 
+from compare import assert_same_rows
+
 
 def _rows(df):
     def norm(v):
@@ -84,7 +87,7 @@ def test_totals_stream(spark, feed, scratch, tiny_dir):
     assert _rows(totals.usage_percent_view(spark, out)) == _rows(gold.usage_percent_from_usage(usage))
 
 
-def test_hourly_windows_stream(spark, feed, scratch):
+def test_hourly_windows_stream(spark, feed, scratch, tiny_dir):
     raw, parts = feed
     wp, lp = os.path.join(scratch, "w"), os.path.join(scratch, "late")
     _run_twice(
@@ -107,6 +110,7 @@ def test_hourly_windows_stream(spark, feed, scratch):
     )
     got = windows.read_hourly_windows(spark, wp).drop("closed")
     assert _rows(got) == _rows(expected)
+    assert_same_rows(got, tiny_dir, HOURLY_CELL_INTERNET)
     assert windows.read_late_rows(spark, lp).count() == rows.where(late).count()
     assert got.agg(F.sum("records")).first()[0] + windows.read_late_rows(spark, lp).count() == raw.count()
     closed = windows.read_hourly_windows(spark, wp, closed_only=True)
