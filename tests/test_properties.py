@@ -96,3 +96,63 @@ def test_word_count_matches_python(spark, texts):
             for w in t.split(" "):
                 expected[w] += 1
     assert {r["word"]: r["count"] for r in text.word_count(docs).collect()} == dict(expected)
+
+
+version_row = st.tuples(
+    st.integers(min_value=1, max_value=2),
+    st.sampled_from([1759270200000, 1759270800000]),
+    st.one_of(st.none(), st.sampled_from([0, 39])),
+    measure, measure, measure, measure, measure,
+    st.sampled_from(["a.csv", "b_resend.csv", "c_fix.csv"]),
+    st.integers(min_value=0, max_value=3),
+)
+
+
+def _order_key(r):
+    # NULL lowest, NaN highest, as the current-version rule orders measures.
+    def m(v):
+        if v is None:
+            return (0, 0.0)
+        if isinstance(v, float) and math.isnan(v):
+            return (2, 0.0)
+        return (1, v)
+
+    return (r[9], r[8], m(r[7]), m(r[3]), m(r[4]), m(r[5]), m(r[6]))
+
+
+@SETTINGS
+@given(rows=st.lists(version_row, min_size=1, max_size=30))
+def test_latest_version_matches_python(spark, rows):
+    import datetime as dt
+
+    from gridpulse.operators.quality import activity_latest
+
+    base = dt.datetime(2025, 10, 2)
+    full = [r[:9] + (base + dt.timedelta(hours=r[9]),) for r in rows]
+    df = spark.createDataFrame(full, ACTIVITY_SCHEMA)
+    best = {}
+    for r in rows:
+        k = r[:3]
+        if k not in best or _order_key(r) > _order_key(best[k]):
+            best[k] = r
+    got = {tuple(x[:3]): x for x in activity_latest(df).collect()}
+    assert set(got) == set(best)
+    for k, r in best.items():
+        g = got[k]
+        assert (g["file_name"], g["received_at"]) == (r[8], base + dt.timedelta(hours=r[9]))
+        for i, c in enumerate(("smsin", "smsout", "callin", "callout", "internet"), start=3):
+            assert repr(g[c]) == repr(r[i])
+
+
+@SETTINGS
+@given(pairs=st.lists(st.tuples(st.integers(0, 5000), st.integers(1, 5000)), min_size=1, max_size=20))
+def test_percent_text_matches_decimal_rounding(spark, pairs):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from gridpulse.functions.formats import percent_text
+
+    pairs = [(min(a, t), t) for a, t in pairs]
+    df = spark.createDataFrame(pairs, "a long, t long")
+    got = [r[0] for r in df.select(percent_text("a", "t")).collect()]
+    want = [str((Decimal(100 * a) / Decimal(t)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) + "%" for a, t in pairs]
+    assert got == want
