@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.operators import bronze as bz
-from gridpulse.operators import gold, quality, text, usage
+from gridpulse.operators import gold, quality, text, tourists, usage
 from gridpulse.schemas import ACTIVITY_SCHEMA, KEY
 from gridpulse.session import work_dir
 from gridpulse.sources.tables import read_table
@@ -51,8 +51,9 @@ def build_layers(
 ) -> dict[str, str]:
     """Write every layer table below ``output_root``; return table -> path.
 
-    With ``distinct_tourists=False`` the gold totals are the fan-out figures
-    of a per-record tourist table (each key's totals times its row count).
+    With ``distinct_tourists=False`` the names and tourist tables keep one
+    row per bronze row, and the gold totals are the fan-out figures such a
+    per-record tourist table gives (each key's totals times its row count).
     """
     paths = {t: layer_path(output_root, t) for t, _ in LAYERS}
     _write(bz.build_bronze(raw), paths["bronze_activity"])
@@ -66,8 +67,12 @@ def build_layers(
     per_key_path = layer_path(output_root, "tourist_usage")
     _write(gold.tourist_usage(bronze, name_pool, calling_codes), per_key_path)
     per_key = spark.read.parquet(per_key_path)
-    _write(per_key.select(KEY, "first_name", "last_name"), paths["tourist_names"])
-    _write(per_key.select(KEY, "first_name", "last_name", "country"), paths["tourist_country"])
+    if distinct_tourists:
+        _write(per_key.select(KEY, "first_name", "last_name"), paths["tourist_names"])
+        _write(per_key.select(KEY, "first_name", "last_name", "country"), paths["tourist_country"])
+    else:
+        _write(tourists.names_per_record(bronze, name_pool), paths["tourist_names"])
+        _write(tourists.tourist_per_record(bronze, name_pool, calling_codes), paths["tourist_country"])
     if distinct_tourists:
         _write(gold.internet_per_tourist(per_key), paths["internet_per_tourist"])
         _write(gold.mobile_per_tourist(per_key), paths["mobile_per_tourist"])

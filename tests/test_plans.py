@@ -133,3 +133,14 @@ def test_feed_csv_header_is_checked(spark, scratch):
         fh.write("GridID,TimeInterval,countrycode,smsin,smsout,callin,callout,internet,extra\n1,1383260400000,39,,,,,,x\n")
     with pytest.raises(Exception):
         read_feed_csv(spark, os.path.join(scratch, "feed"), arrivals).collect()
+
+
+def test_layers_in_per_record_shape(spark, tiny_dir, scratch):
+    from gridpulse.plans.refresh import build_layers
+
+    raw = read_table(spark, tiny_dir, "activity")
+    names, codes = read_table(spark, tiny_dir, "name_pool"), read_table(spark, tiny_dir, "calling_codes")
+    paths = build_layers(spark, raw, names, codes, os.path.join(scratch, "per_record"), distinct_tourists=False)
+    assert spark.read.parquet(paths["tourist_names"]).count() == raw.count()
+    fan = spark.read.parquet(paths["internet_per_tourist"])
+    assert _rows(fan) == _rows(jobs.internet_per_tourist_fanout(spark, tiny_dir).select(*fan.columns))
