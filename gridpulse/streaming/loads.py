@@ -11,12 +11,18 @@ from gridpulse.operators.bronze import build_bronze
 from gridpulse.operators.quality import with_reason
 from gridpulse.plans.incremental import merge_latest
 from gridpulse.schemas import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA
-from gridpulse.streaming.sinks import read_batches, write_batch
+from gridpulse.streaming.sinks import read_batches, with_trigger, write_batch
 
 QUARANTINE_SCHEMA = T.StructType(ACTIVITY_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
 
-def start_bronze_stream(stream: DataFrame, bronze_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_bronze_stream(
+    stream: DataFrame,
+    bronze_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
     """Append every streamed row, transformed as bronze, to ``bronze_path``.
 
     Spark's file sink records each batch's files in its metadata log, and the
@@ -30,13 +36,16 @@ def start_bronze_stream(stream: DataFrame, bronze_path: str, checkpoint: str, av
         .option("path", bronze_path)
         .option("checkpointLocation", checkpoint)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return with_trigger(writer, available_now, processing_time).start()
 
 
 def start_quarantine_stream(
-    stream: DataFrame, quarantine_path: str, valid_path: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame,
+    quarantine_path: str,
+    valid_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Validate streamed rows: bad rows with their reason to
     ``quarantine_path``, good rows unchanged to ``valid_path``.
@@ -54,9 +63,7 @@ def start_quarantine_stream(
             checked.unpersist()
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return with_trigger(writer, available_now, processing_time).start()
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
@@ -67,7 +74,13 @@ def read_valid(spark: SparkSession, valid_path: str) -> DataFrame:
     return read_batches(spark, valid_path, ACTIVITY_SCHEMA)
 
 
-def start_latest_stream(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_latest_stream(
+    stream: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
     """Upsert streamed rows into the current-version table after each batch
     (the batch id names the delta, so a replayed batch changes nothing)."""
 
@@ -75,6 +88,4 @@ def start_latest_stream(stream: DataFrame, table_path: str, checkpoint: str, ava
         merge_latest(df.sparkSession, df, table_path, delta_id=batch_id + 1)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return with_trigger(writer, available_now, processing_time).start()

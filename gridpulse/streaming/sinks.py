@@ -60,3 +60,13 @@ def to_batch_folders(root: str, transform: Callable[[DataFrame], DataFrame] | No
         write_batch(transform(df) if transform else df, root, batch_id)
 
     return run
+
+
+def with_trigger(writer, available_now: bool = True, processing_time: str | None = None):
+    """Set the trigger of a stream writer: process what is available and
+    stop, or run a micro-batch every ``processing_time`` (e.g. '1 minute')."""
+    if available_now:
+        return writer.trigger(availableNow=True)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time)
+    return writer

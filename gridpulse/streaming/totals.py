@@ -21,7 +21,7 @@ from gridpulse.operators import gold
 from gridpulse.operators.bronze import build_bronze
 from gridpulse.operators.tourists import with_country, with_names
 from gridpulse.schemas import KEY
-from gridpulse.streaming.sinks import read_latest_batch, write_batch
+from gridpulse.streaming.sinks import read_latest_batch, with_trigger, write_batch
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -60,6 +60,7 @@ def start_tourist_totals_stream(
     out_path: str,
     checkpoint: str,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Maintain the per-key gold snapshot below ``out_path``."""
 
@@ -74,9 +75,7 @@ def start_tourist_totals_stream(
         .foreachBatch(run)
         .option("checkpointLocation", checkpoint)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return with_trigger(writer, available_now, processing_time).start()
 
 
 def read_tourist_totals(spark: SparkSession, out_path: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from gridpulse.functions.times import HOUR_MS, epoch_ms, interval_timestamp
 from gridpulse.operators.bronze import build_bronze
 from gridpulse.schemas import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA
-from gridpulse.streaming.sinks import read_batches, write_batch
+from gridpulse.streaming.sinks import read_batches, with_trigger, write_batch
 
 LATENESS_HOURS = 48
 
@@ -90,6 +90,7 @@ def start_hourly_cell_internet(
     late_path: str,
     checkpoint_root: str,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the window query and the late-rows query; returns both."""
     rows = with_deadline(build_bronze(stream))
@@ -117,9 +118,8 @@ def start_hourly_cell_internet(
         .foreachBatch(lambda df, batch_id: write_batch(df, windows_path, batch_id))
         .option("checkpointLocation", f"{checkpoint_root}/windows")
     )
-    if available_now:
-        late_writer = late_writer.trigger(availableNow=True)
-        window_writer = window_writer.trigger(availableNow=True)
+    late_writer = with_trigger(late_writer, available_now, processing_time)
+    window_writer = with_trigger(window_writer, available_now, processing_time)
     return window_writer.start(), late_writer.start()
 
 

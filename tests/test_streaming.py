@@ -182,3 +182,24 @@ def test_replayed_batch_is_not_counted_twice(spark, feed, scratch, tiny_dir, kin
     else:
         usage = gold.tourist_usage(bz.build_bronze(raw), names, codes)
         assert _rows(totals.internet_per_tourist_view(spark, out)) == _rows(gold.internet_per_tourist(usage))
+
+
+def test_streaming_app_processes_landed_csv(spark, tiny_dir, scratch):
+    from gridpulse.streaming import app
+
+    landing = os.path.join(scratch, "landing", "cdr")
+    os.makedirs(landing)
+    # Made-up delivered file: one valid row, one with a negative measure.
+    with open(os.path.join(landing, "activity_0.csv"), "w") as fh:
+        fh.write("GridID,TimeInterval,countrycode,smsin,smsout,callin,callout,internet\n")
+        fh.write("5,1383260400000,39,0.5,,,,2.0\n5,1383260400000,33,-1.0,,,,1.0\n")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    args = ["--landing", os.path.join(scratch, "landing"), "--tables", tiny_dir, "--output", out, "--checkpoints", ck]
+    assert app.main(args + ["--available-now"]) == 0
+    assert spark.read.parquet(os.path.join(out, "bronze")).count() == 2
+    assert loads.read_quarantine(spark, os.path.join(out, "quarantine")).first()["reason"] == "bad_measure"
+    gold_rows = {r["GridID_countrycode"]: r for r in totals.internet_per_tourist_view(spark, os.path.join(out, "tourist_totals")).collect()}
+    assert gold_rows["5_39"]["total_internet_usage"] == 2.0 and gold_rows["5_39"]["country"] == "Italy"
+    # The file landed long after its 2013 interval, so both rows are late for the hourly windows.
+    assert windows.read_hourly_windows(spark, os.path.join(out, "hourly")).count() == 0
+    assert windows.read_late_rows(spark, os.path.join(out, "late")).count() == 2
