@@ -15,7 +15,7 @@ RECORD = ("GridID", "TimeInterval", "countrycode")
 LATE_AFTER_HOURS = 30.0
 
 
-def violation(df_cols=None) -> Column:
+def violation() -> Column:
     """The first rule a raw row breaks, or NULL when it breaks none.
 
     In order: 'bad_cell' (cell outside 1..10000), 'bad_time' (not on the
