@@ -43,7 +43,7 @@ WINDOW_UPDATES = T.StructType(
         T.StructField("closed", T.BooleanType()),
     ]
 )
-_STATE = "records long, internet double"
+_STATE = "records long, internet double, deadline_ms long"
 
 
 # The state function runs in Python workers; shipping this module by value
@@ -66,18 +66,18 @@ def with_deadline(rows: DataFrame, lateness_hours: int = LATENESS_HOURS) -> Data
 def _window_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     grid_id, start = int(key[0]), int(key[1])
     if state.hasTimedOut:
-        records, internet = state.get
+        records, internet, _ = state.get
         state.remove()
         yield pd.DataFrame(
             {"GridID": [grid_id], "window_start_ms": [start], "records": [records], "internet": [internet], "closed": [True]}
         )
         return
-    records, internet = state.get if state.exists else (0, 0.0)
+    records, internet, deadline = state.get if state.exists else (0, 0.0, None)
     for pdf in batches:
         records += len(pdf)
         internet += float(pdf["internet"].sum())
-    state.update((records, internet))
-    deadline = start + HOUR_MS + LATENESS_HOURS * HOUR_MS
+        deadline = int(pdf["_deadline_ms"].iloc[0])
+    state.update((records, internet, deadline))
     state.setTimeoutTimestamp(max(deadline, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame(
         {"GridID": [grid_id], "window_start_ms": [start], "records": [records], "internet": [internet], "closed": [False]}
@@ -91,9 +91,10 @@ def start_hourly_cell_internet(
     checkpoint_root: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    lateness_hours: int = LATENESS_HOURS,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the window query and the late-rows query; returns both."""
-    rows = with_deadline(build_bronze(stream))
+    rows = with_deadline(build_bronze(stream), lateness_hours)
     is_late = epoch_ms("received_at") > F.col("_deadline_ms")
 
     late_writer = (
@@ -106,7 +107,7 @@ def start_hourly_cell_internet(
     )
     updates = (
         rows.where(~is_late)
-        .select("GridID", "window_start_ms", "internet", "received_at")
+        .select("GridID", "window_start_ms", "_deadline_ms", "internet", "received_at")
         .withWatermark("received_at", "0 seconds")
         .groupBy("GridID", "window_start_ms")
         .applyInPandasWithState(
