@@ -4,9 +4,9 @@ One streaming aggregation keeps, in Spark's checkpointed state store, the
 row count and the five sums of every key seen so far. In complete mode each
 micro-batch hands the whole per-key table (bounded by cells times codes) to
 ``foreachBatch``, which attaches names and countries from the broadcast
-lookups and writes it as the snapshot of that batch. Readers take the newest
-committed snapshot; the gold internet, SMS and call, country-count and
-adoption views derive from it.
+lookups and writes three snapshots of that batch: the per-key gold table,
+the tourists per country and the two adoption shares. Readers take the
+newest committed snapshot of each.
 """
 
 from __future__ import annotations
@@ -53,6 +53,11 @@ def running_key_totals(stream: DataFrame) -> DataFrame:
     )
 
 
+def _snapshot_paths(out_path: str) -> dict[str, str]:
+    root = out_path.rstrip("/")
+    return {name: f"{root}/{name}" for name in ("tourists", "country_count", "usage_percent")}
+
+
 def start_tourist_totals_stream(
     stream: DataFrame,
     name_pool: DataFrame,
@@ -62,12 +67,17 @@ def start_tourist_totals_stream(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Maintain the per-key gold snapshot below ``out_path``."""
+    """Maintain the per-key gold table, the country counts and the adoption
+    shares below ``out_path``, one snapshot of each per micro-batch."""
+    paths = _snapshot_paths(out_path)
 
     def run(df: DataFrame, batch_id: int) -> None:
         keyed = df.withColumn(KEY, composite_key("GridID", "countrycode"))
         wide = with_country(with_names(keyed, name_pool), calling_codes)
-        write_batch(wide.select(*[f.name for f in TOTALS_SCHEMA.fields]), out_path, batch_id)
+        write_batch(wide.select(*[f.name for f in TOTALS_SCHEMA.fields]), paths["tourists"], batch_id)
+        tourists = read_latest_batch(df.sparkSession, paths["tourists"], TOTALS_SCHEMA)
+        write_batch(gold.country_count(tourists), paths["country_count"], batch_id)
+        write_batch(gold.usage_percent_from_usage(tourists), paths["usage_percent"], batch_id)
 
     writer = (
         running_key_totals(stream)
@@ -78,9 +88,13 @@ def start_tourist_totals_stream(
     return with_trigger(writer, available_now, processing_time).start()
 
 
+COUNTRY_COUNT_SCHEMA = "country string, count bigint"
+USAGE_PERCENT_SCHEMA = "service string, total_users bigint, active_users bigint, percent double"
+
+
 def read_tourist_totals(spark: SparkSession, out_path: str) -> DataFrame:
     """The newest committed per-key snapshot."""
-    return read_latest_batch(spark, out_path, TOTALS_SCHEMA)
+    return read_latest_batch(spark, _snapshot_paths(out_path)["tourists"], TOTALS_SCHEMA)
 
 
 def internet_per_tourist_view(spark: SparkSession, out_path: str) -> DataFrame:
@@ -92,8 +106,10 @@ def mobile_per_tourist_view(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def country_count_view(spark: SparkSession, out_path: str) -> DataFrame:
-    return gold.country_count(read_tourist_totals(spark, out_path))
+    """The newest committed country-count snapshot."""
+    return read_latest_batch(spark, _snapshot_paths(out_path)["country_count"], T.StructType.fromDDL(COUNTRY_COUNT_SCHEMA))
 
 
 def usage_percent_view(spark: SparkSession, out_path: str) -> DataFrame:
-    return gold.usage_percent_from_usage(read_tourist_totals(spark, out_path))
+    """The newest committed adoption-share snapshot."""
+    return read_latest_batch(spark, _snapshot_paths(out_path)["usage_percent"], T.StructType.fromDDL(USAGE_PERCENT_SCHEMA))
