@@ -3,12 +3,13 @@
 A tourist is a (grid cell, calling code) pair, keyed ``'<GridID>_<code>'``.
 Its names are a pure function of the key (a stable draw into the name pool)
 and its country a pure function of the code (a prefix match against the
-calling-code table). Both lookups are small fixed lookup tables, joined
-without broadcast hints: Spark's size-based join selection
+calling-code table). Both lookups are small fixed tables. The name pool is
+joined without hints, so Spark's size-based join selection
 (``spark.sql.autoBroadcastJoinThreshold``, re-checked at run time by adaptive
-execution) broadcasts them, so per-row tables get names and countries by
-map-side hash joins without shuffling the fact rows, and falls back to a
-shuffle join should a lookup ever exceed the threshold.
+execution) broadcasts it and would fall back to a shuffle join above the
+threshold; countries come from a derived table of exactly 999 rows that is
+broadcast explicitly. Per-row tables thus get names and countries by
+map-side hash joins without shuffling the fact rows.
 """
 
 from __future__ import annotations
@@ -145,6 +146,34 @@ def code_lookup(calling_codes: DataFrame) -> DataFrame:
     )
 
 
+def prefix_countries(calling_codes: DataFrame) -> DataFrame:
+    """For every decimal string of one to three digits without a leading zero
+    ('1' to '999'): the calling code that is a prefix of it, and that code's
+    country (``_p``, ``_matched``, ``_country``; 999 rows).
+
+    Calling codes have at most three digits, so the code matching any number
+    is decided by its first three digits alone; this table answers every
+    lookup with one equi-join. It is derived from the code table only, in a
+    single partition, and has exactly 999 rows (each number meets at most one
+    code per prefix length, the code table being grouped by code).
+    """
+    spark = calling_codes.sparkSession
+    lookup = code_lookup(calling_codes)
+    out = spark.range(1, 10**MAX_CODE_DIGITS, 1, 1).select(F.col("id").cast("string").alias("_p"))
+    matched, country = None, None
+    for k in range(1, MAX_CODE_DIGITS + 1):
+        m, c = f"_m{k}", f"_c{k}"
+        side = lookup.select(F.col("_prefix").alias(f"_k{k}"), F.col("_matched").alias(m), F.col("_country").alias(c))
+        out = out.join(side, F.substring("_p", 1, k) == F.col(f"_k{k}"), "left").drop(f"_k{k}")
+        matched = F.col(m) if matched is None else F.coalesce(matched, F.col(m))
+        country = (
+            F.when(F.col(m).isNotNull(), F.col(c))
+            if country is None
+            else country.when(F.col(m).isNotNull(), F.col(c))
+        )
+    return out.select("_p", matched.alias("_matched"), country.alias("_country"))
+
+
 def with_country(
     df: DataFrame,
     calling_codes: DataFrame,
@@ -159,27 +188,19 @@ def with_country(
     ``on_unknown="error"`` fails the job when a non-NULL code matches no
     calling code, instead of giving a NULL country.
 
-    Calling codes are prefix-free, so at most one prefix matches. Each prefix
-    length is one left equi-join against the small code table (a broadcast
-    hash join under Spark's size-based join selection); no row of ``df`` is
-    shuffled. No match, or a non-geographic code, gives NULL.
+    Calling codes are prefix-free, so at most one matches. Each row needs one
+    left equi-join on its first three digits against :func:`prefix_countries`,
+    which has exactly 999 rows by construction (every number from 1 to 999,
+    each joined to at most one code), so it is broadcast explicitly: the
+    optimizer's size estimate for that derived table is far too high, and no
+    row of ``df`` should be shuffled for it. No match, or a non-geographic
+    code, gives NULL.
     """
-    lookup = code_lookup(calling_codes).withColumnRenamed("_prefix", "_p")
     digits = F.col(code_col).cast("string")
-    out = df
-    matched, country = F.lit(None).cast("int"), F.lit(None).cast("string")
-    helper = []
-    for k in range(1, MAX_CODE_DIGITS + 1):
-        m, c = f"_m{k}", f"_c{k}"
-        out = (
-            out.withColumn("_p", F.when(F.length(digits) >= k, F.substring(digits, 1, k)))
-            .join(lookup, "_p", "left")
-            .withColumnsRenamed({"_matched": m, "_country": c})
-            .drop("_p")
-        )
-        matched = F.coalesce(matched, F.col(m)) if k > 1 else F.col(m)
-        country = F.when(F.col(m).isNotNull(), F.col(c)).otherwise(country)
-        helper += [m, c]
+    out = df.withColumn("_p", F.substring(digits, 1, MAX_CODE_DIGITS)).join(
+        F.broadcast(prefix_countries(calling_codes)), "_p", "left"
+    )
+    matched, country = F.col("_matched"), F.col("_country")
     if on_unknown == "error":
         unmatched = F.col(code_col).isNotNull() & matched.isNull()
         message = F.concat(F.lit("calling code matches no known code: "), F.col(code_col).cast("string"))
@@ -189,7 +210,7 @@ def with_country(
     new = {country_col: country}
     if matched_col:
         new[matched_col] = matched
-    return out.withColumns(new).drop(*helper)
+    return out.withColumns(new).drop("_p", "_matched", "_country")
 
 
 def tourist_country(bronze: DataFrame, name_pool: DataFrame, calling_codes: DataFrame) -> DataFrame:
