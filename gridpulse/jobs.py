@@ -344,3 +344,8 @@ def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_hourly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell and local hour of day: rows and mean activity per row."""
     return analytics.cell_hourly_rhythm(_bronze(spark, data_dir))
+
+
+def tourist_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separate visits of each key: runs of consecutive local days present."""
+    return analytics.tourist_visits(_bronze(spark, data_dir))

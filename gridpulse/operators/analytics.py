@@ -245,6 +245,35 @@ def tourist_activity_span(bronze: DataFrame) -> DataFrame:
     )
 
 
+def tourist_visits(bronze: DataFrame) -> DataFrame:
+    """Separate visits of each key: runs of consecutive local days on which
+    the key has at least one row. One row per key and visit (numbered from 1
+    in time order) with first and last day, days and rows.
+
+    Rows are first reduced to one per (key, day); the per-key window that
+    numbers the runs then sees at most one row per calendar day, so its
+    size is bounded by the time span, not by the key's row count.
+    """
+    days = (
+        _keyed(bronze)
+        .withColumn("day", local_date("TimeInterval"))
+        .groupBy("GridID", "countrycode", "day")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+    w = Window.partitionBy("GridID", "countrycode").orderBy("day")
+    gap = F.datediff("day", F.lag("day").over(w))
+    starts = days.withColumn("_start", F.when(gap.isNull() | (gap > 1), 1).otherwise(0))
+    numbered = starts.withColumn(
+        "visit", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+    )
+    return numbered.groupBy("GridID", "countrycode", "visit").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("days"),
+        F.sum("records").alias("records"),
+    ).select(composite_key("GridID", "countrycode").alias(KEY), "visit", "first_day", "last_day", "days", "records")
+
+
 def tourists_present_per_day(bronze: DataFrame, calling_codes: DataFrame) -> DataFrame:
     """Per country and local day: keys with a row that day, and rows."""
     per_key_day = (

@@ -518,6 +518,18 @@ UNION ALL SELECT 'mobile_per_tourist', (SELECT count(*) FROM summary), 1
 UNION ALL SELECT 'country_count', (SELECT count(DISTINCT coalesce(country, '<null>')) FROM summary), 1"""
 )
 
+# Gaps and islands: consecutive present days share day - row_number().
+TOURIST_VISITS = _q(
+    f""", present AS (
+  SELECT k, CAST({_local("TimeInterval")} AS DATE) AS day, count(*) AS records FROM keyed GROUP BY 1, 2),
+islands AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY k ORDER BY day) AS INTEGER) AS island FROM present)
+SELECT k AS GridID_countrycode,
+       CAST(dense_rank() OVER (PARTITION BY k ORDER BY island) AS INTEGER) AS visit,
+       min(day) AS first_day, max(day) AS last_day, count(*) AS days, sum(records) AS records
+FROM islands GROUP BY k, island"""
+)
+
 # Queries whose result is exact, by job name.
 BY_NAME = {
     "word_count": WORD_COUNT,
@@ -572,4 +584,5 @@ BY_NAME = {
     "top_tourists_per_country": TOP_TOURISTS_PER_COUNTRY,
     "feed_completeness": FEED_COMPLETENESS,
     "cell_hourly_rhythm": CELL_HOURLY_RHYTHM,
+    "tourist_visits": TOURIST_VISITS,
 }
