@@ -243,3 +243,16 @@ def test_usage_percent_over_two_tables(spark, lookups, tiny_dir):
     two = {r["service"]: tuple(r) for r in gold.usage_percent(gold.mobile_per_tourist(usage), gold.internet_per_tourist(usage)).collect()}
     one = {r["service"]: tuple(r) for r in gold.usage_percent_from_usage(usage).collect()}
     assert two == one
+
+
+def test_tourist_visits_split_on_gaps(spark):
+    from gridpulse.operators.analytics import tourist_visits
+
+    day_ms = 86_400_000
+    start = 1759269600000  # 2025-10-01 00:00 in Europe/Rome
+    rows = [(3, start + d * day_ms + 600000 * i, 39, 0.0, 0.0, 0.0, 0.0, 0.0) for d in (0, 1, 3, 3) for i in range(2)]
+    got = tourist_visits(bz.build_bronze(_activity(spark, rows))).orderBy("visit").collect()
+    assert [(r["visit"], str(r["first_day"]), str(r["last_day"]), r["days"], r["records"]) for r in got] == [
+        (1, "2025-10-01", "2025-10-02", 2, 4),
+        (2, "2025-10-04", "2025-10-04", 1, 4),
+    ]
