@@ -349,3 +349,9 @@ def cell_hourly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
 def tourist_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate visits of each key: runs of consecutive local days present."""
     return analytics.tourist_visits(_bronze(spark, data_dir))
+
+
+def cell_visitor_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell and country of origin: rows, internet and their shares of the cell."""
+    _, codes = _lookups(spark, data_dir)
+    return analytics.cell_visitor_mix(_bronze(spark, data_dir), codes)

@@ -141,6 +141,35 @@ def cell_usage_totals(bronze: DataFrame, home_code: int = HOME_CODE) -> DataFram
     return out.withColumn("foreign_internet_share", share).drop("_foreign")
 
 
+def cell_visitor_mix(bronze: DataFrame, calling_codes: DataFrame) -> DataFrame:
+    """Per cell and country of origin (NULL is one group): rows and internet
+    activity, and their shares of the cell's rows and internet (share of
+    internet NULL when the cell has none). Rows with a NULL code count in the
+    cell's totals under a NULL country.
+
+    Reduced to (cell, code) before countries are attached; the share window
+    per cell then sees one row per country, bounded by the code table.
+    """
+    per_code = bronze.groupBy("GridID", "countrycode").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("internet").alias("internet")
+    )
+    per_country = (
+        with_country(per_code, calling_codes)
+        .groupBy("GridID", "country")
+        .agg(F.sum("records").alias("records"), F.sum("internet").alias("internet"))
+    )
+    cell = Window.partitionBy("GridID")
+    cell_internet = F.sum("internet").over(cell)
+    return per_country.select(
+        "GridID",
+        "country",
+        "records",
+        "internet",
+        (F.col("records") / F.sum("records").over(cell)).alias("records_share"),
+        F.when(cell_internet != 0, F.col("internet") / cell_internet).alias("internet_share"),
+    )
+
+
 # ------------------------------------------------------------ time profiles
 
 

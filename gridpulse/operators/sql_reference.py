@@ -530,6 +530,18 @@ SELECT k AS GridID_countrycode,
 FROM islands GROUP BY k, island"""
 )
 
+CELL_VISITOR_MIX = _q(
+    """, mix AS (
+  SELECT b.GridID, cc.country, count(*) AS records, sum(b.internet) AS internet
+  FROM bronze b LEFT JOIN code_country cc ON cc.code = b.countrycode
+  GROUP BY 1, 2)
+SELECT GridID, country, records, internet,
+       records / sum(records) OVER (PARTITION BY GridID) AS records_share,
+       CASE WHEN sum(internet) OVER (PARTITION BY GridID) <> 0
+            THEN internet / sum(internet) OVER (PARTITION BY GridID) END AS internet_share
+FROM mix"""
+)
+
 # Queries whose result is exact, by job name.
 BY_NAME = {
     "word_count": WORD_COUNT,
@@ -585,4 +597,5 @@ BY_NAME = {
     "feed_completeness": FEED_COMPLETENESS,
     "cell_hourly_rhythm": CELL_HOURLY_RHYTHM,
     "tourist_visits": TOURIST_VISITS,
+    "cell_visitor_mix": CELL_VISITOR_MIX,
 }
