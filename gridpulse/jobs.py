@@ -36,7 +36,10 @@ def _usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occurrences of every space-separated token over all document texts."""
+    """Occurrences of every space-separated token over all document texts.
+
+    Run first by the daily refresh as a health check of the cluster.
+    """
     return text.word_count(read_table(spark, data_dir, "documents"))
 
 
@@ -54,7 +57,12 @@ def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw activity with imputed codes and filled measures, every row kept."""
+    """Raw activity with imputed codes and filled measures, every row kept.
+
+    The base of every silver and gold table: unknown codes get a stable
+    replacement so visitors of unknown origin still count, and missing
+    activity reads as zero.
+    """
     return _bronze(spark, data_dir)
 
 
@@ -82,12 +90,19 @@ def sample_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows that break a validation rule, with the reason."""
+    """Raw rows that break a validation rule, with the reason.
+
+    Set aside so later layers can exclude them and the feed supplier can be
+    told what was wrong.
+    """
     return quality.activity_quarantine(_activity(spark, data_dir))
 
 
 def activity_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current version per record of the raw feed."""
+    """One current version per record of the raw feed.
+
+    Resends and corrections arrive as later files; the newest delivery wins.
+    """
     return quality.activity_latest(_activity(spark, data_dir))
 
 
@@ -97,12 +112,18 @@ def bronze_activity_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_activity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records delivered more than once, with copies, versions and files."""
+    """Records delivered more than once, with copies, versions and files.
+
+    Audits resends and corrections before deciding how to de-duplicate.
+    """
     return quality.duplicate_activity_keys(_activity(spark, data_dir))
 
 
 def late_activity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows received more than 30 hours after their interval ended."""
+    """Raw rows received more than 30 hours after their interval ended.
+
+    Late deliveries change totals already reported; this finds them.
+    """
     return quality.late_activity_rows(_activity(spark, data_dir))
 
 
@@ -180,7 +201,10 @@ def mobile_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def internet_per_tourist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold internet totals per tourist key."""
+    """Gold internet totals per tourist key.
+
+    How much internet each visitor (cell and calling-code pair) used.
+    """
     return gold.internet_per_tourist(_usage(spark, data_dir))
 
 
@@ -210,12 +234,19 @@ def tourist_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tourist keys per country."""
+    """Tourist keys per country.
+
+    How many visitors come from each country (a key is a cell and code pair,
+    not a person).
+    """
     return gold.country_count(gold.internet_per_tourist(_usage(spark, data_dir)))
 
 
 def usage_percent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shares of keys active in SMS or calls and on the internet."""
+    """Shares of keys active in SMS or calls and on the internet.
+
+    Which services visitors actually use.
+    """
     return gold.usage_percent_from_usage(_usage(spark, data_dir))
 
 
