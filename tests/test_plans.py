@@ -144,3 +144,12 @@ def test_layers_in_per_record_shape(spark, tiny_dir, scratch):
     assert spark.read.parquet(paths["tourist_names"]).count() == raw.count()
     fan = spark.read.parquet(paths["internet_per_tourist"])
     assert _rows(fan) == _rows(jobs.internet_per_tourist_fanout(spark, tiny_dir).select(*fan.columns))
+
+
+def test_work_dir_lives_below_the_checkpoint_root(spark):
+    from gridpulse.session import checkpoint_root, work_dir
+
+    root = checkpoint_root(spark)
+    a, b = work_dir(spark, "x"), work_dir(spark, "x")
+    assert a.startswith(root) and b.startswith(root) and a != b
+    assert work_dir(spark, "x", fresh=False) == f"{root}/gridpulse/x"
