@@ -374,15 +374,24 @@ def top_tourists_per_country(internet_gold: DataFrame, k: int = 3) -> DataFrame:
 # ------------------------------------------------------------ approximate counts
 
 
-def approx_tourists_per_country(bronze: DataFrame, calling_codes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct keys per country from a HyperLogLog++ sketch.
+def approx_tourists_per_country(bronze: DataFrame, calling_codes: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct keys per country from mergeable HLL sketches.
 
-    Countries are attached per row by broadcast joins, and each task merges
-    keys into a fixed-size sketch, so no key set is ever shuffled.
+    Each task folds keys into one fixed-size sketch per calling code; the
+    per-code sketches (a few hundred) get their country and are unioned per
+    country. No key set is shuffled and countries are attached to sketches,
+    not to rows. ``lg_config_k`` 14 gives about 0.8 % relative error.
     """
-    rows = with_country(_keyed(bronze).select("GridID", "countrycode"), calling_codes)
-    return rows.groupBy("country").agg(
-        F.approx_count_distinct(composite_key("GridID", "countrycode"), rsd).cast("bigint").alias("tourists_estimate")
+    per_code = (
+        _keyed(bronze)
+        .groupBy("countrycode")
+        .agg(F.hll_sketch_agg(composite_key("GridID", "countrycode"), lg_config_k).alias("_sketch"))
+    )
+    return (
+        with_country(per_code, calling_codes)
+        .groupBy("country")
+        .agg(F.hll_union_agg("_sketch").alias("_sketch"))
+        .select("country", F.hll_sketch_estimate("_sketch").cast("bigint").alias("tourists_estimate"))
     )
 
 
