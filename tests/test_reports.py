@@ -52,6 +52,7 @@ BATCH_JOBS = [
     "bronze_activity", "tourist_country", "internet_per_tourist", "internet_detail", "tourist_per_record",
     "cell_usage_totals", "hourly_activity_by_country", "top_tourists_per_country", "activity_latest",
     "duplicate_activity_keys", "word_count", "approx_tourists_per_country",
+    "feed_completeness", "tourist_visits", "cell_visitor_mix", "cell_hourly_rhythm",
 ]
 
 
