@@ -17,6 +17,7 @@ Arrow batches, and the state is one small tuple per open window.
 from __future__ import annotations
 
 import sys
+import warnings
 from collections.abc import Iterator
 
 import pandas as pd
@@ -63,7 +64,24 @@ def with_deadline(rows: DataFrame, lateness_hours: int = LATENESS_HOURS) -> Data
     )
 
 
+# Set once per task in the Python worker: PySpark's state serializer pads its
+# output with empty frames, which recent pandas reports with a deprecation
+# warning on every group.
+_WORKER = {"quiet": False}
+
+
+def _quiet_serializer_warnings() -> None:
+    if not _WORKER["quiet"]:
+        warnings.filterwarnings(
+            "ignore",
+            message="The behavior of DataFrame concatenation with empty or all-NA entries",
+            category=FutureWarning,
+        )
+        _WORKER["quiet"] = True
+
+
 def _window_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    _quiet_serializer_warnings()
     grid_id, start = int(key[0]), int(key[1])
     if state.hasTimedOut:
         records, internet, _ = state.get
