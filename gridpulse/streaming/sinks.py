@@ -70,3 +70,21 @@ def with_trigger(writer, available_now: bool = True, processing_time: str | None
     if processing_time:
         return writer.trigger(processingTime=processing_time)
     return writer
+
+
+def start_stateful(writer, spark, state_partitions: int | None = None):
+    """Start a stateful stream, optionally with ``state_partitions`` state
+    store partitions. A stateful query keeps the partition count it first
+    started with (it is stored in the checkpoint); every micro-batch runs
+    one task per partition, so it should follow the cluster size rather
+    than a generic default. The setting is applied while the query clones
+    its session at start and then restored."""
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)

@@ -21,7 +21,7 @@ from gridpulse.operators import gold
 from gridpulse.operators.bronze import build_bronze
 from gridpulse.operators.tourists import with_country, with_names
 from gridpulse.schemas import KEY
-from gridpulse.streaming.sinks import read_latest_batch, with_trigger, write_batch
+from gridpulse.streaming.sinks import read_latest_batch, start_stateful, with_trigger, write_batch
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -66,9 +66,12 @@ def start_tourist_totals_stream(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Maintain the per-key gold table, the country counts and the adoption
-    shares below ``out_path``, one snapshot of each per micro-batch."""
+    shares below ``out_path``, one snapshot of each per micro-batch.
+    ``state_partitions`` sets the per-key state's partition count on first
+    start."""
     paths = _snapshot_paths(out_path)
 
     def run(df: DataFrame, batch_id: int) -> None:
@@ -85,7 +88,7 @@ def start_tourist_totals_stream(
         .foreachBatch(run)
         .option("checkpointLocation", checkpoint)
     )
-    return with_trigger(writer, available_now, processing_time).start()
+    return start_stateful(with_trigger(writer, available_now, processing_time), stream.sparkSession, state_partitions)
 
 
 COUNTRY_COUNT_SCHEMA = "country string, count bigint"

@@ -31,7 +31,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from gridpulse.functions.times import HOUR_MS, epoch_ms, interval_timestamp
 from gridpulse.operators.bronze import build_bronze
 from gridpulse.schemas import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA
-from gridpulse.streaming.sinks import read_batches, with_trigger, write_batch
+from gridpulse.streaming.sinks import read_batches, start_stateful, with_trigger, write_batch
 
 LATENESS_HOURS = 48
 
@@ -110,8 +110,11 @@ def start_hourly_cell_internet(
     available_now: bool = True,
     processing_time: str | None = None,
     lateness_hours: int = LATENESS_HOURS,
+    state_partitions: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the window query and the late-rows query; returns both."""
+    """Start the window query and the late-rows query; returns both.
+    ``state_partitions`` sets the window state's partition count on first
+    start (see :func:`~gridpulse.streaming.sinks.start_stateful`)."""
     rows = with_deadline(build_bronze(stream), lateness_hours)
     is_late = epoch_ms("received_at") > F.col("_deadline_ms")
 
@@ -139,7 +142,8 @@ def start_hourly_cell_internet(
     )
     late_writer = with_trigger(late_writer, available_now, processing_time)
     window_writer = with_trigger(window_writer, available_now, processing_time)
-    return window_writer.start(), late_writer.start()
+    windows_query = start_stateful(window_writer, stream.sparkSession, state_partitions)
+    return windows_query, late_writer.start()
 
 
 def read_hourly_windows(spark: SparkSession, windows_path: str, closed_only: bool = False) -> DataFrame:
