@@ -31,6 +31,7 @@ def start_all(
     checkpoints: str,
     available_now: bool = False,
     processing_time: str | None = "1 minute",
+    state_partitions: int | None = None,
 ) -> list:
     """Start the five streams: either once over what has landed
     (``available_now``) or continuously, one micro-batch per
@@ -46,9 +47,15 @@ def start_all(
         loads.start_bronze_stream(feed(), f"{out}/bronze", f"{ck}/bronze", **t),
         loads.start_quarantine_stream(feed(), f"{out}/quarantine", f"{out}/valid", f"{ck}/quarantine", **t),
         loads.start_latest_stream(feed(), f"{out}/latest", f"{ck}/latest", **t),
-        totals.start_tourist_totals_stream(feed(), names, codes, f"{out}/tourist_totals", f"{ck}/totals", **t),
+        totals.start_tourist_totals_stream(
+            feed(), names, codes, f"{out}/tourist_totals", f"{ck}/totals", state_partitions=state_partitions, **t
+        ),
     ]
-    queries += list(windows.start_hourly_cell_internet(feed(), f"{out}/hourly", f"{out}/late", f"{ck}/hourly", **t))
+    queries += list(
+        windows.start_hourly_cell_internet(
+            feed(), f"{out}/hourly", f"{out}/late", f"{ck}/hourly", state_partitions=state_partitions, **t
+        )
+    )
     return queries
 
 
@@ -60,11 +67,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--checkpoints", required=True, help="checkpoint root")
     parser.add_argument("--trigger-seconds", type=int, default=60, help="micro-batch interval")
     parser.add_argument("--available-now", action="store_true", help="process what has landed, then stop")
+    parser.add_argument(
+        "--state-partitions", type=int, default=None,
+        help="state partitions of the stateful streams on first start (default: cluster parallelism)",
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or SparkSession.builder.appName("gridpulse-streams").getOrCreate()
     queries = start_all(
         spark, args.landing, args.tables, args.output, args.checkpoints,
         available_now=args.available_now, processing_time=f"{args.trigger_seconds} seconds",
+        state_partitions=args.state_partitions or spark.sparkContext.defaultParallelism,
     )
     if args.available_now:
         for q in queries:
