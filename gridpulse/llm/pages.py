@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridpulse.llm.storage import stored
 from gridpulse.llm.words import NOT_SPACE, find_words, text_slices
 
 #: Tokens of a passage, and distinct pages that must share it, for it to be boilerplate.
@@ -199,8 +200,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url and main text of every page. pages: page_id, url, html."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     read = pages.select("page_id", "url", host.alias("host"), read_markup.asNondeterministic()("html").alias("r"))
+    # Few hosts are large, so this table is small and the pages seldom need a shuffle to meet it.
     size = pages.groupBy(host.alias("host")).agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"))
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.col("shards"))
+    large = stored(size.where("shards > 1"))
+    shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
         texts = [text for own in rows["open"] for text in own]
@@ -214,7 +217,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
             rows = rows.assign(text=[own or " ".join(new) for own, new in zip(rows["text"], kept, strict=True)])
         return rows[["page_id", "url", "text"]]
 
-    dealt = read.join(size, "host").select("page_id", "url", "r.*", "host", shard.alias("shard"))
+    dealt = read.join(large, "host", "left").select("page_id", "url", "r.*", "host", shard.alias("shard"))
     kinds = dict(pages.dtypes)
     return dealt.groupBy("host", "shard").applyInPandas(
         judge, f"page_id {kinds['page_id']}, url {kinds['url']}, text string"
