@@ -15,6 +15,7 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -47,8 +48,13 @@ class Encoder:
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.slow = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-        self.slow.encode_special_tokens = True
+        self.folder = folder
+
+    @cached_property
+    def slow(self) -> Tokenizer:
+        out = Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
+        out.encode_special_tokens = True
+        return out
 
     def __call__(self, text: str) -> list[int]:
         if len(text) > LONG_RUN and len(max(text.split(" "), key=len)) > LONG_RUN or " " * LONG_RUN in text:

@@ -138,27 +138,26 @@ def revealing_terms(near: DataFrame) -> DataFrame:
     )
 
 
-def _text_key() -> list[Column]:
-    return [F.xxhash64("text").alias("_key"), F.length("text").alias("_size")]
-
-
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Add ``personal_data``: kind, start and end of every value and revealing term, in code points.
+def _with_terms(docs: DataFrame) -> DataFrame:
+    """Add ``_terms``, the spans of revealing terms in each text; docs has no such column.
 
     Spans depend on the text and the corpus alone, so equal texts share theirs.
     """
-    near = docs.select(*_text_key(), F.explode(contexts.asNondeterministic()("text")).alias("n"))
+    key = (F.xxhash64("text"), F.length("text"))
+    near = docs.select(key[0].alias("_key"), key[1].alias("_size"), F.explode(contexts.asNondeterministic()("text")).alias("n"))
     near = stored(near.select("_key", "_size", "n.*"))
     terms = near.join(revealing_terms(near), ["value", "term"]).groupBy("_key", "_size").agg(
         F.collect_set(F.struct("kind", "start", "end")).alias("_terms")
     )
-    names = [name for name in docs.columns if name.lower() != "personal_data"]
-    key = _text_key()
-    joined = docs.select(*names).join(
-        stored(terms), (key[0] == F.col("_key")) & (key[1] == F.col("_size")), "left"
-    )
+    joined = docs.join(stored(terms), (key[0] == F.col("_key")) & (key[1] == F.col("_size")), "left")
+    return joined.drop("_key", "_size")
+
+
+def find_personal_data(docs: DataFrame) -> DataFrame:
+    """Add ``personal_data``: kind, start and end of every value and revealing term, in code points."""
+    docs = _with_terms(docs)
     found = F.concat(values.asNondeterministic()("text"), F.coalesce("_terms", F.array().cast(SPANS)))
-    return joined.select(*names, found.alias("personal_data"))
+    return docs.withColumn("personal_data", found).drop("_terms")
 
 
 def in_order(spans: Column) -> Column:
@@ -171,27 +170,34 @@ def in_order(spans: Column) -> Column:
     return F.array_join(text, ",")
 
 
+def mask_spans(text: str, spans: list[tuple[int, str, int]]) -> str:
+    """Replace spans (start, kind, end) by their kind, or remove them; of overlapping ones the first counts."""
+    parts, done = [], 0
+    for start, kind, end in sorted(spans, key=lambda s: (s[0], -s[2])):
+        if end > done:
+            parts.append(text[done:start])
+            if start >= done and kind != "removed":
+                parts.append(f"[{kind.upper()}]")
+            done = end
+    return "".join([*parts, text[done:]])
+
+
 @F.arrow_udf(returnType=T.StringType())
 def mask(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Each text with its spans replaced by their kind, or removed."""
-    for texts, spans in columns:
+    """Each text without its protected values and the given terms."""
+    for texts, terms in columns:
         out = []
-        for text, found in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-            parts, done = [], 0
-            for span in sorted(found or [], key=lambda s: (s["start"], -s["end"])):
-                if span["end"] > done:
-                    parts.append(text[done : max(done, span["start"])])
-                    if span["start"] >= done and span["kind"] != "removed":
-                        parts.append(f"[{span['kind'].upper()}]")
-                    done = span["end"]
-            out.append("".join([*parts, text[done:]]) if parts else text)
+        for text, more in zip(texts, terms, strict=True):
+            text = text.as_py()
+            spans = [(a, KINDS[k], b) for a, k, b in find_spans(text or "")]
+            spans += [(s["start"], s["kind"], s["end"]) for s in more.as_py() or []]
+            out.append(mask_spans(text, spans) if spans else text)
         yield pa.array(out, pa.string())
 
 
 def sanitised(docs: DataFrame) -> DataFrame:
     """The same rows with personal data masked in ``text``."""
-    found = find_personal_data(docs)
-    return found.withColumn("text", mask.asNondeterministic()("text", "personal_data")).drop("personal_data")
+    return _with_terms(docs).withColumn("text", mask.asNondeterministic()("text", "_terms")).drop("_terms")
 
 
 def personal_data_spans(spark, tables: str) -> DataFrame:
