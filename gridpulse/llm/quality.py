@@ -121,10 +121,11 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model | None:
     """Fit on bounded samples: positives of labels (doc_id, quality) and any documents.
 
-    The class prior is the share of positives among the labels.
+    The class prior is the share of positives among the labels. Without positives
+    there is nothing to learn and no model.
     """
     prior = labels.where("quality in (0, 1)").agg(F.avg("quality")).first()[0]
     drawn = [
@@ -139,14 +140,16 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
             yield pa.record_batch([batch.column(1), found], ["positive", "x"])
 
     found = rows.select("text", "positive").mapInArrow(describe, "positive boolean, x array<double>").toPandas()
-    if prior is None or not found["positive"].any():
-        raise ValueError("there are no positive labels to learn from")
+    if found["positive"].nunique() < 2:
+        return None
     sets = [np.stack(found["x"][found["positive"] == kind].to_list()) for kind in (True, False)]
     return fit(*sets, prior)
 
 
-def score_quality(docs: DataFrame, model: Model) -> DataFrame:
-    """Add ``quality_score`` from 0 to 1; replaces a column of that name."""
+def score_quality(docs: DataFrame, model: Model | None) -> DataFrame:
+    """Add ``quality_score`` from 0 to 1, 0.5 without a model; replaces a column of that name."""
+    if model is None:
+        return docs.withColumn("quality_score", F.lit(0.5))
 
     @F.arrow_udf(returnType="double")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

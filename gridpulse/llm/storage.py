@@ -1,10 +1,11 @@
-"""Intermediate tables in the folder that the whole cluster shares."""
+"""Intermediate tables in the shared folder, and rows held aside from added columns."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def stored(frame: DataFrame) -> DataFrame:
@@ -20,3 +21,9 @@ def stored(frame: DataFrame) -> DataFrame:
     path = f"{folder.rstrip('/')}/tables/{uuid.uuid4()}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def held(frame: DataFrame, added: str) -> Column:
+    """All columns as one, ``row``, so that those of a join cannot clash; the one to be added is left out."""
+    names = [name for name in frame.columns if name.lower() != added]
+    return F.struct(*(frame[name] for name in names)).alias("row")

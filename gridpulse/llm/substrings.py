@@ -6,7 +6,7 @@ sorts the hashes of one bucket and finds every hash's smallest document. A windo
 goes to the bucket of its least eight-word hash, which its neighbours mostly
 share, so the windows of a passage travel and return as a few runs.
 
-Null and empty texts have no words. Rows without an id are kept whole and remove
+A column named ``deduplicated`` is replaced. Null and empty texts have no words. Rows without an id are kept whole and remove
 nothing; rows that share an id never remove from each other.
 """
 
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridpulse.llm.storage import held
 from gridpulse.llm.words import NOT_SPACE, find_words, mix, text_slices, whole_windows, window_hashes
 
 WINDOW = 50
@@ -167,8 +168,9 @@ def _cutter(window: int):
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add ``deduplicated``: the words that stay, joined by one space, and both counts."""
     runs = repeated_passages(docs, window).withColumnRenamed("doc_id", "_id")
-    joined = docs.join(runs.hint("shuffle_hash"), docs["doc_id"] == runs["_id"], "left")
-    return joined.withColumn("deduplicated", _cutter(window)("text", "runs")).drop("_id", "runs")
+    rows = docs.select(held(docs, "deduplicated"), "doc_id", "text")
+    rows = rows.join(runs.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left")
+    return rows.withColumn("deduplicated", _cutter(window)("text", "runs")).select("row.*", "deduplicated")
 
 
 def deduplicated_passages(spark, tables: str) -> DataFrame:
