@@ -32,6 +32,10 @@ def _usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.tourist_usage(_bronze(spark, data_dir), names, codes)
 
 
+def _country_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.country_usage(_bronze(spark, data_dir), read_table(spark, data_dir, "calling_codes"))
+
+
 # ---------------------------------------------------------------- text
 
 
@@ -225,7 +229,7 @@ def mobile_per_tourist_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def internet_transfer_per_tourist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total five-fold internet transfer figure per key."""
-    return gold.internet_transfer_per_tourist(_usage(spark, data_dir))
+    return gold.internet_transfer_per_tourist(_country_usage(spark, data_dir))
 
 
 def tourist_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +243,7 @@ def country_count(spark: SparkSession, data_dir: str) -> DataFrame:
     How many visitors come from each country (a key is a cell and code pair,
     not a person).
     """
-    return gold.country_count(gold.internet_per_tourist(_usage(spark, data_dir)))
+    return gold.country_count(_country_usage(spark, data_dir))
 
 
 def usage_percent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,12 +251,12 @@ def usage_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Which services visitors actually use.
     """
-    return gold.usage_percent_from_usage(_usage(spark, data_dir))
+    return gold.usage_percent_from_usage(gold.key_totals(_bronze(spark, data_dir)))
 
 
 def usage_percent_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two shares as printable text."""
-    return gold.usage_percent_report(gold.usage_percent_from_usage(_usage(spark, data_dir)))
+    return gold.usage_percent_report(gold.usage_percent_from_usage(gold.key_totals(_bronze(spark, data_dir))))
 
 
 def active_mobile_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,29 +286,29 @@ def mobile_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def internet_distribution_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of per-key internet totals per country."""
-    return analytics.distribution_by_country(_usage(spark, data_dir), F.col("total_internet_usage"))
+    return analytics.distribution_by_country(_country_usage(spark, data_dir), F.col("total_internet_usage"))
 
 
 def mobile_distribution_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of per-key SMS and call totals per country."""
-    return analytics.distribution_by_country(_usage(spark, data_dir), analytics.mobile_value())
+    return analytics.distribution_by_country(_country_usage(spark, data_dir), analytics.mobile_value())
 
 
 def internet_distribution_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-country internet box-plot numbers with sketched quartiles."""
     return analytics.distribution_by_country(
-        _usage(spark, data_dir), F.col("total_internet_usage"), approx_accuracy=10_000
+        _country_usage(spark, data_dir), F.col("total_internet_usage"), approx_accuracy=10_000
     )
 
 
 def country_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys and five activity totals per country."""
-    return analytics.country_usage_totals(_usage(spark, data_dir))
+    return analytics.country_usage_totals(_country_usage(spark, data_dir))
 
 
 def country_service_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-country service adoption shares."""
-    return analytics.country_service_adoption(_usage(spark, data_dir))
+    return analytics.country_service_adoption(_country_usage(spark, data_dir))
 
 
 def cell_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,7 +352,7 @@ def arrivals_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_countries_by_tourists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with the most tourist keys."""
-    return analytics.top_countries_by_tourists(gold.country_count(gold.internet_per_tourist(_usage(spark, data_dir))))
+    return analytics.top_countries_by_tourists(gold.country_count(_country_usage(spark, data_dir)))
 
 
 def top_tourists_per_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,7 @@ Patterns used throughout, for scale:
   the broadcast code lookup;
 * replace ``COUNT(DISTINCT ...)`` next to other aggregates by a two-level
   aggregation (the inner level deduplicates), avoiding Spark's row-expanding
-  rewrite;
-* top-k per group in two rounds over a salted group, so a hot country is
-  ranked by many tasks and only k candidates per salt reach the final round.
+  rewrite.
 """
 
 from __future__ import annotations
@@ -27,7 +25,6 @@ from gridpulse.schemas import KEY, MEASURES
 
 HOME_CODE = 39
 QUARTILES = (0.25, 0.5, 0.75)
-TOP_K_SALTS = 32
 
 SUM_NAMES = ("sms_in", "sms_out", "call_in", "call_out", "internet")
 
@@ -343,20 +340,14 @@ def top_countries_by_tourists(counts: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "country", "count")
 
 
-def top_per_group(
-    df: DataFrame, group: str, order: list[Column], k: int, salt_col: str, salts: int = TOP_K_SALTS
-) -> DataFrame:
+def top_per_group(df: DataFrame, group: str, order: list[Column], k: int) -> DataFrame:
     """Exact top ``k`` rows per ``group`` by ``order`` with a ``rank`` column.
 
-    Round one ranks within (group, salt) where salt is a hash of
-    ``salt_col``, so a group with many rows is split over ``salts`` tasks;
-    round two ranks only the at most ``k * salts`` survivors per group.
+    Spark cuts every task's rows to ``k`` per group before the shuffle, so a
+    group with many rows never meets whole in one task.
     """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_col)), F.lit(salts)))
-    w1 = Window.partitionBy(group, "_salt").orderBy(*order)
-    survivors = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r", "_salt")
-    w2 = Window.partitionBy(group).orderBy(*order)
-    return survivors.withColumn("rank", F.row_number().over(w2).cast("int")).where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return df.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
 
 
 def top_tourists_per_country(internet_gold: DataFrame, k: int = 3) -> DataFrame:
@@ -366,7 +357,6 @@ def top_tourists_per_country(internet_gold: DataFrame, k: int = 3) -> DataFrame:
         "country",
         [F.desc("total_internet_usage"), F.asc(KEY)],
         k,
-        salt_col=KEY,
     )
     return ranked.select("country", "rank", KEY, "first_name", "last_name", "total_internet_usage")
 

@@ -23,10 +23,10 @@ WHO = (KEY, "first_name", "last_name", "country")
 MOBILE_TOTALS = ("total_sms_in", "total_sms_out", "total_call_in", "total_call_out")
 
 
-def tourist_usage(bronze: DataFrame, name_pool: DataFrame, calling_codes: DataFrame) -> DataFrame:
-    """One wide row per non-NULL key: names, country, bronze row count and
-    the five activity totals (plus the internet transfer total)."""
-    per_key = (
+def key_totals(bronze: DataFrame) -> DataFrame:
+    """One row per non-NULL key: bronze row count and the five activity
+    totals (plus the internet transfer total)."""
+    return (
         bronze.where(F.col("GridID").isNotNull() & F.col("countrycode").isNotNull())
         .groupBy("GridID", "countrycode")
         .agg(
@@ -40,7 +40,16 @@ def tourist_usage(bronze: DataFrame, name_pool: DataFrame, calling_codes: DataFr
         )
         .withColumn(KEY, composite_key("GridID", "countrycode"))
     )
-    named = with_country(with_names(per_key, name_pool), calling_codes)
+
+
+def country_usage(bronze: DataFrame, calling_codes: DataFrame) -> DataFrame:
+    """:func:`key_totals` with each key's country, for reports without names."""
+    return with_country(key_totals(bronze), calling_codes)
+
+
+def tourist_usage(bronze: DataFrame, name_pool: DataFrame, calling_codes: DataFrame) -> DataFrame:
+    """:func:`key_totals` with each key's names and country."""
+    named = with_names(country_usage(bronze, calling_codes), name_pool)
     return named.select(
         *WHO,
         "records",

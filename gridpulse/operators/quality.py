@@ -82,8 +82,8 @@ def activity_latest(raw: DataFrame) -> DataFrame:
     in one task. Re-applying it to its own output, or to any regrouping of
     the input, gives the same table.
     """
-    best = F.max(F.struct(version_order().alias("o"), F.struct(*ACTIVITY_COLUMNS).alias("row")))
-    return raw.groupBy(*RECORD).agg(best.alias("b")).select("b.row.*")
+    best = raw.groupBy(*RECORD).agg(F.max(version_order()).alias("best"))  # with its record, the whole row
+    return best.select(*RECORD, "best.*").select(*ACTIVITY_COLUMNS)
 
 
 def clean_bronze(raw: DataFrame) -> DataFrame:
@@ -95,14 +95,17 @@ def clean_bronze(raw: DataFrame) -> DataFrame:
 
 def duplicate_activity_keys(raw: DataFrame) -> DataFrame:
     """Records delivered on more than one row: copies, distinct measure
-    versions (NULLs equal, NaNs equal) and distinct files."""
-    versions = F.count_distinct(F.struct(*MEASURES))
+    versions (NULLs equal, NaNs equal) and distinct files.
+
+    A record is delivered a handful of times, so its versions and files are
+    gathered as small sets in one pass.
+    """
     return (
         raw.groupBy(*RECORD)
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            versions.alias("versions"),
-            F.count_distinct("file_name").alias("files"),
+            F.size(F.collect_set(F.struct(*MEASURES))).cast("bigint").alias("versions"),
+            F.size(F.collect_set("file_name")).cast("bigint").alias("files"),
         )
         .where(F.col("copies") > 1)
     )

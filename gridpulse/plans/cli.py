@@ -3,7 +3,8 @@
     python -m gridpulse.plans.cli --input <tables folder> --output <output root>
 
 ``--input`` holds ``activity``, ``name_pool``, ``calling_codes`` and
-``documents`` as Parquet. Submit it with ``spark-submit`` on a cluster; the
+``documents`` as Parquet. With ``--feed`` the activity is read from delivered
+CSV files instead. Submit it with ``spark-submit`` on a cluster; the
 session takes its master and settings from there.
 """
 
@@ -15,8 +16,10 @@ import sys
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-from gridpulse.plans.refresh import build_clean_layers, build_detail_layers, daily_refresh, layer_path
+from gridpulse.plans.export import EXPORTED, export_tables
+from gridpulse.plans.refresh import build_clean_layers, build_detail_layers, layer_path, refresh
 from gridpulse.schemas import ACTIVITY_SCHEMA
+from gridpulse.sources.csv_files import read_feed_csv
 from gridpulse.sources.tables import read_table
 
 # Defaults for full-size runs, applied only where spark-submit or the cluster
@@ -40,6 +43,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", required=True, help="output root; earlier output is replaced")
     parser.add_argument("--with-detail", action="store_true", help="also write the per-interval detail tables")
     parser.add_argument("--with-clean", action="store_true", help="also write the quarantine and clean bronze tables")
+    parser.add_argument("--feed", help="folder with delivered feed CSV files, read instead of the activity table")
+    parser.add_argument("--arrivals", help="Parquet table of file_name and received_at for --feed")
+    parser.add_argument("--per-record", action="store_true", help="tourist tables with one row per bronze row")
+    parser.add_argument("--export-csv", action="store_true", help="also export the gold tables as headered CSV")
     args = parser.parse_args(argv)
     spark = SparkSession.getActiveSession()
     if spark is None:
@@ -49,17 +56,26 @@ def main(argv: list[str] | None = None) -> int:
             if not submitted.contains(key):
                 builder = builder.config(key, value)
         spark = builder.getOrCreate()
-    counts = daily_refresh(spark, args.input, args.output)
+    if args.feed:
+        activity = read_feed_csv(spark, args.feed, spark.read.parquet(args.arrivals) if args.arrivals else None)
+    else:
+        activity = read_table(spark, args.input, "activity")
+    names, codes = read_table(spark, args.input, "name_pool"), read_table(spark, args.input, "calling_codes")
+    documents = read_table(spark, args.input, "documents")
+    counts = refresh(spark, activity, names, codes, documents, args.output, distinct_tourists=not args.per_record)
     for row in counts.collect():
         print(f"{row['table_name']}: {row['row_count']} rows")
     if args.with_detail:
         bronze = spark.read.schema(ACTIVITY_SCHEMA).parquet(layer_path(args.output, "bronze_activity"))
-        names, codes = read_table(spark, args.input, "name_pool"), read_table(spark, args.input, "calling_codes")
         for name, path in build_detail_layers(spark, bronze, names, codes, args.output).items():
             print(f"{name}: written to {path}")
     if args.with_clean:
-        for name, path in build_clean_layers(spark, read_table(spark, args.input, "activity"), args.output).items():
+        for name, path in build_clean_layers(spark, activity, args.output).items():
             print(f"{name}: written to {path}")
+    if args.export_csv:
+        tables = {name: spark.read.parquet(layer_path(args.output, name)) for name in EXPORTED}
+        for row in export_tables(spark, tables, f"{args.output.rstrip('/')}/csv").collect():
+            print(f"{row['table_name']}: {row['row_count']} rows exported")
     return 0
 
 

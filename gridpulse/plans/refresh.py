@@ -10,7 +10,10 @@ the same tables as one clean run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridpulse.operators import bronze as bz
 from gridpulse.operators import gold, quality, text, tourists, usage
@@ -88,22 +91,16 @@ def build_layers(
 def build_clean_layers(spark: SparkSession, raw: DataFrame, output_root: str) -> dict[str, str]:
     """Write the quarantine table (bad rows with their reason) and the clean
     bronze table (valid rows, one current version per record, imputed and
-    filled), each replacing its earlier run; return table -> path.
-
-    The rows are classified once and stored; both outputs read the stored
-    classification, so the rules run a single time per row.
+    filled), each replacing its earlier run; return table -> path. The rules are
+    cheap, so the feed is read twice rather than stored once more.
     """
     root = output_root.rstrip("/")
-    checked_path = f"{root}/work/activity_checked"
-    quality.with_reason(raw).write.mode("overwrite").parquet(checked_path)
-    checked = spark.read.parquet(checked_path)
     paths = {
         "activity_quarantine": f"{root}/bronze/activity_quarantine",
         "bronze_activity_clean": f"{root}/bronze/bronze_activity_clean",
     }
-    _write(checked.where(checked["reason"].isNotNull()), paths["activity_quarantine"])
-    valid = checked.where(checked["reason"].isNull()).drop("reason")
-    _write(bz.build_bronze(quality.activity_latest(valid)), paths["bronze_activity_clean"])
+    _write(quality.activity_quarantine(raw), paths["activity_quarantine"])
+    _write(quality.clean_bronze(raw), paths["bronze_activity_clean"])
     return paths
 
 
@@ -126,6 +123,7 @@ def refresh(
     documents: DataFrame,
     output_root: str,
     log=print,
+    distinct_tourists: bool = True,
 ) -> DataFrame:
     """Health check, then rebuild all layers; returns (table_name, row_count).
 
@@ -134,13 +132,36 @@ def refresh(
     """
     tokens = text.health_check(documents)
     log(f"health check passed: {tokens} tokens counted")
-    paths = build_layers(spark, raw, name_pool, calling_codes, output_root)
+    paths = build_layers(spark, raw, name_pool, calling_codes, output_root, distinct_tourists)
     for line in gold.usage_percent_lines(spark.read.parquet(paths["usage_percent"])):
         log(line)
     counts = [(t, spark.read.parquet(paths[t]).count()) for t, _ in LAYERS]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def layer_summary(spark: SparkSession, output_root: str) -> DataFrame:
+    """One row per written layer table: its rows and the sums of its internet
+    and of its SMS and call columns, NULL where it has none; a quick check that
+    every layer carries the same activity."""
+    internet = {"internet", "InternetCDR", "total_internet_usage"}
+    out = None
+    for name, _ in LAYERS:
+        table = spark.read.parquet(layer_path(output_root, name))
+        sms_call = [c for c in table.columns if re.fullmatch(r"(total_)?(sms|call)_?(in|out)(CDR)?", c, re.I)]
+
+        def total(columns: list[str]) -> Column:
+            sums = [F.coalesce(F.sum(c), F.lit(0.0)) for c in columns]
+            return sum(sums[1:], sums[0]) if sums else F.lit(None).cast("double")
+
+        row = table.agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+            total([c for c in table.columns if c in internet]).alias("internet_total"),
+            total(sms_call).alias("sms_call_total"),
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def daily_refresh(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Run :func:`refresh` on the tables of ``data_dir``; outputs go below
     ``output_root`` (by default a new folder below the checkpoint root)."""

@@ -30,12 +30,14 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return [n for n in list_names(spark, path) if not n.startswith(("_", "."))]
 
 
+def committed(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders ``<path>/<prefix>...`` that hold a ``_SUCCESS``
+    marker, i.e. whose write job committed; one call to the file system."""
+    fs, pattern = _fs(spark, f"{path.rstrip('/')}/{prefix}*/_SUCCESS")
+    return sorted(s.getPath().getParent().getName() for s in fs.globStatus(pattern) or [])
+
+
 def committed_versions(spark: SparkSession, path: str, prefix: str = "v=") -> list[int]:
-    """Version numbers of ``<path>/<prefix><n>`` folders holding a ``_SUCCESS``
-    marker, i.e. whose write job committed, ascending."""
-    out = []
-    for name in list_names(spark, path):
-        if name.startswith(prefix) and name[len(prefix):].isdigit():
-            if exists(spark, f"{path}/{name}/_SUCCESS"):
-                out.append(int(name[len(prefix):]))
-    return sorted(out)
+    """Numbers of the committed folders ``<path>/<prefix><n>``, ascending."""
+    numbers = (name[len(prefix):] for name in committed(spark, path, prefix))
+    return sorted(int(n) for n in numbers if n.isdigit())

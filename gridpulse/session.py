@@ -1,16 +1,10 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""The shared work folder of a session."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest lookup (rows) that operators broadcast to every executor. The lookups
-# of this library (calling codes, name pool) are fixed-size reference tables of
-# a few hundred to a few thousand rows; anything larger is joined by shuffle.
-BROADCAST_MAX_ROWS = 200_000
+from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,13 +29,3 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     if fresh:
         path = f"{path}/{uuid.uuid4().hex}"
     return path
-
-
-def lookup_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast if it has at most ``max_rows`` rows.
-
-    The count is a cheap action on a reference table. Larger tables are left
-    to Spark, which then plans a shuffle join (or adapts at run time).
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df

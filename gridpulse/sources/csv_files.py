@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridpulse.schemas import ACTIVITY_COLUMNS, FEED_SCHEMA
-from gridpulse.session import lookup_side
 
 
 def read_csv(spark: SparkSession, path, schema: T.StructType | None = None) -> DataFrame:
@@ -18,19 +17,28 @@ def read_csv(spark: SparkSession, path, schema: T.StructType | None = None) -> D
     fails the read instead of shifting values into the wrong columns. Without
     one, types are inferred. Empty fields read as NULL and ``NaN`` as NaN.
     """
-    reader = spark.read.option("header", True).option("mode", "FAILFAST")
     if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+        return checked_header(spark.read).schema(schema).csv(path)
+    return spark.read.option("header", True).option("mode", "FAILFAST").option("inferSchema", True).csv(path)
 
 
-def relative_file_name(root: str):
-    """Column: the row's source file path relative to ``root``."""
-    root_uri = root.rstrip("/")
-    marker = root_uri.split(":", 1)[-1].lstrip("/")
-    return F.regexp_extract(F.col("_metadata.file_path"), "^.*?" + _regex_quote(marker) + "/(.*)$", 1)
+def relative_file_name(root: str, path: str = "_metadata.file_path"):
+    """Column: the row's source file path relative to ``root``, as it is on disk.
+
+    Spark gives paths percent-encoded; a plus sign in them stands for itself.
+    """
+    marker = root.rstrip("/").split(":", 1)[-1].lstrip("/")
+    plain = F.url_decode(F.replace(F.col(path), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(plain, "^.*?" + _regex_quote(marker) + "/(.*)$", 1)
+
+
+def feed_files(spark: SparkSession, root: str) -> DataFrame:
+    """``file_name`` of every delivered CSV file below ``root``; contents are not read."""
+    listed = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+        .load(root.rstrip("/"))
+    )
+    return listed.select(relative_file_name(root).alias("file_name"))
 
 
 def feed_columns(df: DataFrame, root: str) -> DataFrame:
@@ -44,29 +52,40 @@ def feed_columns(df: DataFrame, root: str) -> DataFrame:
     )
 
 
-def read_feed_csv(spark: SparkSession, root: str, arrivals: DataFrame | None = None) -> DataFrame:
+def checked_header(reader):
+    """Options for headered CSV whose header must equal the declared schema.
+
+    Every column is parsed, whatever is selected: otherwise Spark compares only
+    the selected part of the header, and a count would accept any file.
+    """
+    return reader.option("header", True).option("mode", "FAILFAST").option("enforceSchema", False).option(
+        "columnPruning", False
+    )
+
+
+def read_feed_csv(
+    spark: SparkSession, root: str, arrivals: DataFrame | None = None, files: list[str] | None = None
+) -> DataFrame:
     """Read delivered feed files below ``root`` into the activity shape.
 
     Files are headered CSV with the eight feed columns, read with the
     declared feed schema (no inference; a header that lacks, adds or
     reorders a column fails the read). Each row gets ``file_name``, its
     file's path relative to ``root``, and ``received_at``: from ``arrivals``
-    (``file_name``, ``received_at``; one row per delivered file, joined as a
-    size-checked broadcast) when given, else the file's modification time.
+    (``file_name``, ``received_at``; one row per delivered file) when given,
+    else the file's modification time. A file that ``arrivals`` lacks is an
+    error. ``files`` limits the read to these files, named relative to ``root``.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", False)
-        .option("recursiveFileLookup", True)
-        .schema(FEED_SCHEMA)
-        .csv(root.rstrip("/"))
-    )
+    root = root.rstrip("/")
+    paths = [root] if files is None else [f"{root}/{name}" for name in files]
+    raw = checked_header(spark.read).option("recursiveFileLookup", True).schema(FEED_SCHEMA).csv(paths)
     rows = feed_columns(raw, root)
     if arrivals is None:
         return rows.select(*ACTIVITY_COLUMNS)
-    files = arrivals.select("file_name", "received_at")
-    return rows.drop("received_at").join(lookup_side(files), "file_name", "left").select(*ACTIVITY_COLUMNS)
+    known = arrivals.select("file_name", "received_at", F.lit(True).alias("_known"))
+    missing = F.raise_error(F.concat(F.lit("no arrival time for "), "file_name")).cast("boolean")
+    joined = rows.drop("received_at").join(known, "file_name", "left").where(F.coalesce("_known", missing))
+    return joined.select(*ACTIVITY_COLUMNS)
 
 
 def _regex_quote(text: str) -> str:

@@ -50,12 +50,8 @@ def start_all(
         totals.start_tourist_totals_stream(
             feed(), names, codes, f"{out}/tourist_totals", f"{ck}/totals", state_partitions=state_partitions, **t
         ),
+        windows.start_hourly_cell_internet(feed(), f"{out}/hourly", f"{out}/late", f"{ck}/hourly", **t),
     ]
-    queries += list(
-        windows.start_hourly_cell_internet(
-            feed(), f"{out}/hourly", f"{out}/late", f"{ck}/hourly", state_partitions=state_partitions, **t
-        )
-    )
     return queries
 
 
@@ -68,15 +64,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--trigger-seconds", type=int, default=60, help="micro-batch interval")
     parser.add_argument("--available-now", action="store_true", help="process what has landed, then stop")
     parser.add_argument(
-        "--state-partitions", type=int, default=None,
-        help="state partitions of the stateful streams on first start (default: cluster parallelism)",
+        "--state-partitions", type=int, required=True,
+        help="partitions of the running totals' state, fixed at first start; about the cores of the full cluster",
     )
     args = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or SparkSession.builder.appName("gridpulse-streams").getOrCreate()
     queries = start_all(
         spark, args.landing, args.tables, args.output, args.checkpoints,
         available_now=args.available_now, processing_time=f"{args.trigger_seconds} seconds",
-        state_partitions=args.state_partitions or spark.sparkContext.defaultParallelism,
+        state_partitions=args.state_partitions,
     )
     if args.available_now:
         for q in queries:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,11 +83,16 @@ def start_latest_stream(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Upsert streamed rows into the current-version table after each batch
-    (the batch id names the delta, so a replayed batch changes nothing)."""
+    """Upsert streamed rows into the current-version table after each batch.
+
+    The checkpoint's own id and the batch id name the delta: a replayed batch
+    changes nothing, and a stream with a new checkpoint adds to what is there.
+    """
 
     def run(df: DataFrame, batch_id: int) -> None:
-        merge_latest(df.sparkSession, df, table_path, delta_id=batch_id + 1)
+        spark = df.sparkSession
+        query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        merge_latest(spark, df, table_path, name=f"{query}-{batch_id}")
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now, processing_time).start()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.schemas import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA, FEED_SCHEMA
-from gridpulse.sources.csv_files import feed_columns
+from gridpulse.sources.csv_files import checked_header, feed_columns
 
 
 def activity_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -29,13 +29,7 @@ def feed_csv_stream(spark: SparkSession, landing_dir: str, files_per_trigger: in
     with a missing, extra or reordered column fails the batch instead of
     loading shifted values.
     """
-    reader = (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("recursiveFileLookup", True)
-    )
+    reader = checked_header(spark.readStream).schema(FEED_SCHEMA).option("recursiveFileLookup", True)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return feed_columns(reader.csv(landing_dir), landing_dir).select(*ACTIVITY_COLUMNS)

@@ -1,55 +1,42 @@
 """Hourly internet per cell by event time, with late rows set aside.
 
-Event time is the interval instant; windows are whole UTC hours. A row
-counts toward its window only if it was received at most ``lateness`` after
-the window ended; later rows go to a side output. That test needs only the
-row itself, so it is a stateless filter.
-
-Closing a window is driven by arrival time: the watermark is taken on
-``received_at`` and each (cell, hour) group is a custom stateful operator
-(``applyInPandasWithState``) whose event-time timeout is the window's
-deadline. While a window is open the operator emits its running totals;
-when the watermark passes the deadline it emits the final row once, marked
-closed, and drops the state. Rows reach the operator grouped per key as
-Arrow batches, and the state is one small tuple per open window.
+Event time is the interval instant; windows are whole UTC hours. A window is
+open until ``lateness`` hours after it ended, measured by arrival: it closes
+once a committed batch holds a later ``received_at``. Rows received after that
+deadline, or that come in after their window closed, go to the late output;
+all others count, so every row is in exactly one of the two.
+
+Each micro-batch is summed per cell and hour with built-in aggregates and
+written under its batch id, and readers add the batches up. There is no state
+to keep: a busy cell's rows collapse before the shuffle, a replayed batch
+overwrites itself, and rows that arrive at the same moment may be split over
+batches in any way.
 """
 
 from __future__ import annotations
 
-import sys
-import warnings
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from gridpulse.functions.times import HOUR_MS, epoch_ms, interval_timestamp
 from gridpulse.operators.bronze import build_bronze
 from gridpulse.schemas import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA
-from gridpulse.streaming.sinks import read_batches, start_stateful, with_trigger, write_batch
+from gridpulse.streaming.sinks import read_batches, with_trigger, write_batch
 
 LATENESS_HOURS = 48
 
-WINDOW_UPDATES = T.StructType(
+WINDOW_SUMS = T.StructType(
     [
         T.StructField("GridID", T.IntegerType()),
         T.StructField("window_start_ms", T.LongType()),
+        T.StructField("_deadline_ms", T.LongType()),
         T.StructField("records", T.LongType()),
         T.StructField("internet", T.DoubleType()),
-        T.StructField("closed", T.BooleanType()),
     ]
 )
-_STATE = "records long, internet double, deadline_ms long"
-
-
-# The state function runs in Python workers; shipping this module by value
-# lets them run it without the package being installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ARRIVAL = T.StructType([T.StructField("latest_ms", T.LongType())])
 
 
 def with_deadline(rows: DataFrame, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
@@ -64,105 +51,63 @@ def with_deadline(rows: DataFrame, lateness_hours: int = LATENESS_HOURS) -> Data
     )
 
 
-# Set once per task in the Python worker: PySpark's state serializer pads its
-# output with empty frames, which recent pandas reports with a deprecation
-# warning on every group.
-_WORKER = {"quiet": False}
+def _latest_arrival(spark: SparkSession, windows_path: str, before: int | None = None) -> int:
+    """Greatest ``received_at`` (epoch ms) of the committed batches, or of those before one."""
+    seen = read_batches(spark, f"{windows_path}/arrivals", ARRIVAL, with_batch_id=True)
+    if before is not None:
+        seen = seen.where(F.col("batch_id") < before)
+    return seen.agg(F.max("latest_ms")).first()[0] or 0
 
 
-def _quiet_serializer_warnings() -> None:
-    if not _WORKER["quiet"]:
-        warnings.filterwarnings(
-            "ignore",
-            message="The behavior of DataFrame concatenation with empty or all-NA entries",
-            category=FutureWarning,
+def count_batch(df: DataFrame, batch_id: int, windows_path: str, late_path: str, lateness_hours: int) -> None:
+    """Add one micro-batch to the windows and the late rows."""
+    closed_until = _latest_arrival(df.sparkSession, windows_path, before=batch_id)
+    rows = with_deadline(build_bronze(df), lateness_hours).persist()
+    try:
+        arrived = F.greatest(epoch_ms("received_at"), F.lit(closed_until))
+        late = arrived > F.col("_deadline_ms")
+        sums = rows.where(~late).groupBy("GridID", "window_start_ms", "_deadline_ms").agg(
+            F.count(F.lit(1)).alias("records"), F.sum("internet").alias("internet")
         )
-        _WORKER["quiet"] = True
-
-
-def _window_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    _quiet_serializer_warnings()
-    grid_id, start = int(key[0]), int(key[1])
-    if state.hasTimedOut:
-        records, internet, _ = state.get
-        state.remove()
-        yield pd.DataFrame(
-            {"GridID": [grid_id], "window_start_ms": [start], "records": [records], "internet": [internet], "closed": [True]}
-        )
-        return
-    records, internet, deadline = state.get if state.exists else (0, 0.0, None)
-    for pdf in batches:
-        records += len(pdf)
-        internet += float(pdf["internet"].sum())
-        deadline = int(pdf["_deadline_ms"].iloc[0])
-    state.update((records, internet, deadline))
-    state.setTimeoutTimestamp(max(deadline, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(
-        {"GridID": [grid_id], "window_start_ms": [start], "records": [records], "internet": [internet], "closed": [False]}
-    )
+        write_batch(sums, f"{windows_path}/sums", batch_id)
+        write_batch(rows.where(late).select(*ACTIVITY_COLUMNS), late_path, batch_id)
+        write_batch(rows.agg(F.max(epoch_ms("received_at")).alias("latest_ms")), f"{windows_path}/arrivals", batch_id)
+    finally:
+        rows.unpersist()
 
 
 def start_hourly_cell_internet(
     stream: DataFrame,
     windows_path: str,
     late_path: str,
-    checkpoint_root: str,
+    checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
     lateness_hours: int = LATENESS_HOURS,
-    state_partitions: int | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the window query and the late-rows query; returns both.
-    ``state_partitions`` sets the window state's partition count on first
-    start (see :func:`~gridpulse.streaming.sinks.start_stateful`)."""
-    rows = with_deadline(build_bronze(stream), lateness_hours)
-    is_late = epoch_ms("received_at") > F.col("_deadline_ms")
-
-    late_writer = (
-        rows.where(is_late)
-        .select(*ACTIVITY_COLUMNS)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", late_path)
-        .option("checkpointLocation", f"{checkpoint_root}/late")
-    )
-    updates = (
-        rows.where(~is_late)
-        .select("GridID", "window_start_ms", "_deadline_ms", "internet", "received_at")
-        .withWatermark("received_at", "0 seconds")
-        .groupBy("GridID", "window_start_ms")
-        .applyInPandasWithState(
-            _window_state, WINDOW_UPDATES, _STATE, "update", GroupStateTimeout.EventTimeTimeout
-        )
-    )
-    window_writer = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, windows_path, batch_id))
-        .option("checkpointLocation", f"{checkpoint_root}/windows")
-    )
-    late_writer = with_trigger(late_writer, available_now, processing_time)
-    window_writer = with_trigger(window_writer, available_now, processing_time)
-    windows_query = start_stateful(window_writer, stream.sparkSession, state_partitions)
-    return windows_query, late_writer.start()
+) -> StreamingQuery:
+    """Start counting streamed rows into windows and late rows."""
+
+    def run(df: DataFrame, batch_id: int) -> None:
+        count_batch(df, batch_id, windows_path, late_path, lateness_hours)
+
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, available_now, processing_time).start()
 
 
 def read_hourly_windows(spark: SparkSession, windows_path: str, closed_only: bool = False) -> DataFrame:
-    """The newest row of every (cell, hour) window: final for closed windows,
-    running totals for open ones."""
-    rows = read_batches(spark, windows_path, WINDOW_UPDATES, with_batch_id=True)
-    latest = rows.groupBy("GridID", "window_start_ms").agg(
-        F.max_by(F.struct("records", "internet", "closed"), F.struct(F.col("closed").cast("int"), "batch_id")).alias("r")
-    )
-    out = latest.select(
+    """Every (cell, hour) window: final totals of closed windows, running ones of open windows."""
+    closed = F.col("_deadline_ms") < F.lit(_latest_arrival(spark, windows_path))
+    sums = read_batches(spark, f"{windows_path}/sums", WINDOW_SUMS).groupBy("GridID", "window_start_ms", "_deadline_ms")
+    out = sums.agg(F.sum("records").alias("records"), F.sum("internet").alias("internet")).select(
         "GridID",
         interval_timestamp("window_start_ms").alias("window_start"),
         interval_timestamp(F.col("window_start_ms") + F.lit(HOUR_MS)).alias("window_end"),
-        F.col("r.records").alias("records"),
-        F.col("r.internet").alias("internet"),
-        F.col("r.closed").alias("closed"),
+        "records",
+        "internet",
+        closed.alias("closed"),
     )
     return out.where("closed") if closed_only else out
 
 
 def read_late_rows(spark: SparkSession, late_path: str) -> DataFrame:
-    return spark.read.schema(ACTIVITY_SCHEMA).parquet(late_path)
+    return read_batches(spark, late_path, ACTIVITY_SCHEMA)

@@ -10,6 +10,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -22,8 +23,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    settings = SparkConf()
+    if not settings.contains("spark.checkpoint.dir"):
+        settings.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="gridpulse-ckpt-"))
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.config(conf=settings)
+        .master("local[4]")
         .appName("gridpulse-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -31,10 +36,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="gridpulse-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

@@ -17,17 +17,15 @@ from gridpulse.sources.csv_files import read_csv, write_csv
 from gridpulse.sources.lines import from_lines
 from gridpulse.sources.tables import read_table
 
-# Nine feed rows of one cell over four intervals, with unknown codes and missing measures.
+# Made-up feed rows of two cells: an unknown code, a French and a home SIM, missing measures.
+HOUR = 1_760_000_400_000
 SAMPLE = [
-    (1, 1383260400000, 0, 0.0813626235112588, None, None, None, None),
-    (1, 1383260400000, 39, 0.1418642547024292, 0.1567870050390246, 0.1609379369170182, 0.0522748485285732, 11.028366381681026),
-    (1, 1383261000000, 0, 0.136587822758231, None, None, 0.0273004648771861, None),
-    (1, 1383261000000, 33, None, None, None, None, 0.0261374242642866),
-    (1, 1383261000000, 39, 0.2784520774606602, 0.1199257201417413, 0.1887771729145041, 0.133637472039832, 11.100963451409388),
-    (1, 1383261600000, 0, 0.0534378891414727, None, None, None, None),
-    (1, 1383261600000, 39, 0.3306414276169333, 0.1709520296851148, 0.1341762431601317, 0.0546009297543723, 10.892770602791096),
-    (1, 1383262200000, 0, 0.0261374242642866, None, None, None, None),
-    (1, 1383262200000, 39, 0.6814340796890551, 0.2208152986155887, 0.0273004648771861, 0.0534378891414727, 8.622424590989748),
+    (12, HOUR, 39, 2.0, None, 0.5, None, 10.0),
+    (12, HOUR + 600_000, 39, 1.5, 4.0, None, None, 2.5),
+    (12, HOUR + 600_000, 0, None, None, None, 3.0, None),
+    (12, HOUR + 1_200_000, 0, 0.25, None, None, None, None),
+    (40, HOUR, 33, None, None, None, None, 7.0),
+    (40, HOUR, 39, None, None, None, None, None),
 ]
 
 
@@ -46,17 +44,14 @@ def test_sample_rows_gold_totals(spark, lookups):
     raw = _activity(spark, SAMPLE)
     bronze = bz.fill_measures(bz.impute_country_code(raw, codes=(48,), weights_bp=(10000,)))
     usage = {r[KEY]: r for r in gold.tourist_usage(bronze, names, codes).collect()}
-    assert set(usage) == {"1_39", "1_48", "1_33"}
-    assert usage["1_39"]["country"] == "Italy" and usage["1_48"]["country"] == "Poland"
-    assert usage["1_33"]["country"] == "France"
-    assert usage["1_39"]["total_internet_usage"] == pytest.approx(41.644525, abs=1e-6)
-    assert usage["1_39"]["total_sms_in"] == pytest.approx(1.432392, abs=1e-6)
-    assert usage["1_48"]["total_sms_in"] == pytest.approx(0.297526, abs=1e-6)
-    assert usage["1_48"]["total_call_out"] == pytest.approx(0.027300, abs=1e-6)
+    assert set(usage) == {"12_39", "12_48", "40_33", "40_39"}
+    assert [usage[k]["country"] for k in ("12_39", "12_48", "40_33")] == ["Italy", "Poland", "France"]
+    assert (usage["12_39"]["total_internet_usage"], usage["12_39"]["total_sms_in"]) == (12.5, 3.5)
+    assert (usage["12_48"]["total_sms_in"], usage["12_48"]["total_call_out"]) == (0.25, 3.0)
     fan = {r[KEY]: r for r in gold.internet_per_tourist_fanout(gold.tourist_usage(bronze, names, codes)).collect()}
-    assert fan["1_39"]["total_internet_usage"] == pytest.approx(166.578100, abs=1e-6)
-    pct = {r["service"]: r for r in gold.usage_percent_report(gold.usage_percent_from_usage(gold.tourist_usage(bronze, names, codes))).collect()}
-    assert pct["mobile"]["percent_text"] == "66.67%" and pct["internet"]["percent_text"] == "66.67%"
+    assert fan["12_39"]["total_internet_usage"] == 25.0
+    shares = gold.usage_percent_report(gold.usage_percent_from_usage(gold.key_totals(bronze))).collect()
+    assert {r["service"]: r["percent_text"] for r in shares} == {"mobile": "50.00%", "internet": "50.00%"}
 
 
 def test_join_usage_multiplies_repeated_tourist_rows(spark):
@@ -82,7 +77,7 @@ def test_imputation_shares_and_type(spark):
 
 def test_null_code_and_cell_have_no_key(spark, lookups):
     names, codes = lookups
-    raw = _activity(spark, [(None, 1383260400000, 39, 1.0, 1.0, 1.0, 1.0, 1.0), (1, 1383260400000, None, 1.0, 1.0, 1.0, 1.0, 1.0)])
+    raw = _activity(spark, [(None, 1760000400000, 39, 1.0, 1.0, 1.0, 1.0, 1.0), (1, 1760000400000, None, 1.0, 1.0, 1.0, 1.0, 1.0)])
     bronze = bz.build_bronze(raw)
     per_record = tourists.tourist_per_record(bronze, names, codes).collect()
     assert all(r[KEY] is None and r["country"] is None and r["first_name"] is None for r in per_record)
@@ -102,13 +97,13 @@ def test_country_by_prefix(spark, lookups, code, country):
 
 def test_unknown_code_reasons(spark, lookups):
     _, codes = lookups
-    bronze = bz.build_bronze(_activity(spark, [(1, 1383260400000, c, 1.0, 0.0, 0.0, 0.0, 0.0) for c in (3, 882, 999, 39)]))
+    bronze = bz.build_bronze(_activity(spark, [(1, 1760000400000, c, 1.0, 0.0, 0.0, 0.0, 0.0) for c in (3, 882, 999, 39)]))
     reasons = {r["countrycode"]: r["reason"] for r in tourists.unknown_calling_codes(bronze, codes).collect()}
     assert reasons == {3: "unassigned", 882: "non_geographic", 999: "unassigned"}
 
 
 def test_fill_measures_nan_and_null(spark):
-    raw = _activity(spark, [(1, 1383260400000, 39, float("nan"), None, 2.5, float("inf"), -1.0)])
+    raw = _activity(spark, [(1, 1760000400000, 39, float("nan"), None, 2.5, float("inf"), -1.0)])
     r = bz.fill_measures(raw).first()
     assert (r["smsin"], r["smsout"], r["callin"], r["internet"]) == (0.0, 0.0, 2.5, -1.0)
     assert math.isinf(r["callout"])
@@ -125,12 +120,13 @@ def test_names_depend_only_on_key(spark, lookups):
 
 def test_names_memo_per_partition(spark, lookups):
     names, _ = lookups
-    rows = [(7, 1383260400000 + i * 600000, 39, 0.0, 0.0, 0.0, 0.0, 1.0) for i in range(40)]
+    rows = [(7, HOUR + i * 600_000, 39, 0.0, 0.0, 0.0, 0.0, 1.0) for i in range(40)]
     bronze = bz.build_bronze(_activity(spark, rows)).repartition(8)
     out = tourists.names_per_partition(bronze, names)
     per_part = out.withColumn("p", F.spark_partition_id()).groupBy("p").agg(F.count_distinct("first_name", "last_name").alias("n"))
     assert all(r["n"] == 1 for r in per_part.collect())
-    assert out.select("first_name", "last_name").distinct().count() >= 1
+    # Each partition names the key on its own, so the eight partitions do not all agree.
+    assert out.select("first_name", "last_name").distinct().count() > 1
 
 
 def test_empty_gold_gives_null_percent(spark, lookups):
@@ -164,7 +160,9 @@ def test_word_tokens_rebuild_text(spark):
 
 
 def test_health_check_counts_tokens(spark):
-    assert text.health_check(from_lines(spark, ["Hello grid Hello cell Hello code Hello day and Hello hour"])) == 11
+    # Two spaces in a row enclose an empty token, which counts.
+    lines = ["antennas  report every ten minutes", "", "night files arrive"]
+    assert text.health_check(from_lines(spark, lines)) == 6 + 1 + 3
 
 
 def test_csv_overwrite_and_header_check(spark, scratch):
@@ -176,7 +174,7 @@ def test_csv_overwrite_and_header_check(spark, scratch):
     feed = os.path.join(scratch, "feed.csv")
     with open(feed, "w") as fh:
         # A made-up feed file whose header has two columns swapped.
-        fh.write("TimeInterval,GridID,countrycode,smsin,smsout,callin,callout,internet\n1383260400000,1,39,,,,,1.0\n")
+        fh.write("TimeInterval,GridID,countrycode,smsin,smsout,callin,callout,internet\n1760000400000,1,39,,,,,1.0\n")
     with pytest.raises(Exception):
         read_csv(spark, feed, FEED_SCHEMA).collect()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -12,11 +13,11 @@ from gridpulse import jobs
 from gridpulse.operators import quality
 from gridpulse.operators.bronze import build_bronze
 from gridpulse.operators.sql_reference import GOLD_EXPORT_COUNTS, LAYER_ROW_COUNTS
-from gridpulse.plans import incremental
+from gridpulse.plans import cli, incremental
 from gridpulse.plans.export import gold_csv_export
-from gridpulse.plans.refresh import daily_refresh, layer_path
-from gridpulse.schemas import ACTIVITY_COLUMNS
-from gridpulse.sources.csv_files import read_csv
+from gridpulse.plans.refresh import daily_refresh, layer_path, layer_summary, refresh
+from gridpulse.schemas import ACTIVITY_COLUMNS, FEED_SCHEMA
+from gridpulse.sources.csv_files import read_csv, read_feed_csv
 from gridpulse.sources.tables import read_table
 
 from compare import assert_same_rows
@@ -59,16 +60,30 @@ def test_gold_csv_export_round_trip(spark, tiny_dir, scratch):
     assert res["country_count"]["row_count"] == table.count()
 
 
+def _deliver(raw, root):
+    """Write rows as delivered CSV files, one per file_name."""
+    for name, rows in raw.toPandas().groupby("file_name"):
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        rows[FEED_SCHEMA.fieldNames()].astype({"countrycode": "Int64"}).to_csv(path, index=False)
+
+
 def test_incremental_load_survives_a_stopped_run(spark, tiny_dir, scratch):
-    raw = read_table(spark, tiny_dir, "activity")
-    files = sorted(r[0] for r in raw.select("file_name").distinct().collect())
+    raw = read_table(spark, tiny_dir, "activity").select("*").na.fill(0.0).where("countrycode is not null")
+    arrivals = raw.select("file_name", "received_at").distinct()
+    files = sorted(r[0] for r in arrivals.select("file_name").collect())
     first, rest = files[: len(files) // 2], files[len(files) // 2 :]
-    path = os.path.join(scratch, "bronze")
-    incremental.load_new_files(spark, raw.where(F.col("file_name").isin(first)), path)
+    root, path = os.path.join(scratch, "feed"), os.path.join(scratch, "bronze")
+    _deliver(raw.where(F.col("file_name").isin(first)), root)
+    incremental.load_new_files(spark, root, path, arrivals)
     # A run stopped after writing its rows but before logging its files.
     build_bronze(raw.where(F.col("file_name").isin(rest[:3]))).write.parquet(os.path.join(path, "run=99"))
-    incremental.load_new_files(spark, raw, path)
-    again = incremental.load_new_files(spark, raw, path)
+    # Files that were loaded are not read again: their contents no longer matter.
+    with open(os.path.join(root, first[0]), "w") as fh:
+        fh.write("spoilt\n")
+    _deliver(raw.where(F.col("file_name").isin(rest)), root)
+    incremental.load_new_files(spark, root, path, arrivals)
+    again = incremental.load_new_files(spark, root, path, arrivals)
     assert _rows(again) == _rows(build_bronze(raw))
 
 
@@ -95,8 +110,21 @@ def test_latest_merge_is_idempotent_and_order_free(spark, odd_dir, scratch):
     expected = _rows(quality.activity_latest(raw))
     assert _rows(incremental.read_latest(spark, p1)) == expected
     assert _rows(incremental.read_latest(spark, p2)) == expected
-    incremental.compact_latest(spark, p1)
-    assert _rows(incremental.read_latest(spark, p1).select(*ACTIVITY_COLUMNS)) == expected
+    for _ in range(2):
+        incremental.compact_latest(spark, p1)
+        assert _rows(incremental.read_latest(spark, p1).select(*ACTIVITY_COLUMNS)) == expected
+    assert len([name for name in os.listdir(p1) if name.startswith("base=")]) == 1
+
+
+def test_merges_after_a_compaction_stay_visible(spark, odd_dir, scratch):
+    raw = read_table(spark, odd_dir, "activity")
+    path = os.path.join(scratch, "latest")
+    parts = [raw.where(F.pmod(F.xxhash64("file_name"), F.lit(3)) == i) for i in range(3)]
+    incremental.merge_latest(spark, parts[0], path)
+    incremental.merge_latest(spark, parts[1], path, name="stream-0")
+    incremental.compact_latest(spark, path)
+    incremental.merge_latest(spark, parts[2], path, name="other-0")
+    assert _rows(incremental.read_latest(spark, path)) == _rows(quality.activity_latest(raw))
 
 
 def test_clean_layers_written(spark, odd_dir, scratch):
@@ -109,30 +137,63 @@ def test_clean_layers_written(spark, odd_dir, scratch):
 
 
 def test_cli_runs_refresh_and_detail(spark, tiny_dir, scratch):
-    from gridpulse.plans import cli
-
     out = os.path.join(scratch, "cli")
     assert cli.main(["--input", tiny_dir, "--output", out, "--with-detail"]) == 0
     detail = spark.read.parquet(os.path.join(out, "gold", "internet_detail"))
     assert detail.count() == jobs.internet_detail(spark, tiny_dir).count()
 
 
-def test_feed_csv_header_is_checked(spark, scratch):
-    from gridpulse.sources.csv_files import read_feed_csv
-
-    # Made-up delivered files: one good, then one with an extra column.
-    good = os.path.join(scratch, "feed", "cdr", "a.csv")
-    os.makedirs(os.path.dirname(good))
-    with open(good, "w") as fh:
-        fh.write("GridID,TimeInterval,countrycode,smsin,smsout,callin,callout,internet\n1,1383260400000,39,,NaN,0.5,,2.0\n")
-    arrivals = spark.createDataFrame([("cdr/a.csv", None)], "file_name string, received_at timestamp")
-    rows = read_feed_csv(spark, os.path.join(scratch, "feed"), arrivals).collect()
-    assert len(rows) == 1 and rows[0]["file_name"] == "cdr/a.csv" and rows[0]["smsin"] is None
-    assert math.isnan(rows[0]["smsout"]) and rows[0]["internet"] == 2.0
-    with open(os.path.join(scratch, "feed", "cdr", "b.csv"), "w") as fh:
-        fh.write("GridID,TimeInterval,countrycode,smsin,smsout,callin,callout,internet,extra\n1,1383260400000,39,,,,,,x\n")
-    with pytest.raises(Exception):
-        read_feed_csv(spark, os.path.join(scratch, "feed"), arrivals).collect()
+HEADER = "GridID,TimeInterval,countrycode,smsin,smsout,callin,callout,internet"
+
+
+@pytest.mark.parametrize(
+    "header",
+    [f"{HEADER},extra", HEADER.removesuffix(",internet"), HEADER.replace("smsin,smsout", "smsout,smsin")],
+    ids=["extra", "missing", "swapped"],
+)
+def test_feed_csv_header_is_checked(spark, scratch, header):
+    folder = os.path.join(scratch, "feed")
+    os.makedirs(os.path.join(folder, "cdr"))
+    # Made-up delivered files: a good one with an unusual name, then one with a bad header.
+    with open(os.path.join(folder, "cdr", "my file+1 50%.csv"), "w") as fh:
+        fh.write(f"{HEADER}\n1,1760000400000,39,,NaN,0.5,,2.0\n")
+    arrived = datetime.datetime(2025, 10, 9, 12)
+    arrivals = spark.createDataFrame([("cdr/my file+1 50%.csv", arrived)], "file_name string, received_at timestamp")
+    (row,) = read_feed_csv(spark, folder, arrivals).collect()
+    assert (row["file_name"], row["received_at"], row["smsin"]) == ("cdr/my file+1 50%.csv", arrived, None)
+    assert math.isnan(row["smsout"]) and row["internet"] == 2.0
+    with pytest.raises(Exception, match="no arrival time"):
+        read_feed_csv(spark, folder, arrivals.where("false")).count()
+    with open(os.path.join(folder, "cdr", "b.csv"), "w") as fh:
+        fh.write(f"{header}\n" + ",".join("1" * len(header.split(","))) + "\n")
+    rows = read_feed_csv(spark, folder)
+    for read in (rows, rows.select("GridID", "internet")):
+        with pytest.raises(Exception, match="header"):
+            read.count()
+
+
+def test_refresh_from_csv_to_csv(spark, tiny_dir, scratch):
+    raw = read_table(spark, tiny_dir, "activity").na.fill(0.0).where("countrycode is not null")
+    _deliver(raw, os.path.join(scratch, "feed"))
+    out = os.path.join(scratch, "out")
+    args = ["--input", tiny_dir, "--output", out, "--feed", os.path.join(scratch, "feed"), "--per-record", "--export-csv"]
+    assert cli.main(args) == 0
+    summary = {r.table_name: r for r in layer_summary(spark, out).collect()}
+    assert {summary[t].row_count for t in ("bronze_activity", "tourist_names", "tourist_country", "mobile_usage")} == {raw.count()}
+    internet = raw.agg(F.sum("internet")).first()[0]
+    assert summary["bronze_activity"].internet_total == pytest.approx(internet) == summary["internet_usage"].internet_total
+    assert summary["country_count"].internet_total is None and summary["internet_usage"].sms_call_total is None
+    for name in ("internet_per_tourist", "country_count"):
+        table = spark.read.parquet(layer_path(out, name))
+        assert _rows(read_csv(spark, os.path.join(out, "csv", name), table.schema)) == _rows(table)
+
+
+def test_refresh_stops_when_the_health_check_fails(spark, tiny_dir, scratch):
+    tables = [read_table(spark, tiny_dir, name) for name in ("activity", "name_pool", "calling_codes", "documents")]
+    broken = tables[3].withColumn("text", F.raise_error(F.lit("unreadable")).cast("string"))
+    with pytest.raises(Exception, match="unreadable"):
+        refresh(spark, *tables[:3], broken, os.path.join(scratch, "out"))
+    assert not os.path.exists(os.path.join(scratch, "out"))
 
 
 def test_layers_in_per_record_shape(spark, tiny_dir, scratch):

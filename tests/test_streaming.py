@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from gridpulse.functions.times import HOUR_MS
 from gridpulse.operators import bronze as bz
 from gridpulse.operators import gold, quality
-from gridpulse.plans.incremental import read_latest
+from gridpulse.plans.incremental import compact_latest, merge_latest, read_latest
 from gridpulse.operators.sql_reference import HOURLY_CELL_INTERNET
+from gridpulse.schemas import ACTIVITY_SCHEMA
 from gridpulse.sources.tables import read_table
 from gridpulse.streaming import loads, totals, windows
 from gridpulse.streaming.sources import activity_stream
@@ -92,7 +93,7 @@ def test_hourly_windows_stream(spark, feed, scratch, tiny_dir):
     wp, lp = os.path.join(scratch, "w"), os.path.join(scratch, "late")
     _run_twice(
         spark, parts, scratch,
-        lambda s: list(windows.start_hourly_cell_internet(s, wp, lp, os.path.join(scratch, "ck"))),
+        lambda s: [windows.start_hourly_cell_internet(s, wp, lp, os.path.join(scratch, "ck"))],
     )
     rows = windows.with_deadline(bz.build_bronze(raw))
     late = F.unix_millis("received_at") > F.col("_deadline_ms")
@@ -117,6 +118,44 @@ def test_hourly_windows_stream(spark, feed, scratch, tiny_dir):
     assert closed.count() > 0
 
 
+def _arriving(spark, rows):
+    """Made-up feed rows (interval in hours, arrival in hours) of one cell."""
+    hour = 490_000 * HOUR_MS
+    full = [(1, hour + t * HOUR_MS, 39, None, None, None, None, 1.0, "f", hour + at * HOUR_MS) for t, at in rows]
+    frame = spark.createDataFrame(full, "a int, b long, c int, d double, e double, f double, g double, h double, i string, j long")
+    names = [c for c in ACTIVITY_SCHEMA.fieldNames() if c != "received_at"]
+    return frame.toDF(*names, "ms").select(*names, F.timestamp_millis("ms").alias("received_at"))
+
+
+def test_hourly_windows_count_every_row_once(spark, scratch):
+    wp, lp = os.path.join(scratch, "w"), os.path.join(scratch, "late")
+
+    def state():
+        found = {r.window_start: (r.records, r.closed) for r in windows.read_hourly_windows(spark, wp).collect()}
+        return [found[at] for at in sorted(found)], windows.read_late_rows(spark, lp).count()
+
+    # Three batches whose rows arrived at the same moment, a replay of the last, and a row just in time.
+    for batch_id, rows in ((0, [(0, 2)]), (1, [(0, 2)]), (2, [(0, 2)]), (2, [(0, 2)]), (3, [(0, 49)])):
+        windows.count_batch(_arriving(spark, rows), batch_id, wp, lp, 48)
+    assert state() == ([(4, False)], 0)
+    # A later arrival closes the first window; then an older file turns up, with one row for each window.
+    windows.count_batch(_arriving(spark, [(3, 50)]), 4, wp, lp, 48)
+    windows.count_batch(_arriving(spark, [(0, 3), (3, 4)]), 5, wp, lp, 48)
+    assert state() == ([(4, True), (2, False)], 1)
+
+
+def test_new_checkpoint_keeps_the_current_versions(spark, feed, scratch):
+    raw, parts = feed
+    path = os.path.join(scratch, "latest")
+    merge_latest(spark, parts[0], path)
+    compact_latest(spark, path)
+    for i, part in enumerate(parts[1:]):
+        landing = os.path.join(scratch, f"landing{i}")
+        part.write.parquet(landing)
+        loads.start_latest_stream(activity_stream(spark, landing), path, os.path.join(scratch, f"ck{i}")).awaitTermination()
+    assert _rows(read_latest(spark, path)) == _rows(quality.activity_latest(raw))
+
+
 def test_csv_feed_stream(spark, scratch):
     from gridpulse.streaming.sources import feed_csv_stream
 
@@ -124,7 +163,7 @@ def test_csv_feed_stream(spark, scratch):
     os.makedirs(landing)
     header = "GridID,TimeInterval,countrycode,smsin,smsout,callin,callout,internet\n"
     # Made-up delivered files.
-    for i, body in enumerate(["1,1383260400000,0,0.5,,,,NaN\n", "2,1383261000000,39,,,1.5,,3.0\n"]):
+    for i, body in enumerate(["1,1760000400000,0,0.5,,,,NaN\n", "2,1760001000000,39,,,1.5,,3.0\n"]):
         with open(os.path.join(landing, f"activity_{i}.csv"), "w") as fh:
             fh.write(header + body)
     out = os.path.join(scratch, "bronze")
@@ -192,14 +231,14 @@ def test_streaming_app_processes_landed_csv(spark, tiny_dir, scratch):
     # Made-up delivered file: one valid row, one with a negative measure.
     with open(os.path.join(landing, "activity_0.csv"), "w") as fh:
         fh.write("GridID,TimeInterval,countrycode,smsin,smsout,callin,callout,internet\n")
-        fh.write("5,1383260400000,39,0.5,,,,2.0\n5,1383260400000,33,-1.0,,,,1.0\n")
+        fh.write("5,1760000400000,39,0.5,,,,2.0\n5,1760000400000,33,-1.0,,,,1.0\n")
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     args = ["--landing", os.path.join(scratch, "landing"), "--tables", tiny_dir, "--output", out, "--checkpoints", ck]
-    assert app.main(args + ["--available-now"]) == 0
+    assert app.main([*args, "--available-now", "--state-partitions", "4"]) == 0
     assert spark.read.parquet(os.path.join(out, "bronze")).count() == 2
     assert loads.read_quarantine(spark, os.path.join(out, "quarantine")).first()["reason"] == "bad_measure"
     gold_rows = {r["GridID_countrycode"]: r for r in totals.internet_per_tourist_view(spark, os.path.join(out, "tourist_totals")).collect()}
     assert gold_rows["5_39"]["total_internet_usage"] == 2.0 and gold_rows["5_39"]["country"] == "Italy"
-    # The file landed long after its 2013 interval, so both rows are late for the hourly windows.
+    # The file landed long after its interval, so both rows are late for the hourly windows.
     assert windows.read_hourly_windows(spark, os.path.join(out, "hourly")).count() == 0
     assert windows.read_late_rows(spark, os.path.join(out, "late")).count() == 2
