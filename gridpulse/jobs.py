@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.operators import analytics, bronze as bz, gold, quality, text, tourists, usage
+from gridpulse.operators import analytics, cells, bronze as bz, gold, quality, text, tourists, usage
 from gridpulse.sources.tables import read_table
 
 
@@ -390,3 +390,35 @@ def cell_visitor_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell and country of origin: rows, internet and their shares of the cell."""
     _, codes = _lookups(spark, data_dir)
     return analytics.cell_visitor_mix(_bronze(spark, data_dir), codes)
+
+
+# ---------------------------------------------------------------- cells
+
+
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.clean_bronze(_activity(spark, data_dir))
+
+
+def cell_busy_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average and highest busiest hour of each cell, to size its capacity."""
+    return cells.cell_busy_hour(_clean(spark, data_dir))
+
+
+def unusual_cell_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours with over five times a cell's usual load: events or faults."""
+    return cells.unusual_cell_hours(_clean(spark, data_dir))
+
+
+def measure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw measures over a hundred times their usual value, which would dominate totals."""
+    return cells.measure_outliers(_activity(spark, data_dir))
+
+
+def cell_rhythm_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells in five groups of like daily rhythm, such as offices, housing and nightlife."""
+    return cells.cell_rhythm_groups(_clean(spark, data_dir))
+
+
+def cell_internet_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly load of each cell in the last week, forecast from the weeks before."""
+    return cells.cell_internet_forecast(_clean(spark, data_dir))

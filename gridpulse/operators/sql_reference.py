@@ -543,7 +543,44 @@ FROM mix"""
 )
 
 # Queries whose result is exact, by job name.
+_LOADS = f"""WITH clean AS ({BRONZE_ACTIVITY_CLEAN}), loads AS (
+  SELECT GridID, TimeInterval - TimeInterval % 3600000 AS h, sum(internet) AS load FROM clean GROUP BY 1, 2)
+"""
+
+CELL_BUSY_HOUR = f"""{_LOADS}, peaks AS (
+  SELECT GridID, CAST({_local("h")} AS DATE) AS day, max(load) AS peak FROM loads GROUP BY 1, 2)
+SELECT p.GridID, count(*) AS days, avg(peak) AS mean_daily_peak, max(peak) AS highest_peak,
+       {_instant("(SELECT min(h) FROM loads l WHERE l.GridID = p.GridID AND l.load = max(p.peak))")} AS highest_peak_start
+FROM peaks p GROUP BY p.GridID
+"""
+
+UNUSUAL_CELL_HOURS = f"""{_LOADS}, slots AS (
+  SELECT *, median(load) OVER (PARTITION BY GridID, dayofweek({_local("h")}), hour({_local("h")})) AS usual_load FROM loads)
+SELECT GridID, {_instant("h")} AS hour_start, load, usual_load FROM slots WHERE load > 5 * usual_load
+"""
+
+MEASURE_OUTLIERS = """
+WITH long AS (
+""" + " UNION ALL ".join(
+    f"SELECT GridID, TimeInterval, countrycode, file_name, received_at, '{m}' AS measure, {m} AS value FROM activity"
+    for m in _MEASURES.split(", ")
+) + """), usual AS (
+  SELECT *, median(value) OVER (PARTITION BY GridID, countrycode, measure) AS usual_value
+  FROM long WHERE value > 0 AND NOT isnan(value))
+SELECT * FROM usual WHERE value > 100 * usual_value
+"""
+
+# Daily usage per cell after every delivery was taken.
+DAILY_CELL_USAGE = f"""WITH clean AS ({BRONZE_ACTIVITY_CLEAN})
+SELECT GridID, CAST({_local("TimeInterval")} AS DATE) AS day, count(*) AS records, sum(smsin) AS sms_in,
+       sum(smsout) AS sms_out, sum(callin) AS call_in, sum(callout) AS call_out, sum(internet) AS internet
+FROM clean GROUP BY 1, 2
+"""
+
 BY_NAME = {
+    "cell_busy_hour": CELL_BUSY_HOUR,
+    "unusual_cell_hours": UNUSUAL_CELL_HOURS,
+    "measure_outliers": MEASURE_OUTLIERS,
     "word_count": WORD_COUNT,
     "word_count_jvm": WORD_COUNT_JVM,
     "word_tokens": WORD_TOKENS,
