@@ -54,9 +54,14 @@ AROUND_NAMES = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs footer foot header masthead banner sidebar aside complementary "
     "widget ad ads advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies consent "
     "gdpr notice alert popup modal overlay newsletter subscribe subscription signup login search share sharing social "
-    "related recommended comment comments respond disqus pagination pager toolbar contentinfo copyright".split()
+    "related recommended comment comments respond reply replies discussion disqus pagination pager toolbar topbar "
+    "contentinfo copyright disclaimer dialog alertdialog".split()
+)
+ARTICLE_NAMES = frozenset("article articlebody main maincontent content post entry story".split())
+# Articles of these kinds are teasers, adverts or remarks, not the page's own.
+OTHER_ARTICLES = frozenset(
+    "comment comments reply related recommended teaser promo promotion ad advert advertisement sponsored sidebar widget".split()
 )
-ARTICLE_NAMES = frozenset("article main post entry story".split())
 NAME = re.compile(r"[a-z]+")
 
 DROPPED, OPEN, KEPT = range(3)
@@ -78,7 +83,7 @@ def zone_of(name: str, attributes: str, outer: int) -> int:
     if "hidden" in marks or marks.get("aria-hidden") == "true" or "display:none" in marks.get("style", "").replace(" ", ""):
         return DROPPED
     if name in ARTICLE:
-        return DROPPED if words & {"comment", "comments"} else KEPT
+        return DROPPED if words & OTHER_ARTICLES else KEPT
     if name == "header":
         return KEPT if outer == KEPT else DROPPED
     if words & AROUND_NAMES and name not in ("html", "body"):

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridpulse.llm.storage import held, stored
+from gridpulse.llm.storage import held, released, stored
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -155,9 +155,11 @@ def _with_terms(docs: DataFrame) -> DataFrame:
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``personal_data``: kind, start and end of every value and revealing term, in code points."""
-    docs = _with_terms(docs.select(held(docs, "personal_data"), "text"))
+    names = [name for name in docs.columns if name.lower() != "personal_data"]
+    rows = _with_terms(held(docs.select(*names), "text"))
     found = F.concat(values.asNondeterministic()("text"), F.coalesce("_terms", F.array().cast(SPANS)))
-    return docs.withColumn("personal_data", found).select("row.*", "personal_data")
+    rows = rows.withColumn("personal_data", found)
+    return rows.select(*released(rows, names), "personal_data")
 
 
 def in_order(spans: Column) -> Column:
@@ -197,9 +199,9 @@ def mask(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
 
 def sanitised(docs: DataFrame) -> DataFrame:
     """The same rows with personal data masked in ``text``."""
-    rows = _with_terms(docs.select(held(docs, ""), "text"))
+    rows = _with_terms(held(docs, "text"))
     rows = rows.withColumn("text", mask.asNondeterministic()("text", "_terms"))
-    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return rows.select(*released(rows, docs.columns))
 
 
 def personal_data_spans(spark, tables: str) -> DataFrame:

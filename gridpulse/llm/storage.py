@@ -23,7 +23,15 @@ def stored(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def held(frame: DataFrame, added: str) -> Column:
-    """All columns as one, ``row``, so that those of a join cannot clash; the one to be added is left out."""
-    names = [name for name in frame.columns if name.lower() != added]
-    return F.struct(*(frame[name] for name in names)).alias("row")
+def held(frame: DataFrame, *apart: str) -> DataFrame:
+    """All columns but those apart as one, ``row``, so that no other column can clash with them.
+
+    Columns apart that the frame has stay beside it; :func:`released` undoes this.
+    """
+    rest = [frame[name] for name in frame.columns if name.lower() not in apart]
+    return frame.select(F.struct(*rest).alias("row"), *(name for name in frame.columns if name.lower() in apart))
+
+
+def released(frame: DataFrame, names: list[str]) -> list[Column]:
+    """The columns of these names of a held frame, from the row or beside it."""
+    return [F.col(name) if name in frame.columns else F.col("row")[name].alias(name) for name in names]

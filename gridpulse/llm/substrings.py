@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridpulse.llm.storage import held
+from gridpulse.llm.storage import held, released
 from gridpulse.llm.words import NOT_SPACE, find_words, mix, text_slices, whole_windows, window_hashes
 
 WINDOW = 50
@@ -168,9 +168,11 @@ def _cutter(window: int):
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add ``deduplicated``: the words that stay, joined by one space, and both counts."""
     runs = repeated_passages(docs, window).withColumnRenamed("doc_id", "_id")
-    rows = docs.select(held(docs, "deduplicated"), "doc_id", "text")
+    names = [name for name in docs.columns if name.lower() != "deduplicated"]
+    rows = held(docs.select(*names), "doc_id", "text")
     rows = rows.join(runs.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left")
-    return rows.withColumn("deduplicated", _cutter(window)("text", "runs")).select("row.*", "deduplicated")
+    rows = rows.withColumn("deduplicated", _cutter(window)("text", "runs"))
+    return rows.select(*released(rows, names), "deduplicated")
 
 
 def deduplicated_passages(spark, tables: str) -> DataFrame:

@@ -50,6 +50,8 @@ def test_markup_decides_where_it_speaks():
     kept = " ".join(text for zone, text in pages.blocks(MARKED) if zone == pages.KEPT)
     assert kept == "A & B one two three four <5>"
     assert pages.blocks("<article><p>a < b &am</p><p>cut <a href='x") == [(pages.KEPT, "a < b &am"), (pages.KEPT, "cut")]
+    teaser = "<div class='page-content'>own<article class='related'>other</article></div><div>rest</div>"
+    assert pages.blocks(teaser) == [(pages.KEPT, "own"), (pages.OPEN, "rest")]
     assert pages.blocks("") == [] and pages.blocks("plain") == [(pages.OPEN, "plain")]
 
 
