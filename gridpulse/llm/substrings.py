@@ -6,8 +6,9 @@ sorts the hashes of one bucket and finds every hash's smallest document. A windo
 goes to the bucket of its least eight-word hash, which its neighbours mostly
 share, so the windows of a passage travel and return as a few runs.
 
-A column named ``deduplicated`` is replaced. Null and empty texts have no words. Rows without an id are kept whole and remove
-nothing; rows that share an id never remove from each other.
+A column named ``deduplicated`` is replaced. Null and empty texts have no words.
+Rows without an id are kept whole and remove nothing; rows that share an id never
+remove from each other.
 """
 
 from __future__ import annotations
@@ -58,49 +59,67 @@ def _runs(batch: pa.RecordBatch, window: int, buckets: int) -> Iterator[tuple[np
         yield window_hashes(words.hashes, window)[place], bucket[new], ids[at:to][text[new]], start, length
 
 
-def _by_bucket(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """One row for each bucket, with its runs and their hashes as plain arrays."""
+def _has_earlier(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which windows a smaller id also has."""
+    order = np.argsort(hashes)
+    new = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+    least = np.repeat(np.minimum.reduceat(ids[order], new), np.diff(new, append=len(order)))
+    out = np.zeros(len(order), bool)
+    out[order] = ids[order] > least
+    return out
+
+
+def _stretches(chosen: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring chosen windows of each run: the run, windows of it before them, and their number."""
+    run = np.repeat(np.arange(len(length)), length)
+    begin = np.flatnonzero(chosen & ~(np.r_[False, chosen[:-1]] & (np.diff(run, prepend=-1) == 0)))
+    end = np.flatnonzero(chosen & ~(np.r_[chosen[1:], False] & (np.diff(run, append=-1) == 0)))
+    return run[begin], begin - (np.cumsum(length) - length)[run[begin]], end - begin + 1
+
+
+def _by_bucket(held: list[tuple[np.ndarray, ...]], buckets: int) -> pa.RecordBatch:
+    """One row for each bucket, with its runs and their hashes as plain arrays.
+
+    Windows that already have an earlier copy among those held are decided: their runs
+    go in a row without hashes, to any bucket. Only the earliest copy travels to the
+    window's own bucket, so a passage that very many documents share reaches it once
+    for each batch and not once for each document.
+    """
     hashes, bucket, ids, start, length = (np.concatenate(x) for x in zip(*held, strict=True))
+    later = _has_earlier(hashes, np.repeat(ids, length))
+    at, before, windows = _stretches(later, length)
+    decided = (ids[at], start[at] + before, windows)
+    anywhere = int(hashes[0] % np.uint64(buckets))
+
+    at, before, length = _stretches(~later, length)
+    hashes, bucket, ids, start = hashes[~later], bucket[at], ids[at], start[at] + before
     order = np.argsort(bucket, kind="stable")
     first = (np.cumsum(length) - length)[order]
     bucket, ids, start, length = bucket[order], ids[order], start[order], length[order]
     to = np.cumsum(length)
     hashes = hashes[np.repeat(first - to + length, length) + np.arange(to[-1])]
     edge = np.flatnonzero(np.diff(bucket, prepend=-1))
-    parts = list(zip(edge.tolist(), [*edge[1:].tolist(), len(bucket)], strict=True))
     at = np.concatenate([[0], to])
-    return pa.record_batch(
-        [
-            pa.array(bucket[edge]),
-            pa.array([ids[a:b].astype(np.int64).tobytes() for a, b in parts]),
-            pa.array([start[a:b].astype(np.int32).tobytes() for a, b in parts]),
-            pa.array([length[a:b].astype(np.int32).tobytes() for a, b in parts]),
-            pa.array([hashes[at[a] : at[b]].tobytes() for a, b in parts]),
-        ],
-        ["bucket", "ids", "starts", "lengths", "hashes"],
-    )
+    rows = [(anywhere, *decided, hashes[:0])] if len(windows) else []
+    for a, b in zip(edge.tolist(), [*edge[1:].tolist(), len(bucket)], strict=True):
+        rows.append((int(bucket[a]), ids[a:b], start[a:b], length[a:b], hashes[at[a] : at[b]]))
+    kinds = (np.int64, np.int32, np.int32, np.uint64)
+    columns = [pa.array([row[0] for row in rows], pa.int32())]
+    columns += [pa.array([row[i + 1].astype(kind).tobytes() for row in rows]) for i, kind in enumerate(kinds)]
+    return pa.record_batch(columns, ["bucket", "ids", "starts", "lengths", "hashes"])
 
 
 def _later_copies(rows: pd.DataFrame) -> pd.DataFrame:
-    """Runs of windows that a smaller id also has."""
-    def join(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(rows[name]), kind)
+    """Runs of windows that a smaller id also has, those decided before included."""
+    def join(rows: pd.DataFrame) -> list[np.ndarray]:
+        kinds = {"ids": np.int64, "starts": np.int32, "lengths": np.int32, "hashes": np.uint64}
+        return [np.frombuffer(b"".join(rows[name]), kind) for name, kind in kinds.items()]
 
-    ids, start, length, hashes = (
-        join("ids", np.int64), join("starts", np.int32), join("lengths", np.int32), join("hashes", np.uint64)
-    )
-    order = np.argsort(hashes)
-    own = np.repeat(ids, length)
-    new = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
-    least = np.repeat(np.minimum.reduceat(own[order], new), np.diff(new, append=len(order)))
-    later = np.zeros(len(order), bool)
-    later[order] = own[order] > least
-    run = np.repeat(np.arange(len(ids)), length)
-    first = np.cumsum(length) - length
-    begin = np.flatnonzero(later & ~(np.r_[False, later[:-1]] & (np.diff(run, prepend=-1) == 0)))
-    end = np.flatnonzero(later & ~(np.r_[later[1:], False] & (np.diff(run, append=-1) == 0)))
-    at = run[begin]
-    return pd.DataFrame({"doc_id": ids[at], "start": start[at] + begin - first[at], "windows": end - begin + 1})
+    decided = rows["hashes"].map(len) == 0
+    ids, start, length, hashes = join(rows[~decided])
+    at, before, windows = _stretches(_has_earlier(hashes, np.repeat(ids, length)), length)
+    found = zip(join(rows[decided])[:3], (ids[at], start[at] + before, windows), strict=True)
+    return pd.DataFrame(dict(zip(("doc_id", "start", "windows"), map(np.concatenate, found), strict=True)))
 
 
 def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -115,10 +134,10 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 held.append(runs)
                 count += len(runs[0])
                 if count >= HELD:
-                    yield _by_bucket(held)
+                    yield _by_bucket(held, buckets)
                     held, count = [], 0
         if held:
-            yield _by_bucket(held)
+            yield _by_bucket(held, buckets)
 
     rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), "text")
     found = rows.mapInArrow(windows, "bucket int, ids binary, starts binary, lengths binary, hashes binary")
