@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse.llm.labelled import bounded_sample, remainder
+from gridpulse.llm.near_duplicates import near_duplicate_groups
 from gridpulse.llm.storage import stored
 
 #: Labelled documents of each class that the stems and the scale are learned from.
@@ -203,9 +204,15 @@ class Model(NamedTuple):
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
-    """Learn stems and scale from a bounded sample; labels has doc_id and toxic."""
+    """Learn stems and scale from a bounded sample; labels has doc_id and toxic.
+
+    Of near duplicates in the sample one is read. Else every word of a toxic text that
+    was copied often would look like an insult.
+    """
     drawn = bounded_sample(labels.where("toxic in (0, 1)"), "toxic", sample)
-    rows = stored(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label"))
+    rows = stored(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
+    first = near_duplicate_groups(rows).where("doc_id = component_id").select("doc_id")
+    rows = stored(rows.join(first, "doc_id", "left_semi").select("text", "label"))
     stems = learn_stems(rows)
     found = rows.select(_totals(stems)("text").alias("total"), "label").toPandas()
     if found["label"].nunique() < 2:

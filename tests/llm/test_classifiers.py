@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 
 import pytest
 
@@ -48,6 +49,17 @@ def test_grammar_marks_words_in_context():
     assert score("kill") == toxicity.THREAT_WEIGHT
 
 
+def test_words_of_a_copied_text_are_no_insults(spark):
+    draw = random.Random(1)
+    words = ["".join(draw.choices("abdeilmnorstu", k=8)) for _ in range(460)]
+    texts = [draw.sample(words[60:], 60) for _ in range(160)]
+    toxic = [text + ["zorgful"] for text in texts[:40]]  # an invented insult
+    toxic += [words[:30] + [f"copy{i}"] + words[30:60] for i in range(30)]
+    rows = [(i, " ".join(text), int(i < len(toxic))) for i, text in enumerate(toxic + texts[40:])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert [*toxicity.train(docs.select("doc_id", "text"), docs).stems] == ["zorgful"]
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = spark.createDataFrame(
         [(1, None, "en", 0), (2, "", "en", 0), (None, "123 !", None, 0), (3, "word " * 60_000, "en", 0), (3, "Übung", "de", 0)],
