@@ -2,20 +2,23 @@
 
 Addresses, card and phone numbers are found by their form. A term beside them can
 reveal them too: one that the corpus keeps seeing next to the same address tells
-whose it is. How strongly is measured over all documents, in bits of information
-between term and protected value. Terms that most often stand beside one value are
-generalised; those that hardly stand elsewhere are removed.
+whose it is. How strongly is measured over all texts, in bits of information
+between term and protected value. Terms that most texts have beside one value are
+generalised; those that hardly any text has elsewhere are removed.
 
-Contexts that repeat word for word count once, so copies of a document prove
-nothing. Null and empty texts hold nothing. Columns named ``personal_data`` are
+Equal texts count once, and so do contexts that repeat word for word, so copies of
+a document prove nothing. Null and empty texts hold nothing. Columns named ``personal_data`` are
 replaced.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -35,13 +38,16 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 #: Words on either side of a value that may reveal it.
 REACH = 3
-WORD = re.compile(r"[^\W\d_]{3,}")
+WORD = re.compile(r"(?<![^\W\d_])[^\W\d_]{3,}")
+LETTER = re.compile(r"[^\W\d_]")
 #: Different contexts in which a term must stand beside one value.
 SUPPORT = 3
 #: Bits that seeing the term tells about the value.
 BITS = 3.0
-#: Share of a term's contexts beside one value from which it is generalised, or removed.
+#: Share of the texts with a term that have it beside one value, from which it is generalised, or removed.
 GENERALISED, REMOVED = 0.5, 0.9
+#: Size of a filter of hashes, as a power of two.
+FILTER_BITS = 23
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
@@ -91,7 +97,7 @@ def neighbours(text: str, spans: list[tuple[int, int, int]]) -> Iterator[dict]:
     """Terms close to each value, with hashes of the value and of the whole context."""
     for start, _, end in spans:
         left = [*WORD.finditer(text, max(0, start - 60), start)][-REACH:]
-        right = [*WORD.finditer(text, end, end + 60)][:REACH]
+        right = [m for m in WORD.finditer(text, end, end + 60) if m.end() < end + 60 or not LETTER.match(text, end + 60)][:REACH]
         terms = [m for m in left + right if not any(a < m.end() and m.start() < b for a, _, b in spans)]
         context = xxhash.xxh64_intdigest(" ".join(m[0].lower() for m in terms).encode(errors="replace")) >> 1
         value = xxhash.xxh64_intdigest(text[start:end].lower().encode()) >> 1
@@ -99,6 +105,20 @@ def neighbours(text: str, spans: list[tuple[int, int, int]]) -> Iterator[dict]:
             yield {"value": value, "term": m[0].lower(), "start": m.start(), "end": m.end(), "context": context}
 
 
+def words_outside(text: str, spans: list[tuple[int, int, int]]) -> Iterator[re.Match]:
+    """Words of the text that are no part of a protected value."""
+    at = 0
+    for start, _, end in [*spans, (len(text), 0, len(text))]:
+        if at < start:
+            yield from WORD.finditer(text, at, start)
+        at = max(at, end)
+
+
+def text_key() -> tuple[Column, Column]:
+    """Hash and length, which tell texts apart without moving them."""
+    return F.xxhash64("text").alias("_key"), F.length("text").alias("_size")
+
+
 _PLACE = T.StructType().add("start", "integer").add("end", "integer")
 _SPAN_TYPE = T.StructType([T.StructField("kind", T.StringType()), *_PLACE])
 _NEAR_TYPE = T.StructType().add("value", "long").add("term", "string")
@@ -122,18 +142,72 @@ def values(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(out, pa.list_(_SPAN))
 
 
-def revealing_terms(near: DataFrame) -> DataFrame:
-    """Terms that reveal a value, with the kind of span they become. near: value, term, context."""
-    near = near.select("value", "term", "context").distinct()
-    pairs = near.groupBy("value", "term").agg(F.count("*").alias("both"))
-    terms = pairs.groupBy("term").agg(F.sum("both").alias("of_term"))
-    of_value = near.select("value", "context").distinct().groupBy("value").agg(F.count("*").alias("of_value"))
-    total = of_value.agg(F.sum("of_value").alias("total"))
+def hash_filter(hashes: DataFrame) -> Callable[[int], bool]:
+    """Test that every hash in the table's column ``hash`` passes, and few others do.
+
+    It has the same size for any number of hashes, so it can go to every task.
+    """
+    low = F.col("hash").bitwiseAND(F.lit(2**FILTER_BITS - 1))
+    parts = hashes.select(low.alias("low")).groupBy(F.shiftright("low", 15).alias("part"))
+    bits = np.zeros((2 ** (FILTER_BITS - 15), 4096), np.uint8)
+    for part, own in parts.agg(F.bitmap_construct_agg(F.col("low").bitwiseAND(F.lit(2**15 - 1)))).collect():
+        bits[part] = np.frombuffer(own, np.uint8)
+    packed = bits.tobytes()
+
+    def passes(value: int) -> bool:
+        value &= 2**FILTER_BITS - 1
+        return bool(packed[value >> 3] >> (value & 7) & 1)
+
+    return passes
+
+
+def word_filter(terms: DataFrame) -> Callable[[str], bool]:
+    """Test that every word in the table's column ``term`` passes, and few others do."""
+    passes = hash_filter(terms.select(F.xxhash64("term").alias("hash")))
+    return lambda word: passes(xxhash.xxh64_intdigest(word.encode(errors="replace"), seed=42))  # as Spark hashes it
+
+
+def texts_with(terms: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``of_term``, in how many different texts each term stands, for all terms and maybe a few more words.
+
+    Texts that have no copy are counted where they are read; only words of the others
+    travel with the key of their text.
+    """
+    listed, copied = word_filter(terms), hash_filter(texts.where("copies > 1").select(F.col("_key").alias("hash")))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = lru_cache(1 << 16)(listed)
+        for batch in batches:
+            once: Counter[str] = Counter()
+            rows: list[tuple] = []
+            for key, size, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                words = {word for m in words_outside(text, find_spans(text)) if known(word := m[0].lower())}
+                if copied(key):
+                    rows += [(key, size, word, 1) for word in words]
+                else:
+                    once.update(words)
+            rows += [(None, None, word, n) for word, n in once.items()]
+            columns = zip(*rows, strict=True) if rows else [()] * 4
+            kinds = (pa.int64(), pa.int32(), pa.string(), pa.int64())
+            yield pa.record_batch([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], ["_key", "_size", "term", "n"])
+
+    read = docs.where("text is not null").select(*text_key(), "text")
+    found = read.mapInArrow(count, "_key bigint, _size int, term string, n bigint")
+    found = found.groupBy("_key", "_size", "term").agg(F.sum("n").alias("n"))
+    return found.groupBy("term").agg(F.sum(F.when(F.col("_key").isNull(), F.col("n")).otherwise(1)).alias("of_term"))
+
+
+def revealing_terms(near: DataFrame, docs: DataFrame) -> DataFrame:
+    """Terms that reveal a value, with the kind of span they become. near: _key, _size, value, term, context."""
+    texts = stored(docs.where("text is not null").groupBy(*text_key()).agg(F.count("*").alias("copies")))
+    own = near.select("value", "term", "_key", "_size").distinct().groupBy("value", "term").agg(F.count("*").alias("both"))
+    support = near.select("value", "term", "context").distinct().groupBy("value", "term").agg(F.count("*").alias("contexts"))
+    pairs = stored(support.where(F.col("contexts") >= SUPPORT).join(own, ["value", "term"]))
+    of_value = near.select("value", "_key", "_size").distinct().groupBy("value").agg(F.count("*").alias("of_value"))
     share = F.col("both") / F.col("of_term")
     return (
-        pairs.where(F.col("both") >= SUPPORT).join(terms, "term").join(of_value, "value")
-        .join(F.broadcast(total))  # a single row
-        .where((share >= GENERALISED) & (F.log2(share * F.col("total") / F.col("of_value")) >= BITS))
+        pairs.join(texts_with(pairs, docs, texts), "term").join(of_value, "value")
+        .where((share >= GENERALISED) & (F.log2(share * texts.count() / F.col("of_value")) >= BITS))
         .select("value", "term", F.when(share >= REMOVED, "removed").otherwise("term").alias("kind"))
     )
 
@@ -144,9 +218,9 @@ def _with_terms(docs: DataFrame) -> DataFrame:
     Spans depend on the text and the corpus alone, so equal texts share theirs.
     """
     key = (F.xxhash64("text"), F.length("text"))
-    near = docs.select(key[0].alias("_key"), key[1].alias("_size"), F.explode(contexts.asNondeterministic()("text")).alias("n"))
+    near = docs.select(*text_key(), F.explode(contexts.asNondeterministic()("text")).alias("n"))
     near = stored(near.select("_key", "_size", "n.*"))
-    terms = near.join(revealing_terms(near), ["value", "term"]).groupBy("_key", "_size").agg(
+    terms = near.join(revealing_terms(near, docs), ["value", "term"]).groupBy("_key", "_size").agg(
         F.collect_set(F.struct("kind", "start", "end")).alias("_terms")
     )
     joined = docs.join(stored(terms), (key[0] == F.col("_key")) & (key[1] == F.col("_size")), "left")

@@ -173,6 +173,15 @@ def test_terms_that_reveal_a_value(spark):
     assert terms == {("removed", "Zelgadine")}
 
 
+def test_words_that_are_common_elsewhere_reveal_nothing(spark):
+    draw = random.Random(8)
+    texts = [f"{invented(draw, 9)} weather box@one.example {invented(draw, 9)}" for _ in range(5)]
+    texts += [f"{invented(draw, 9)} weather {invented(draw, 9)}" for _ in range(60)]
+    texts += [f"{invented(draw, 9)} u{i}@two.example {invented(draw, 9)}" for i in range(60)]
+    rows = personal_data.sanitised(table(spark, texts)).collect()
+    assert sum("weather" in r.text for r in rows) == 65
+
+
 def test_packing_is_a_round_trip(spark):
     draw = random.Random(7)
     folder = os.environ["TOKENIZER_DIR"]
