@@ -4,7 +4,8 @@ Addresses, card and phone numbers are found by their form. A term beside them ca
 reveal them too: one that the corpus keeps seeing next to the same address tells
 whose it is. How strongly is measured over all texts, in bits of information
 between term and protected value. Terms that most texts have beside one value are
-generalised; those that hardly any text has elsewhere are removed.
+generalised; those that hardly any text has elsewhere are removed. Both happen
+wherever the term stands, in every text.
 
 Equal texts count once, and so do contexts that repeat word for word, so copies of
 a document prove nothing. Null and empty texts hold nothing. Columns named ``personal_data`` are
@@ -49,11 +50,8 @@ GENERALISED, REMOVED = 0.5, 0.9
 #: Size of a filter of hashes, as a power of two.
 FILTER_BITS = 23
 
-SPANS = "array<struct<kind: string, start: int, end: int>>"
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-_NEAR = pa.struct([
-    ("value", pa.int64()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("context", pa.int64()),
-])
+_NEAR = pa.struct([("value", pa.int64()), ("term", pa.string()), ("context", pa.int64())])
 
 
 def passes_luhn(digits: str) -> bool:
@@ -102,7 +100,7 @@ def neighbours(text: str, spans: list[tuple[int, int, int]]) -> Iterator[dict]:
         context = xxhash.xxh64_intdigest(" ".join(m[0].lower() for m in terms).encode(errors="replace")) >> 1
         value = xxhash.xxh64_intdigest(text[start:end].lower().encode()) >> 1
         for m in terms:
-            yield {"value": value, "term": m[0].lower(), "start": m.start(), "end": m.end(), "context": context}
+            yield {"value": value, "term": m[0].lower(), "context": context}
 
 
 def words_outside(text: str, spans: list[tuple[int, int, int]]) -> Iterator[re.Match]:
@@ -119,10 +117,18 @@ def text_key() -> tuple[Column, Column]:
     return F.xxhash64("text").alias("_key"), F.length("text").alias("_size")
 
 
-_PLACE = T.StructType().add("start", "integer").add("end", "integer")
-_SPAN_TYPE = T.StructType([T.StructField("kind", T.StringType()), *_PLACE])
-_NEAR_TYPE = T.StructType().add("value", "long").add("term", "string")
-_NEAR_TYPE = T.StructType([*_NEAR_TYPE, *_PLACE]).add("context", "long")
+def private_spans(text: str, terms: list[dict] | None) -> list[tuple[int, str, int]]:
+    """Start, kind and end of every protected value, and of every place of the given terms."""
+    found = find_spans(text)
+    spans = [(a, KINDS[k], b) for a, k, b in found]
+    if terms:
+        kinds = {t["term"]: t["kind"] for t in terms}
+        spans += [(m.start(), kinds[word], m.end()) for m in words_outside(text, found) if (word := m[0].lower()) in kinds]
+    return spans
+
+
+_SPAN_TYPE = T.StructType().add("kind", "string").add("start", "integer").add("end", "integer")
+_NEAR_TYPE = T.StructType().add("value", "long").add("term", "string").add("context", "long")
 
 
 @F.arrow_udf(returnType=T.ArrayType(_NEAR_TYPE))
@@ -134,11 +140,11 @@ def contexts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 @F.arrow_udf(returnType=T.ArrayType(_SPAN_TYPE))
-def values(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Protected values of each text."""
-    for texts in columns:
-        read = (text.as_py() or "" for text in texts)
-        out = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in find_spans(text)] for text in read]
+def all_spans(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Protected values and the given terms in each text."""
+    for texts, terms in columns:
+        read = zip(texts.to_pylist(), terms.to_pylist(), strict=True)
+        out = [[{"kind": k, "start": a, "end": b} for a, k, b in private_spans(text or "", own)] for text, own in read]
         yield pa.array(out, pa.list_(_SPAN))
 
 
@@ -198,7 +204,7 @@ def texts_with(terms: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame
 
 
 def revealing_terms(near: DataFrame, docs: DataFrame) -> DataFrame:
-    """Terms that reveal a value, with the kind of span they become. near: _key, _size, value, term, context."""
+    """``term`` and ``kind`` of span of all that reveal a value. near: _key, _size, value, term, context."""
     texts = stored(docs.where("text is not null").groupBy(*text_key()).agg(F.count("*").alias("copies")))
     own = near.select("value", "term", "_key", "_size").distinct().groupBy("value", "term").agg(F.count("*").alias("both"))
     support = near.select("value", "term", "context").distinct().groupBy("value", "term").agg(F.count("*").alias("contexts"))
@@ -208,31 +214,38 @@ def revealing_terms(near: DataFrame, docs: DataFrame) -> DataFrame:
     return (
         pairs.join(texts_with(pairs, docs, texts), "term").join(of_value, "value")
         .where((share >= GENERALISED) & (F.log2(share * texts.count() / F.col("of_value")) >= BITS))
-        .select("value", "term", F.when(share >= REMOVED, "removed").otherwise("term").alias("kind"))
+        .groupBy("term").agg(F.when(F.max(share) >= REMOVED, "removed").otherwise("term").alias("kind"))
     )
 
 
 def _with_terms(docs: DataFrame) -> DataFrame:
-    """Add ``_terms``, the spans of revealing terms in each text; docs has no such column.
+    """Add ``_terms``, the revealing terms that each text holds; docs has no such column.
 
-    Spans depend on the text and the corpus alone, so equal texts share theirs.
+    They depend on the text and the corpus alone, so equal texts share theirs.
     """
-    key = (F.xxhash64("text"), F.length("text"))
     near = docs.select(*text_key(), F.explode(contexts.asNondeterministic()("text")).alias("n"))
-    near = stored(near.select("_key", "_size", "n.*"))
-    terms = near.join(revealing_terms(near, docs), ["value", "term"]).groupBy("_key", "_size").agg(
-        F.collect_set(F.struct("kind", "start", "end")).alias("_terms")
-    )
-    joined = docs.join(stored(terms), (key[0] == F.col("_key")) & (key[1] == F.col("_size")), "left")
-    return joined.drop("_key", "_size")
+    revealing = stored(revealing_terms(stored(near.select("_key", "_size", "n.*")), docs))
+    listed = word_filter(revealing)
+
+    @F.arrow_udf(returnType=T.ArrayType(T.StringType()))
+    def maybe_revealing(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = lru_cache(1 << 16)(listed)
+        for texts in columns:
+            read = ((text, find_spans(text)) for text in (text or "" for text in texts.to_pylist()))
+            words = [list({word for m in words_outside(*own) if known(word := m[0].lower())}) for own in read]
+            yield pa.array(words, pa.list_(pa.string()))
+
+    found = docs.select(*text_key(), F.explode(maybe_revealing.asNondeterministic()("text")).alias("term"))
+    terms = found.join(revealing, "term").groupBy("_key", "_size").agg(F.collect_set(F.struct("term", "kind")).alias("_terms"))
+    key, size = text_key()
+    return docs.join(stored(terms), (key == F.col("_key")) & (size == F.col("_size")), "left").drop("_key", "_size")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``personal_data``: kind, start and end of every value and revealing term, in code points."""
     names = [name for name in docs.columns if name.lower() != "personal_data"]
     rows = _with_terms(held(docs.select(*names), "text"))
-    found = F.concat(values.asNondeterministic()("text"), F.coalesce("_terms", F.array().cast(SPANS)))
-    rows = rows.withColumn("personal_data", found)
+    rows = rows.withColumn("personal_data", all_spans.asNondeterministic()("text", "_terms"))
     return rows.select(*released(rows, names), "personal_data")
 
 
@@ -263,10 +276,8 @@ def mask(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Each text without its protected values and the given terms."""
     for texts, terms in columns:
         out = []
-        for text, more in zip(texts, terms, strict=True):
-            text = text.as_py()
-            spans = [(a, KINDS[k], b) for a, k, b in find_spans(text or "")]
-            spans += [(s["start"], s["kind"], s["end"]) for s in more.as_py() or []]
+        for text, own in zip(texts.to_pylist(), terms.to_pylist(), strict=True):
+            spans = private_spans(text or "", own)
             out.append(mask_spans(text, spans) if spans else text)
         yield pa.array(out, pa.string())
 

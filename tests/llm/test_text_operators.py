@@ -182,6 +182,15 @@ def test_words_that_are_common_elsewhere_reveal_nothing(spark):
     assert sum("weather" in r.text for r in rows) == 65
 
 
+def test_revealing_terms_are_masked_everywhere(spark):
+    draw = random.Random(9)
+    texts = [f"Zelgadine {invented(draw, 9)} Zelgadine box@one.example {invented(draw, 9)} ZELGADINE" for _ in range(20)]
+    texts += [f"{invented(draw, 9)} zelgadine, {invented(draw, 9)}", "zelgadine@two.example Zelgadines"]
+    texts += [f"{invented(draw, 9)} u{i}@two.example {invented(draw, 9)}" for i in range(200)]
+    rows = personal_data.sanitised(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.doc_id for r in rows if "zelgadine" in r.text.lower()] == [21] and rows[21].text == "[EMAIL] Zelgadines"
+
+
 def test_packing_is_a_round_trip(spark):
     draw = random.Random(7)
     folder = os.environ["TOKENIZER_DIR"]
