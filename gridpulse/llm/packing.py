@@ -12,6 +12,7 @@ Null and empty texts are a lone separator; a repeated row is packed once per row
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -42,22 +43,26 @@ _PIECES_TYPE = pa.list_(
 
 
 class Encoder:
-    """Byte-level BPE ids of a text; the same ids from either library."""
+    """Byte-level BPE ids of a text, as the tokenizer's JSON file defines them.
+
+    The faster library gives the same ids but for added tokens, so texts that hold one are left to the other.
+    """
 
     def __init__(self, folder: str) -> None:
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.folder = folder
+        self.file = os.path.join(folder, "byte_bpe_50k.json")
+        with open(self.file, encoding="utf-8") as file:
+            self.added = [token["content"] for token in json.load(file)["added_tokens"]]
 
     @cached_property
     def slow(self) -> Tokenizer:
-        out = Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
-        out.encode_special_tokens = True
-        return out
+        return Tokenizer.from_file(self.file)
 
     def __call__(self, text: str) -> list[int]:
-        if len(text) > LONG_RUN and len(max(text.split(" "), key=len)) > LONG_RUN or " " * LONG_RUN in text:
+        long_run = len(text) > LONG_RUN and len(max(text.split(" "), key=len)) > LONG_RUN or " " * LONG_RUN in text
+        if long_run or any(token in text for token in self.added):
             return self.slow.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 

@@ -195,10 +195,10 @@ def test_packing_is_a_round_trip(spark):
     draw = random.Random(7)
     folder = os.environ["TOKENIZER_DIR"]
     texts = [None, "", " " * 50_000, "a" * 30_000, "<|endoftext|> é 字"] + [invented(draw, draw.randrange(90)) for _ in range(60)]
+    texts += ["ends here <|endoftext|>", "<|endoftext|>" * 3, "a <|endoftext| > b"]
     capacity = 64
     rows = packing.pack(packing.tokenized_pieces(table(spark, texts), folder, capacity), capacity, group=30).collect()
     exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    exact.encode_special_tokens = True
     sequences, pieces = defaultdict(list), defaultdict(list)
     for row in rows:
         sequences[row.sequence_id].append((row.offset, row.length))
