@@ -1,16 +1,13 @@
-"""Main text of web pages: markup first, then a suffix array for each host.
+"""Main text of web pages: markup first, then what the pages of a host share.
 
 A page is cut into blocks of text. Where its markup says what a block is, that
 decides: menus, footers, adverts, comments and the like go, the article stays.
-What lies outside any such container is judged by its host. The token streams of
-the host's pages are joined, a suffix array brings equal passages together, and
-blocks that passages of several distinct pages cover are boilerplate; the unique
-runs are the text.
-
-Large hosts are dealt into shards of pages that are judged alone; boilerplate is on
-every page of a host, so each shard sees enough of it. A page of which nothing
-unique is left, such as a copy, keeps its blocks. Null and empty pages have an
-empty text, and pages without a host are judged together.
+What lies outside any such container is judged by its host. Every passage of a few
+tokens is counted over all pages of the host, however many there are, and blocks
+that passages of several distinct pages cover are boilerplate; the rest is the text.
+
+A page of which nothing unique is left keeps its blocks. Null and empty pages have
+an empty text, and pages without a host are judged together.
 """
 
 from __future__ import annotations
@@ -21,20 +18,18 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridpulse.llm.storage import stored
-from gridpulse.llm.words import NOT_SPACE, find_words, text_slices
+from gridpulse.llm.words import NOT_SPACE, find_words, mix, text_slices, window_hashes
 
 #: Tokens of a passage, and distinct pages that must share it, for it to be boilerplate.
 PASSAGE = 8
 PAGES = 3
-#: Pages of one host that are judged together, on average.
-SHARD = 512
 
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>""")
 MARK = re.compile(r"""(class|id|role|hidden|aria-hidden|style|type)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
@@ -150,41 +145,48 @@ def blocks(page: str) -> list[tuple[int, str]]:
     return out
 
 
-def repeated_passages(tokens: np.ndarray, pages: np.ndarray, length: int = PASSAGE, least: int = PAGES) -> np.ndarray:
-    """Tokens covered by passages of at least length tokens that several pages share.
-
-    Suffixes are ranked by prefix doubling, up to the length that matters: suffixes
-    of one rank are neighbours in the suffix array and share that many tokens.
-    """
-    rank, done = np.unique(tokens, return_inverse=True)[1].astype(np.int64), 1
-    while done < length:
-        step = min(done, length - done)
-        ahead = np.append(rank[step:] + 1, np.zeros(min(step, len(rank)), np.int64))
-        rank = np.unique(rank * (len(rank) + 2) + ahead, return_inverse=True)[1]
-        done += step
-    order = np.lexsort((pages, rank))
-    new_rank = np.diff(rank[order], prepend=-1) != 0
-    new_page = new_rank | (np.diff(pages[order], prepend=-1) != 0)
-    distinct = np.bincount(np.cumsum(new_rank) - 1, weights=new_page)
-    start = np.flatnonzero(distinct[rank] >= least)
-    start = start[start + length <= len(tokens)]
-    start = start[pages[start] == pages[start + length - 1]]
-    edge = np.zeros(len(tokens) + 1, np.int64)
-    edge[start] += 1
-    np.subtract.at(edge, start + length, 1)
-    return np.cumsum(edge[:-1]) > 0
-
-
-def unique_blocks(texts: list[str], pages: np.ndarray) -> np.ndarray:
-    """Which blocks of a host are not mostly covered by repeated passages."""
+def tokens_of(blocks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every token of a page, and the block that it is in."""
     hashes, of_block = [], []
-    for at, _, data, offsets in text_slices(pa.array(texts, pa.large_string())):
+    for at, _, data, offsets in text_slices(pa.array(blocks, pa.large_string())):
         words = find_words(data, offsets, NOT_SPACE)
         hashes.append(words.hashes)
         of_block.append(at + np.repeat(np.arange(len(offsets) - 1), np.diff(words.first)))
-    block = np.concatenate(of_block)
-    covered = repeated_passages(np.concatenate(hashes), pages[block])
-    return np.bincount(block, covered, len(texts)) * 2 < np.bincount(block, minlength=len(texts))
+    return np.concatenate(hashes), np.concatenate(of_block)
+
+
+def passages_of(host: str, tokens: np.ndarray) -> np.ndarray:
+    """Hash of host and passage from each token on."""
+    own = np.uint64(xxhash.xxh64_intdigest(host.encode()))
+    return mix(window_hashes(tokens, PASSAGE) ^ own).view(np.int64)
+
+
+def unique_blocks(host: str, blocks: list[str], repeated: list[int]) -> list[str]:
+    """Blocks of a page that repeated passages do not mostly cover, or all if there are none."""
+    tokens, block = tokens_of(blocks)
+    start = np.flatnonzero(np.isin(passages_of(host, tokens), np.array(repeated, np.int64)))
+    edge = np.zeros(len(tokens) + 1, np.int64)
+    edge[start] += 1
+    edge[start + PASSAGE] -= 1
+    covered = np.cumsum(edge[:-1]) > 0
+    good = np.bincount(block, covered, len(blocks)) * 2 < np.bincount(block, minlength=len(blocks))
+    return [text for text, keep in zip(blocks, good, strict=True) if keep] or blocks
+
+
+@F.arrow_udf(returnType=T.ArrayType(T.LongType()))
+def passages(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Distinct passages of each page."""
+    for hosts, pages in columns:
+        read = zip(hosts.to_pylist(), pages.to_pylist(), strict=True)
+        yield pa.array([np.unique(passages_of(host, tokens_of(own)[0])) for host, own in read], pa.list_(pa.int64()))
+
+
+@F.arrow_udf(returnType=T.StringType())
+def unique_text(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Text of each page without the blocks that its repeated passages cover."""
+    for rows in columns:
+        read = zip(*(column.to_pylist() for column in rows), strict=True)
+        yield pa.array([" ".join(unique_blocks(host, own, repeated or [])) for host, own, repeated in read], pa.string())
 
 
 @F.arrow_udf(returnType=T.StructType().add("text", "string").add("open", T.ArrayType(T.StringType())))
@@ -201,32 +203,24 @@ def read_markup(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(out, kind)
 
 
+def judged_by_host(pages: DataFrame) -> DataFrame:
+    """Give pages without an article their text. pages: id, host, open and others."""
+    found = pages.select("id", F.explode(passages.asNondeterministic()("host", "open")).alias("passage"))
+    count = found.groupBy("passage").agg(F.count("*").alias("pages"))
+    repeated = stored(count.where(F.col("pages") >= PAGES).select("passage"))
+    own = found.join(repeated, "passage").groupBy("id").agg(F.collect_list("passage").alias("repeated"))
+    text = unique_text.asNondeterministic()("host", "open", "repeated")
+    return pages.join(own, "id", "left").withColumn("text", text)
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url and main text of every page. pages: page_id, url, html."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     read = pages.select("page_id", "url", host.alias("host"), read_markup.asNondeterministic()("html").alias("r"))
-    # Few hosts are large, so this table is small and the pages seldom need a shuffle to meet it.
-    size = pages.groupBy(host.alias("host")).agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"))
-    large = stored(size.where("shards > 1"))
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
-
-    def judge(rows: pd.DataFrame) -> pd.DataFrame:
-        texts = [text for own in rows["open"] for text in own]
-        if texts:
-            page = np.repeat(np.arange(len(rows)), rows["open"].map(len))
-            good = unique_blocks(texts, page)
-            good |= ~np.isin(page, page[good])
-            kept: list[list[str]] = [[] for _ in range(len(rows))]
-            for at in np.flatnonzero(good).tolist():
-                kept[page[at]].append(texts[at])
-            rows = rows.assign(text=[own or " ".join(new) for own, new in zip(rows["text"], kept, strict=True)])
-        return rows[["page_id", "url", "text"]]
-
-    dealt = read.join(large, "host", "left").select("page_id", "url", "r.*", "host", shard.alias("shard"))
-    kinds = dict(pages.dtypes)
-    return dealt.groupBy("host", "shard").applyInPandas(
-        judge, f"page_id {kinds['page_id']}, url {kinds['url']}, text string"
-    )
+    read = stored(read.select("page_id", "url", "host", "r.*", F.monotonically_increasing_id().alias("id")))
+    names = ["page_id", "url", "text"]
+    done, rest = read.where(F.size("open") == 0).select(*names), read.where(F.size("open") > 0)
+    return done if rest.isEmpty() else done.unionByName(judged_by_host(rest).select(*names))
 
 
 def page_texts(spark, tables: str) -> DataFrame:

@@ -64,6 +64,14 @@ def test_hosts_show_what_is_boilerplate(spark):
     assert sorted((r.page_id, r.text) for r in found) == [*enumerate(own), (6, top), (7, ""), (8, ""), (8, "")]
 
 
+def test_a_menu_on_few_pages_of_a_large_host_is_boilerplate(spark):
+    menu = "football tennis rowing cycling chess golf sailing boxing running"
+    rows = [(i, f"http://a.example/{i}", f"<div>{' '.join(f'w{i}x{j}' for j in range(12))}</div>") for i in range(4000)]
+    rows = [(i, url, f"<div>{menu}</div>{page}" if i % 1000 == 0 else page) for i, url, page in rows]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 4000 and not any("football" in r.text for r in found)
+
+
 def test_pipeline_stages_keep_the_table(spark, tiny_dir):
     docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
     odd = docs.limit(1).selectExpr("cast(null as bigint) doc_id", "cast(null as string) text", "lang", "source", "n_chars")
