@@ -5,6 +5,7 @@ decides: menus, footers, adverts, comments and the like go, the article stays.
 What lies outside any such container is judged by its host. Every passage of a few
 tokens is counted over all pages of the host, however many there are, and blocks
 that passages of several distinct pages cover are boilerplate; the rest is the text.
+Pages that are largely equal, such as a print view, count as one.
 
 A page of which nothing unique is left keeps its blocks. Null and empty pages have
 an empty text, and pages without a host are judged together.
@@ -24,12 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridpulse.llm.near_duplicates import near_duplicate_groups
 from gridpulse.llm.storage import stored
 from gridpulse.llm.words import NOT_SPACE, find_words, mix, text_slices, window_hashes
 
 #: Tokens of a passage, and distinct pages that must share it, for it to be boilerplate.
 PASSAGE = 8
 PAGES = 3
+#: Similarity from which pages count as one.
+ALIKE = 0.7
 
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>""")
 MARK = re.compile(r"""(class|id|role|hidden|aria-hidden|style|type)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
@@ -206,7 +210,10 @@ def read_markup(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def judged_by_host(pages: DataFrame) -> DataFrame:
     """Give pages without an article their text. pages: id, host, open and others."""
     found = pages.select("id", F.explode(passages.asNondeterministic()("host", "open")).alias("passage"))
-    count = found.groupBy("passage").agg(F.count("*").alias("pages"))
+    groups = near_duplicate_groups(pages.select(F.col("id").alias("doc_id"), F.concat_ws(" ", "open").alias("text")), ALIKE)
+    groups = stored(groups.select(F.col("doc_id").alias("id"), "component_id"))
+    distinct = found.join(groups, "id").select("passage", "component_id").distinct()
+    count = distinct.groupBy("passage").agg(F.count("*").alias("pages"))
     repeated = stored(count.where(F.col("pages") >= PAGES).select("passage"))
     own = found.join(repeated, "passage").groupBy("id").agg(F.collect_list("passage").alias("repeated"))
     text = unique_text.asNondeterministic()("host", "open", "repeated")

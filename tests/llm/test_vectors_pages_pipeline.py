@@ -72,6 +72,16 @@ def test_a_menu_on_few_pages_of_a_large_host_is_boilerplate(spark):
     assert len(found) == 4000 and not any("football" in r.text for r in found)
 
 
+def test_copies_neither_erase_an_article_nor_keep_its_menu(spark):
+    menu = "<div>home news sport weather travel mail help about us</div>"
+    own = [[" ".join(f"w{i}x{k}y{j}" for j in range(30)) for k in range(4)] for i in range(6)]
+    near = [[*own[0][:3], f"{view} view of this page"] for view in ("print", "mobile", "full")]  # made-up near copies
+    texts = [*near, *[own[1]] * 4, *own[2:]]
+    rows = [(i, f"http://a.example/{i}", menu + "".join(f"<div>{x}</div>" for x in text)) for i, text in enumerate(texts)]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: " ".join(text) for i, text in enumerate(texts)}
+
+
 def test_pipeline_stages_keep_the_table(spark, tiny_dir):
     docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
     odd = docs.limit(1).selectExpr("cast(null as bigint) doc_id", "cast(null as string) text", "lang", "source", "n_chars")
