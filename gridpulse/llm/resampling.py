@@ -105,7 +105,7 @@ def weigh(docs: DataFrame, target: DataFrame) -> DataFrame:
 
     found = F.col("features")
     return rows.select(
-        *released(rows.drop("features"), names), found["n_words"].alias("n_words"),
+        *released(rows, names), found["n_words"].alias("n_words"),
         (F.octet_length(found["buckets"]) / 2).cast("bigint").alias("n_features"),
         weight(found["buckets"]).alias("weight"),
     )
@@ -137,8 +137,7 @@ def draw(weighed: DataFrame, percent: int = PERCENT, least_words: int = LEAST_WO
     rows = rows.withColumn("passed", (F.col("n_words") < least_words) | F.col("score").isNull())
     rows = with_place(rows, F.col("passed"), F.col("score").desc(), F.col("doc_id"))
     most = rows.where(~F.col("passed")).count() * percent // 100
-    own = released(rows.drop("passed", "place"), names)
-    return rows.select(*own, "score", F.when(F.col("place") <= most, F.col("place")).alias("rank"))
+    return rows.select(*released(rows, names), "score", F.when(F.col("place") <= most, F.col("place")).alias("rank"))
 
 
 def resampled_documents(spark, tables: str) -> DataFrame:

@@ -34,4 +34,5 @@ def held(frame: DataFrame, *apart: str) -> DataFrame:
 
 def released(frame: DataFrame, names: list[str]) -> list[Column]:
     """The columns of these names of a held frame, from the row or beside it."""
-    return [F.col(name) if name in frame.columns else F.col("row")[name].alias(name) for name in names]
+    inside = frame.schema["row"].dataType.fieldNames()
+    return [F.col("row")[name].alias(name) if name in inside else F.col(name) for name in names]

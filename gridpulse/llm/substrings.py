@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse.llm.storage import held, released
-from gridpulse.llm.words import NOT_SPACE, find_words, mix, text_slices, whole_windows, window_hashes
+from gridpulse.llm.words import (
+    NOT_SPACE, find_words, least_of, mix, stretches, text_slices, whole_windows, window_hashes,
+)
 
 WINDOW = 50
 SEED = 8
@@ -32,15 +34,6 @@ BUCKET_BYTES = 6 << 20
 HELD = 2_000_000
 
 
-def least_of(values: np.ndarray, span: int) -> np.ndarray:
-    """Least of every span consecutive values, by doubling."""
-    done = 1
-    while 2 * done <= span:
-        values = np.minimum(values[:-done], values[done:])
-        done *= 2
-    return np.minimum(values[: len(values) - span + done], values[span - done :]) if span > done else values
-
-
 def _runs(batch: pa.RecordBatch, window: int, buckets: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Hashes of all windows, and runs of neighbours with one bucket: bucket, id, start, length."""
     ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -69,14 +62,6 @@ def _has_earlier(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return out
 
 
-def _stretches(chosen: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Neighbouring chosen windows of each run: the run, windows of it before them, and their number."""
-    run = np.repeat(np.arange(len(length)), length)
-    begin = np.flatnonzero(chosen & ~(np.r_[False, chosen[:-1]] & (np.diff(run, prepend=-1) == 0)))
-    end = np.flatnonzero(chosen & ~(np.r_[chosen[1:], False] & (np.diff(run, append=-1) == 0)))
-    return run[begin], begin - (np.cumsum(length) - length)[run[begin]], end - begin + 1
-
-
 def _by_bucket(held: list[tuple[np.ndarray, ...]], buckets: int) -> pa.RecordBatch:
     """One row for each bucket, with its runs and their hashes as plain arrays.
 
@@ -87,11 +72,11 @@ def _by_bucket(held: list[tuple[np.ndarray, ...]], buckets: int) -> pa.RecordBat
     """
     hashes, bucket, ids, start, length = (np.concatenate(x) for x in zip(*held, strict=True))
     later = _has_earlier(hashes, np.repeat(ids, length))
-    at, before, windows = _stretches(later, length)
+    at, before, windows = stretches(later, length)
     decided = (ids[at], start[at] + before, windows)
     anywhere = int(hashes[0] % np.uint64(buckets))
 
-    at, before, length = _stretches(~later, length)
+    at, before, length = stretches(~later, length)
     hashes, bucket, ids, start = hashes[~later], bucket[at], ids[at], start[at] + before
     order = np.argsort(bucket, kind="stable")
     first = (np.cumsum(length) - length)[order]
@@ -117,7 +102,7 @@ def _later_copies(rows: pd.DataFrame) -> pd.DataFrame:
 
     decided = rows["hashes"].map(len) == 0
     ids, start, length, hashes = join(rows[~decided])
-    at, before, windows = _stretches(_has_earlier(hashes, np.repeat(ids, length)), length)
+    at, before, windows = stretches(_has_earlier(hashes, np.repeat(ids, length)), length)
     found = zip(join(rows[decided])[:3], (ids[at], start[at] + before, windows), strict=True)
     return pd.DataFrame(dict(zip(("doc_id", "start", "windows"), map(np.concatenate, found), strict=True)))
 

@@ -125,3 +125,20 @@ def whole_windows(first: np.ndarray, size: int) -> np.ndarray:
         at = first[1:-1] - back
         fits[at[(at >= 0) & (at < count)]] = False
     return np.flatnonzero(fits)
+
+
+def least_of(values: np.ndarray, span: int) -> np.ndarray:
+    """Least of every span consecutive values, by doubling."""
+    done = 1
+    while 2 * done <= span:
+        values = np.minimum(values[:-done], values[done:])
+        done *= 2
+    return np.minimum(values[: len(values) - span + done], values[span - done :]) if span > done else values
+
+
+def stretches(chosen: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring chosen windows of each run: the run, windows of it before them, and their number."""
+    run = np.repeat(np.arange(len(length)), length)
+    begin = np.flatnonzero(chosen & ~(np.r_[False, chosen[:-1]] & (np.diff(run, prepend=-1) == 0)))
+    end = np.flatnonzero(chosen & ~(np.r_[chosen[1:], False] & (np.diff(run, append=-1) == 0)))
+    return run[begin], begin - (np.cumsum(length) - length)[run[begin]], end - begin + 1
