@@ -48,6 +48,7 @@ _SYMBOLS = mix(np.arange(1, 257, dtype=np.uint64))
 _LOW = np.uint64(0xFFFFFFFF)
 #: No byte of UTF-8; stands between the stretches of a shard.
 _BETWEEN = b"\xff"
+_PACKED = pa.Codec("zstd", compression_level=5)
 _COLUMNS = {"ids": np.int64, "starts": np.int32, "counts": np.int32, "pieces": np.uint32, "twice": np.uint8}
 
 
@@ -116,7 +117,7 @@ def _grouped(held: list[tuple[np.ndarray, ...]], length: int, groups: int) -> pa
     for own, part in parts:
         size = counts[part] + length - 1
         index = np.repeat(ends[part] - np.cumsum(size), size) + np.arange(size.sum())
-        rows.append((own, part, pa.compress(data[index].tobytes(), codec="zstd", asbytes=True)))
+        rows.append((own, part, _PACKED.compress(data[index].tobytes(), asbytes=True)))
     columns = [pa.array([row[0] for row in rows], pa.int32())]
     for column, kind in zip((ids, starts, counts, names & _LOW, twice), _COLUMNS.values(), strict=True):
         columns.append(pa.array([column[row[1]].astype(kind).tobytes() for row in rows]))
@@ -141,7 +142,7 @@ def _search(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     rows = rows[~decided]
     ids, starts, counts, names, twice = (np.frombuffer(b"".join(rows[name]), kind) for name, kind in _COLUMNS.items())
     data = b"".join(
-        pa.decompress(text, int(np.frombuffer(own, np.int32).sum() + len(own) // 4 * (length - 1)), codec="zstd", asbytes=True)
+        _PACKED.decompress(text, int(np.frombuffer(own, np.int32).sum() + len(own) // 4 * (length - 1)), asbytes=True)
         for text, own in zip(rows["text"], rows["counts"], strict=True)
     )
     ends = np.cumsum(counts.astype(np.int64) + length - 1)
