@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.operators import analytics, cells, bronze as bz, gold, quality, text, tourists, usage
+from gridpulse.operators import analytics, bronze as bz, cells, gold, presence, quality, text, tourists, usage, zones
 from gridpulse.sources.tables import read_table
 
 
@@ -422,3 +422,36 @@ def cell_rhythm_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_internet_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly load of each cell in the last week, forecast from the weeks before."""
     return cells.cell_internet_forecast(_clean(spark, data_dir))
+
+
+def cell_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a cell's daily load moved to a new lasting level."""
+    return cells.cell_level_shifts(_clean(spark, data_dir))
+
+
+def hot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas of neighbouring cells that were unusually busy together, one row for each event."""
+    return zones.hot_zones(unusual_cell_hours(spark, data_dir))
+
+
+# ---------------------------------------------------------------- presence and revisions
+
+
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each cell delivered nothing: outages and missing deliveries."""
+    return presence.feed_gaps(_activity(spark, data_dir))
+
+
+def returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tourist keys per country and week that are present again in each later week."""
+    return presence.returning_visitors(_clean(spark, data_dir), read_table(spark, data_dir, "calling_codes"))
+
+
+def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals by every subset of country, weekday and hour of day, for dashboards."""
+    return presence.usage_cube(_clean(spark, data_dir), read_table(spark, data_dir, "calling_codes"))
+
+
+def usage_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's reported usage was on every day that rows for it came in."""
+    return quality.usage_revisions(_activity(spark, data_dir))

@@ -93,9 +93,13 @@ def bucket_gains(source: DataFrame, target: DataFrame) -> np.ndarray:
 
 
 def weigh(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """Add ``n_words``, ``n_features`` and ``weight``. Both tables have a text column."""
-    names = [name for name in docs.columns if name.lower() not in _ADDED]
-    rows = stored(held(docs.select(*names), "text").withColumn("features", features.asNondeterministic()("text")))
+    """Replace the text by ``n_words``, ``n_features`` and ``weight``. Both tables have a text column.
+
+    Few documents are drawn, so texts are left out; join them by id to those that are.
+    """
+    names = [name for name in docs.columns if name.lower() not in ("text", *_ADDED)]
+    found = features.asNondeterministic()("text").alias("features")
+    rows = stored(held(docs.select(*names, "text"), "text").select("row", found))
     gains = bucket_gains(rows, target.select(features.asNondeterministic()("text").alias("features")))
 
     @F.arrow_udf(returnType="bigint")
@@ -144,4 +148,4 @@ def resampled_documents(spark, tables: str) -> DataFrame:
     """Every document's weight towards the benchmark texts, and the rank of those drawn."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     weighed = weigh(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return draw(weighed.drop("text")).select("doc_id", "n_features", "weight", "score", "rank")
+    return draw(weighed).select("doc_id", "n_features", "weight", "score", "rank")

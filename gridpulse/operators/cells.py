@@ -8,6 +8,8 @@ which Spark sums per task before it shuffles.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -18,6 +20,8 @@ from gridpulse.schemas import MEASURES
 from gridpulse.session import work_dir
 
 WEEK_HOURS = 168
+#: Days that a load level lasts at least.
+LEVEL_DAYS = 7
 #: Earlier weeks that a forecast looks at.
 FORECAST_WEEKS = 8
 
@@ -138,3 +142,53 @@ def cell_internet_forecast(clean: DataFrame, weeks: int = FORECAST_WEEKS) -> Dat
             F.coalesce("forecast", F.lit(0.0)).alias("forecast"),
         )
     )
+
+
+def level_runs(levels: np.ndarray, least: int = LEVEL_DAYS, weight: float = 3.0) -> list[int]:
+    """First days of the runs of like levels that the days split into at the lowest cost.
+
+    A run costs its squared differences from its mean and a fixed price: ``weight``
+    times the noise between successive days times the logarithm of the number of days.
+    Of equally cheap splits the one with the fewest runs counts, then the earliest
+    shifts. The best split of the last days is known before days are put in front.
+    """
+    n = len(levels)
+    if n < 2 * least:
+        return [0]
+    price = weight * np.mean(np.diff(levels) ** 2) / 2 * np.log(n)
+    x = levels - levels.mean()
+    sums, squares = np.concatenate([[0], np.cumsum(x)]), np.concatenate([[0], np.cumsum(x * x)])
+    cost, runs, end = np.full(n + 1, np.inf), np.zeros(n + 1, int), np.zeros(n + 1, int)
+    cost[n] = 0
+    for i in range(n - least, -1, -1):
+        to = np.append(np.arange(i + least, n - least + 1), n)
+        spread = squares[to] - squares[i] - (sums[to] - sums[i]) ** 2 / (to - i)
+        total = np.maximum(spread, 0) + price + cost[to]
+        equal = to[total <= total.min() + 1e-10]
+        end[i] = equal[np.argmin(runs[equal])]
+        cost[i], runs[i] = total.min(), runs[end[i]] + 1
+    found, at = [], 0
+    while at < n:
+        found.append(at)
+        at = end[at]
+    return found
+
+
+def cell_level_shifts(clean: DataFrame) -> DataFrame:
+    """Days on which a cell's daily load moved to a new level that lasted a week or more.
+
+    Loads are summed by cell and local day first; one cell's days, a few hundred a
+    year, are then split by :func:`level_runs` on a logarithmic scale.
+    """
+    daily = clean.groupBy("GridID", local_date("TimeInterval").alias("day")).agg(F.sum("internet").alias("load"))
+
+    def shifts(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("day", ignore_index=True)
+        first = level_runs(np.log1p(days["load"].to_numpy()))
+        mean = [days["load"].iloc[a:b].mean() for a, b in zip(first, [*first[1:], len(days)], strict=True)]
+        return pd.DataFrame({
+            "GridID": days["GridID"].iloc[0], "shift_day": days["day"].iloc[first[1:]],
+            "load_before": mean[:-1], "load_after": mean[1:],
+        })
+
+    return daily.groupBy("GridID").applyInPandas(shifts, "GridID int, shift_day date, load_before double, load_after double")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpulse.functions.times import HOUR_MS, INTERVAL_MS, epoch_ms
-from gridpulse.operators.bronze import build_bronze
+from gridpulse.functions.times import HOUR_MS, INTERVAL_MS, epoch_ms, local_date
+from gridpulse.operators.bronze import build_bronze, fill_measures
 from gridpulse.schemas import ACTIVITY_COLUMNS, MEASURES
 
 MAX_CELL = 10_000
@@ -86,6 +86,56 @@ def activity_latest(raw: DataFrame) -> DataFrame:
     return best.select(*RECORD, "best.*").select(*ACTIVITY_COLUMNS)
 
 
+def delivered_versions(raw: DataFrame) -> DataFrame:
+    """One row per record and file that delivered it: the version that counts.
+
+    Like :func:`activity_latest` a mergeable maximum: applied again, or to parts
+    of the feed first, it gives the same rows.
+    """
+    measures = F.struct("internet", "smsin", "smsout", "callin", "callout")
+    best = raw.groupBy(*RECORD, "received_at", "file_name").agg(F.max(measures).alias("best"))
+    return best.select(*RECORD, "received_at", "file_name", "best.*").select(*ACTIVITY_COLUMNS)
+
+
+def version_periods(raw: DataFrame) -> DataFrame:
+    """From when to when each version of a record was current.
+
+    The current version at an instant is the one that :func:`activity_latest`
+    chooses among the rows received until then. A period ends when other measures
+    become current, so a resend without changes starts none. ``valid_to`` is NULL
+    in a record's last period.
+    """
+    versions = Window.partitionBy(*RECORD).orderBy("received_at", "file_name")
+    following = F.lead("received_at").over(versions)
+    rows = delivered_versions(raw).withColumn("_next", following)
+    rows = rows.where(F.col("_next").isNull() | (F.col("_next") != F.col("received_at")))
+    rows = rows.withColumn("_before", F.lag(F.struct(*MEASURES)).over(versions))
+    rows = rows.where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.struct(*MEASURES)))
+    return rows.select(*RECORD, *MEASURES, F.col("received_at").alias("valid_from"), following.alias("valid_to"))
+
+
+def usage_revisions(raw: DataFrame) -> DataFrame:
+    """What reports about each local day showed, on every day that rows for it came in.
+
+    Of each record only the change that a delivery day brought to its figures is
+    kept; summed by day, and then over the days before, these give the figures.
+    """
+    rows = delivered_versions(valid_activity(raw)).withColumn("known_on", local_date(epoch_ms("received_at")))
+    versions = Window.partitionBy(*RECORD).orderBy("received_at", "file_name")
+    rows = rows.withColumn("_next", F.lead("known_on").over(versions))
+    rows = fill_measures(rows.where(F.col("_next").isNull() | (F.col("_next") != F.col("known_on"))))
+    figures = {
+        "records": F.lit(1), "internet": F.col("internet"),
+        "sms_call": F.col("smsin") + F.col("smsout") + F.col("callin") + F.col("callout"),
+    }
+    rows = rows.select(*RECORD, "received_at", "file_name", "known_on", *(c.alias(name) for name, c in figures.items()))
+    change = [(F.col(name) - F.coalesce(F.lag(name).over(versions), F.lit(0))).alias(name) for name in figures]
+    rows = rows.select(local_date("TimeInterval").alias("day"), "known_on", *change)
+    daily = rows.groupBy("day", "known_on").agg(*(F.sum(name).alias(name) for name in figures))
+    so_far = Window.partitionBy("day").orderBy("known_on")
+    return daily.select("day", "known_on", *(F.sum(name).over(so_far).alias(name) for name in figures))
+
+
 def clean_bronze(raw: DataFrame) -> DataFrame:
     """Valid rows only, one current version per record, then imputation and
     filling as in bronze. An imputed code may then equal a reported one on

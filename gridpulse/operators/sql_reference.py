@@ -518,6 +518,16 @@ UNION ALL SELECT 'mobile_per_tourist', (SELECT count(*) FROM summary), 1
 UNION ALL SELECT 'country_count', (SELECT count(DISTINCT coalesce(country, '<null>')) FROM summary), 1"""
 )
 
+# Data lines and files of the exported bronze and silver tables; bronze is spread over ten files.
+LAYER_EXPORT_COUNTS = _q(
+    """SELECT 'bronze_activity' AS table_name, (SELECT count(*) FROM bronze) AS row_count,
+       greatest(1, least(10, (SELECT count(*) FROM bronze))) AS file_count
+UNION ALL SELECT 'tourist_names', (SELECT count(*) FROM names), 1
+UNION ALL SELECT 'tourist_country', (SELECT count(*) FROM tourist), 1
+UNION ALL SELECT 'internet_usage', (SELECT count(*) FROM bronze), 1
+UNION ALL SELECT 'mobile_usage', (SELECT count(*) FROM bronze), 1"""
+)
+
 # Gaps and islands: consecutive present days share day - row_number().
 TOURIST_VISITS = _q(
     f""", present AS (
@@ -577,7 +587,81 @@ SELECT GridID, CAST({_local("TimeInterval")} AS DATE) AS day, count(*) AS record
 FROM clean GROUP BY 1, 2
 """
 
+# Every version of a record with its period; a version counts from the end of its arrival's files.
+RECORD_HISTORY = f"""
+WITH best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY GridID, TimeInterval, countrycode, received_at ORDER BY {_LATEST_ORDER}) AS rn
+    FROM activity) t WHERE rn = 1),
+changed AS (
+  SELECT *, lag(ROW({_MEASURES})) OVER w AS before, row_number() OVER w AS nth FROM best
+  WINDOW w AS (PARTITION BY GridID, TimeInterval, countrycode ORDER BY received_at))
+SELECT GridID, TimeInterval, countrycode, {_MEASURES}, received_at AS valid_from,
+       lead(received_at) OVER (PARTITION BY GridID, TimeInterval, countrycode ORDER BY received_at) AS valid_to
+FROM changed WHERE nth = 1 OR before IS DISTINCT FROM ROW({_MEASURES})
+"""
+
+# Current versions as if the corrections had never arrived.
+LATEST_WITHOUT_FIXES = ACTIVITY_LATEST.replace(
+    "FROM activity)", "FROM activity WHERE NOT ends_with(file_name, '_fix.csv'))"
+)
+
+_KNOWN_ON = f"CAST({_local('epoch_ms(received_at)')} AS DATE)"
+_DAY = f"CAST({_local('TimeInterval')} AS DATE)"
+
+# For each day and arrival day, its current versions are chosen anew from all that had arrived.
+USAGE_REVISIONS = f"""
+WITH valid AS (SELECT *, {_DAY} AS day, {_KNOWN_ON} AS known_on FROM activity WHERE ({_REASON}) IS NULL),
+dates AS (SELECT DISTINCT day, known_on FROM valid),
+ranked AS (
+  SELECT d.known_on AS report, v.*, row_number() OVER (
+    PARTITION BY d.known_on, GridID, TimeInterval, countrycode ORDER BY {_LATEST_ORDER}) AS rn
+  FROM dates d JOIN valid v ON v.day = d.day AND v.known_on <= d.known_on)
+SELECT day, report AS known_on, count(*) AS records, sum(CASE WHEN isnan(internet) THEN 0 ELSE coalesce(internet, 0) END) AS internet,
+       sum({" + ".join(f"CASE WHEN isnan({m}) THEN 0 ELSE coalesce({m}, 0) END" for m in ("smsin", "smsout", "callin", "callout"))}) AS sms_call
+FROM ranked WHERE rn = 1 GROUP BY day, report
+"""
+
+# Silent intervals one by one, joined into runs.
+FEED_GAPS = f"""
+WITH seen AS (SELECT DISTINCT GridID, TimeInterval AS t FROM activity WHERE ({_REASON}) IS NULL),
+span AS (SELECT GridID, min(t) AS first, (SELECT max(t) FROM seen) AS last FROM seen GROUP BY GridID),
+silent AS (
+  SELECT s.GridID, i.t, s.last FROM span s, unnest(range(s.first, s.last + 1, 600000)) AS i(t)
+  WHERE NOT EXISTS (SELECT 1 FROM seen WHERE seen.GridID = s.GridID AND seen.t = i.t)),
+runs AS (SELECT *, t - 600000 * row_number() OVER (PARTITION BY GridID ORDER BY t) AS run FROM silent)
+SELECT GridID, {_instant("min(t)")} AS gap_start, {_instant("max(t) + 600000")} AS gap_end,
+       count(*) AS intervals, max(t) = max(last) AS ongoing
+FROM runs GROUP BY GridID, run
+"""
+
+_CLEAN_COUNTRY = f"""WITH clean AS ({BRONZE_ACTIVITY_CLEAN}), codes AS (
+  SELECT c.countrycode, m.country FROM (SELECT DISTINCT countrycode FROM clean) c
+  LEFT JOIN (SELECT DISTINCT calling_code, country FROM calling_codes WHERE main_region) m
+    ON starts_with(CAST(c.countrycode AS VARCHAR), CAST(m.calling_code AS VARCHAR))),
+located AS (SELECT clean.*, codes.country, GridID || '_' || countrycode AS k FROM clean JOIN codes USING (countrycode))"""
+
+RETURNING_VISITORS = f"""{_CLEAN_COUNTRY},
+present AS (SELECT DISTINCT k, country, CAST(date_trunc('week', {_local("TimeInterval")}) AS DATE) AS week FROM located),
+weeks AS (SELECT DISTINCT week AS later_week FROM present)
+SELECT p.country, p.week, w.later_week, count(*) AS visitors, count(q.k) AS returned, count(q.k) / count(*) AS returned_share
+FROM present p JOIN weeks w ON w.later_week > p.week LEFT JOIN present q ON q.k = p.k AND q.week = w.later_week
+GROUP BY p.country, p.week, w.later_week
+"""
+
+USAGE_CUBE = f"""{_CLEAN_COUNTRY},
+slots AS (SELECT *, isodow({_local("TimeInterval")}) AS weekday, hour({_local("TimeInterval")}) AS hour_of_day FROM located)
+SELECT grouping(country) = 0 AS by_country, grouping(weekday) = 0 AS by_weekday, grouping(hour_of_day) = 0 AS by_hour,
+       country, weekday, hour_of_day, count(DISTINCT k) AS tourists, count(*) AS records, sum(internet) AS internet,
+       sum(smsin + smsout + callin + callout) AS sms_call
+FROM slots GROUP BY CUBE (country, weekday, hour_of_day)
+"""
+
 BY_NAME = {
+    "feed_gaps": FEED_GAPS,
+    "returning_visitors": RETURNING_VISITORS,
+    "usage_cube": USAGE_CUBE,
+    "usage_revisions": USAGE_REVISIONS,
     "cell_busy_hour": CELL_BUSY_HOUR,
     "unusual_cell_hours": UNUSUAL_CELL_HOURS,
     "measure_outliers": MEASURE_OUTLIERS,

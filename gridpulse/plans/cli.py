@@ -16,7 +16,7 @@ import sys
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-from gridpulse.plans.export import EXPORTED, export_tables
+from gridpulse.plans.export import BRONZE_FILES, EXPORTED, LAYER_TABLES, export_tables
 from gridpulse.plans.refresh import build_clean_layers, build_detail_layers, layer_path, refresh
 from gridpulse.schemas import ACTIVITY_SCHEMA
 from gridpulse.sources.csv_files import read_feed_csv
@@ -47,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--arrivals", help="Parquet table of file_name and received_at for --feed")
     parser.add_argument("--per-record", action="store_true", help="tourist tables with one row per bronze row")
     parser.add_argument("--export-csv", action="store_true", help="also export the gold tables as headered CSV")
+    parser.add_argument("--export-layers", action="store_true", help="export the bronze and silver tables as CSV too")
+    parser.add_argument("--bronze-files", type=int, default=BRONZE_FILES, help="CSV files of the bronze table")
     args = parser.parse_args(argv)
     spark = SparkSession.getActiveSession()
     if spark is None:
@@ -72,9 +74,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.with_clean:
         for name, path in build_clean_layers(spark, activity, args.output).items():
             print(f"{name}: written to {path}")
-    if args.export_csv:
-        tables = {name: spark.read.parquet(layer_path(args.output, name)) for name in EXPORTED}
-        for row in export_tables(spark, tables, f"{args.output.rstrip('/')}/csv").collect():
+    exported = LAYER_TABLES * args.export_layers + EXPORTED * args.export_csv
+    if exported:
+        tables = {name: spark.read.parquet(layer_path(args.output, name)) for name in exported}
+        files = {"bronze_activity": args.bronze_files}
+        for row in export_tables(spark, tables, f"{args.output.rstrip('/')}/csv", files).collect():
             print(f"{row['table_name']}: {row['row_count']} rows exported")
     return 0
 

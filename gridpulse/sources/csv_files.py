@@ -9,17 +9,30 @@ from pyspark.sql import types as T
 from gridpulse.schemas import ACTIVITY_COLUMNS, FEED_SCHEMA
 
 
+#: How tables are exported: any text survives, with quotes, line breaks and outer spaces,
+#: empty text differs from NULL, and instants keep their microseconds.
+EXPORT_FORMAT = {
+    "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""', "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+#: What Spark's parser puts in place of an empty field before it becomes NULL; must not be a text of its own.
+_NO_VALUE = "\ufdd0 no value \ufdd1"
+
+
 def read_csv(spark: SparkSession, path, schema: T.StructType | None = None) -> DataFrame:
-    """Read headered CSV (a file, a folder of part files, or a list of them).
+    """Read headered CSV (a file, a folder of part files, or a list of them), as :func:`write_csv` writes it.
 
     With a schema, columns are typed as declared and the header must name
     them in order (``enforceSchema`` off), so a reordered or renamed header
     fails the read instead of shifting values into the wrong columns. Without
     one, types are inferred. Empty fields read as NULL and ``NaN`` as NaN.
     """
+    reader = spark.read.options(**EXPORT_FORMAT | {"emptyValue": "", "nullValue": _NO_VALUE}).option("multiLine", True)
     if schema is not None:
-        return checked_header(spark.read).schema(schema).csv(path)
-    return spark.read.option("header", True).option("mode", "FAILFAST").option("inferSchema", True).csv(path)
+        return checked_header(reader).schema(schema).csv(path)
+    return reader.option("header", True).option("mode", "FAILFAST").option("inferSchema", True).csv(path)
 
 
 def relative_file_name(root: str, path: str = "_metadata.file_path"):
@@ -97,7 +110,7 @@ def _regex_quote(text: str) -> str:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headered CSV part files to ``path``, replacing what was there."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**EXPORT_FORMAT).option("header", True).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:

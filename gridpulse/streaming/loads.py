@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridpulse.operators.bronze import build_bronze
 from gridpulse.operators.quality import with_reason
-from gridpulse.plans.incremental import merge_latest
+from gridpulse.plans.versions import merge_latest
 from gridpulse.schemas import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA
 from gridpulse.streaming.sinks import read_batches, with_trigger, write_batch
 

@@ -68,7 +68,7 @@ def test_empty_tables_missing_ids_and_clashing_columns(spark):
     assert resampling.draw(resampling.weigh(none, none)).count() == 0
     docs = spark.createDataFrame([(None, "a b " * 20, "x", 1, 2, 3), (1, "a b " * 20, "y", 5, 5, 6)] * 2, kind)
     found = resampling.draw(resampling.weigh(docs, none), percent=100)
-    assert found.columns == ["doc_id", "text", "features", "row", "place", "n_words", "n_features", "weight", "score", "rank"]
+    assert found.columns == ["doc_id", "features", "row", "place", "n_words", "n_features", "weight", "score", "rank"]
     rows = found.collect()
     assert sorted(r.rank for r in rows if r.doc_id) == [1, 2] and {(r.features, r.place) for r in rows if r.doc_id} == {(5, 6)}
     assert {(r.score, r.rank) for r in rows if r.doc_id is None} == {(None, None)}

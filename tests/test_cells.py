@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gridpulse.functions.times import HOUR_MS
-from gridpulse.operators import analytics, cells, quality
+from gridpulse.operators import analytics, cells, presence, quality, zones
 from gridpulse.schemas import ACTIVITY_SCHEMA
 
 DAY = 24 * HOUR_MS
@@ -57,6 +62,82 @@ def test_outliers_are_reported_for_each_copy(spark):
     assert [(r.GridID, r.measure, r.value, r.usual_value) for r in found] == [(1, "internet", 101.0, 1.0)] * 2
 
 
+def cheapest_split(levels):
+    """All splits into runs of seven days or more, by cost, number of runs and first days."""
+    n, noise = len(levels), sum((b - a) ** 2 for a, b in zip(levels, levels[1:])) / (len(levels) - 1) / 2
+    found = []
+    for count in range(n // 7):
+        for cuts in itertools.combinations(range(7, n - 6), count):
+            edges = [0, *cuts, n]
+            runs = [levels[a:b] for a, b in zip(edges, edges[1:])]
+            if min(map(len, runs)) >= 7:
+                cost = sum(sum((x - sum(r) / len(r)) ** 2 for x in r) + 3 * noise * math.log(n) for r in runs)
+                found.append((cost, len(runs), list(edges[:-1])))
+    least = min(found)[0]
+    return min((runs, first) for cost, runs, first in found if cost <= least + 1e-9)[1]
+
+
+def test_level_runs_match_a_search_of_all_splits():
+    draw = random.Random(8)
+    for n in (13, 14, 15, 22, 30, 36):
+        for _ in range(4):
+            shift = [draw.choice((0, 0, 3)) * (i > n * draw.random()) for i in range(n)]
+            levels = np.array([s + draw.choice((0.0, 0.5, draw.random())) for s in shift])
+            assert cells.level_runs(levels) == (cheapest_split(levels.tolist()) if n >= 14 else [0])
+    assert cells.level_runs(np.full(90, 2.5)) == [0]
+
+
+def test_level_shifts_of_a_cell(spark):
+    loads = {1: [2.0 + i % 2 for i in range(20)] + [200.0 + i % 2 for i in range(9)], 2: [5.0] * 40, 3: [1.0, 99.0] * 5}
+    rows = [(cell, START + 12 * HOUR_MS + i * DAY, x) for cell, days in loads.items() for i, x in enumerate(days)]
+    (row,) = cells.cell_level_shifts(feed(spark, rows)).collect()
+    assert (row.GridID, str(row.shift_day), row.load_before) == (1, "2025-10-26", 2.5)
+    assert row.load_after == pytest.approx(200 + 4 / 9)
+
+
+def test_zones_match_a_walk_through_neighbours(spark):
+    draw = random.Random(9)
+    places = {(draw.randrange(1, 10_001), 0) for _ in range(40)} | {(c, 0) for c in (100, 101, 1, 102, 9999, 10_000)}
+    for _ in range(500):  # grow around what is there, so that zones merge over time and space
+        cell, hour = draw.choice(sorted(places))
+        places.add((min(10_000, max(1, cell + draw.choice((-101, -100, -2, -1, 1, 99, 100, 200)))), hour + draw.choice((-2, -1, 0, 1))))
+
+    def near(a, b):
+        (ya, xa), (yb, xb) = divmod(a[0] - 1, 100), divmod(b[0] - 1, 100)
+        return max(abs(ya - yb), abs(xa - xb), abs(a[1] - b[1])) <= 1
+
+    left, expected = set(places), []
+    while left:
+        zone, edge = set(), [left.pop()]
+        while edge:
+            at = edge.pop()
+            zone.add(at)
+            new = {p for p in left if near(at, p)}
+            left -= new
+            edge += new
+        first = min(h for _, h in zone)
+        expected.append((
+            first, min(c for c, h in zone if h == first), max(h for _, h in zone), len({c for c, _ in zone}), len(zone),
+            sum(c for c, _ in zone), 2.0 * len(zone),
+        ))
+    frame = spark.createDataFrame([(c, START + h * HOUR_MS, float(c), 2.0) for c, h in places], "GridID int, ms long, load double, usual_load double")
+    found = zones.hot_zones(frame.withColumn("hour_start", F.timestamp_millis("ms"))).withColumns(
+        {c: ((F.unix_millis(c) - START) / HOUR_MS).cast("int") for c in ("first_hour", "last_hour")}
+    )
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected) and len(expected) > 5
+    assert zones.hot_zones(frame.withColumn("hour_start", F.timestamp_millis("ms")).where("false")).count() == 0
+
+
+def test_gaps_of_a_cell(spark):
+    step = 600_000
+    late = 3 * DAY + 143 * step
+    rows = [(1, START, 1.0), (1, START + step, 1.0), (1, START + 3 * step, None), (2, START + late, 0.0), (3, START + late - step, 0.0)]
+    found = presence.feed_gaps(feed(spark, rows + rows)).withColumn("ms", F.unix_millis("gap_start") - START)
+    assert sorted((r.GridID, r.ms // step, r.intervals, r.ongoing) for r in found.collect()) == [
+        (1, 2, 1, False), (1, 4, late // step - 3, True), (3, late // step, 1, True),
+    ]
+
+
 def test_delivery_audits(spark):
     late = feed(spark, [(1, START, 1.0)], lag=30 * HOUR_MS + 600_001).unionByName(feed(spark, [(2, START, 1.0)], code=0))
     assert [r.GridID for r in quality.late_activity_rows(late).collect()] == [1]

@@ -13,11 +13,11 @@ from gridpulse import jobs
 from gridpulse.operators import quality
 from gridpulse.operators.bronze import build_bronze
 from gridpulse.operators.sql_reference import GOLD_EXPORT_COUNTS, LAYER_ROW_COUNTS
-from gridpulse.plans import cli, incremental
-from gridpulse.plans.export import gold_csv_export
+from gridpulse.plans import cli, incremental, versions
+from gridpulse.plans.export import LAYER_TABLES, gold_csv_export, layer_csv_export
 from gridpulse.plans.refresh import daily_refresh, layer_path, layer_summary, refresh
 from gridpulse.schemas import ACTIVITY_COLUMNS, FEED_SCHEMA
-from gridpulse.sources.csv_files import read_csv, read_feed_csv
+from gridpulse.sources.csv_files import read_csv, read_feed_csv, write_csv
 from gridpulse.sources.tables import read_table
 
 from compare import assert_same_rows
@@ -48,6 +48,26 @@ def test_daily_refresh_laws_and_rerun(spark, tiny_dir, scratch):
     assert _rows(gold_rows) == _rows(jobs.internet_per_tourist(spark, tiny_dir).select(*gold_rows.columns))
 
 
+def test_layer_csv_export_round_trip(spark, odd_dir, scratch):
+    for files in (10, 3):
+        found = layer_csv_export(spark, odd_dir, scratch, bronze_files=files)
+        counts = {r.table_name: r.file_count for r in found.collect()}
+        assert counts == dict.fromkeys(LAYER_TABLES, 1) | {"bronze_activity": files}
+        for name in LAYER_TABLES:
+            table = getattr(jobs, name)(spark, odd_dir)
+            assert _rows(read_csv(spark, os.path.join(scratch, name), table.schema)) == _rows(table)
+
+
+def test_any_value_survives_csv(spark, scratch):
+    texts = [None, "", " x ", 'a"b', '"', '""', "a,b", "line\nbreak", "cr\rx\r\n", "back\\", '\\"', "#x", "NaN", "null", "\t", "é", "'"]
+    numbers = [None, float("nan"), float("inf"), -float("inf"), -0.0, 1e-300, 0.1, 123456789.123456789]
+    times = [None, datetime.datetime(1999, 12, 31, 23, 59, 59, 999999), datetime.datetime(2025, 10, 26, 2, 30, 0, 1)]
+    rows = [(i, t, numbers[i % 8], times[i % 3], u) for i, (t, u) in enumerate(zip(texts, reversed(texts)))]
+    table = spark.createDataFrame(rows * 2, "i int, t string, d double, at timestamp, `u v` string")
+    write_csv(table, scratch + "/any")
+    assert _rows(read_csv(spark, scratch + "/any", table.schema)) == _rows(table)
+
+
 def test_gold_csv_export_round_trip(spark, tiny_dir, scratch):
     out = os.path.join(scratch, "export")
     assert_same_rows(gold_csv_export(spark, tiny_dir, out), tiny_dir, GOLD_EXPORT_COUNTS)
@@ -104,15 +124,15 @@ def test_latest_merge_is_idempotent_and_order_free(spark, odd_dir, scratch):
     a, b = files[::2], files[1::2]
     p1, p2 = os.path.join(scratch, "l1"), os.path.join(scratch, "l2")
     for group in (a, b, a):
-        incremental.merge_latest(spark, raw.where(F.col("file_name").isin(group)), p1)
+        versions.merge_latest(spark, raw.where(F.col("file_name").isin(group)), p1)
     for group in (b, a):
-        incremental.merge_latest(spark, raw.where(F.col("file_name").isin(group)), p2)
+        versions.merge_latest(spark, raw.where(F.col("file_name").isin(group)), p2)
     expected = _rows(quality.activity_latest(raw))
-    assert _rows(incremental.read_latest(spark, p1)) == expected
-    assert _rows(incremental.read_latest(spark, p2)) == expected
+    assert _rows(versions.read_latest(spark, p1)) == expected
+    assert _rows(versions.read_latest(spark, p2)) == expected
     for _ in range(2):
-        incremental.compact_latest(spark, p1)
-        assert _rows(incremental.read_latest(spark, p1).select(*ACTIVITY_COLUMNS)) == expected
+        versions.compact_latest(spark, p1)
+        assert _rows(versions.read_latest(spark, p1).select(*ACTIVITY_COLUMNS)) == expected
     assert len([name for name in os.listdir(p1) if name.startswith("base=")]) == 1
 
 
@@ -120,11 +140,11 @@ def test_merges_after_a_compaction_stay_visible(spark, odd_dir, scratch):
     raw = read_table(spark, odd_dir, "activity")
     path = os.path.join(scratch, "latest")
     parts = [raw.where(F.pmod(F.xxhash64("file_name"), F.lit(3)) == i) for i in range(3)]
-    incremental.merge_latest(spark, parts[0], path)
-    incremental.merge_latest(spark, parts[1], path, name="stream-0")
-    incremental.compact_latest(spark, path)
-    incremental.merge_latest(spark, parts[2], path, name="other-0")
-    assert _rows(incremental.read_latest(spark, path)) == _rows(quality.activity_latest(raw))
+    versions.merge_latest(spark, parts[0], path)
+    versions.merge_latest(spark, parts[1], path, name="stream-0")
+    versions.compact_latest(spark, path)
+    versions.merge_latest(spark, parts[2], path, name="other-0")
+    assert _rows(versions.read_latest(spark, path)) == _rows(quality.activity_latest(raw))
 
 
 def test_clean_layers_written(spark, odd_dir, scratch):

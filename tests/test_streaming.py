@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridpulse.functions.times import HOUR_MS
 from gridpulse.operators import bronze as bz
 from gridpulse.operators import gold, quality
-from gridpulse.plans.incremental import compact_latest, merge_latest, read_latest
+from gridpulse.plans.versions import compact_latest, merge_latest, read_latest
 from gridpulse.operators.sql_reference import HOURLY_CELL_INTERNET
 from gridpulse.schemas import ACTIVITY_SCHEMA
 from gridpulse.sources.tables import read_table
