@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.functions.times import HOUR_MS, interval_timestamp, local_date, local_hour, local_wall_clock
@@ -82,7 +82,7 @@ def measure_outliers(raw: DataFrame, times: float = 100.0) -> DataFrame:
     )
 
 
-def cell_rhythm_groups(clean: DataFrame, groups: int = 5, attempts: int = 5) -> DataFrame:
+def cell_rhythm_groups(clean: DataFrame, groups: int = 5, attempts: int = 20) -> DataFrame:
     """Group cells by how their internet activity spreads over the local hours of the day.
 
     K-means over the 24 hourly shares of each cell, run until no centre moves. A
@@ -105,8 +105,8 @@ def cell_rhythm_groups(clean: DataFrame, groups: int = 5, attempts: int = 5) ->
     for seed in range(attempts):
         model = KMeans(k=groups, seed=seed, maxIter=500, tol=0.0).fit(points)
         if len(model.summary.clusterSizes) == groups and min(model.summary.clusterSizes) > 0:
-            break
-    return model.transform(points).select("GridID", F.col("prediction").alias("cluster"))
+            return model.transform(points).select("GridID", F.col("prediction").alias("cluster"))
+    raise RuntimeError(f"no start of {attempts} filled all {groups} groups")
 
 
 def cell_internet_forecast(clean: DataFrame, weeks: int = FORECAST_WEEKS) -> DataFrame:
@@ -114,22 +114,22 @@ def cell_internet_forecast(clean: DataFrame, weeks: int = FORECAST_WEEKS) -> Dat
 
     The forecast is the typical load of the same cell and hour of the week: the
     average on a logarithmic scale, silent hours counted as 0, so that a single
-    event or outlier hardly moves it.
+    event or outlier hardly moves it. Weeks in which the cell reported for less than a
+    quarter of its best week's hours, such as one with a stray old row, are left out.
     """
     loads = hourly_load(clean)
-    ends = loads.agg(F.max("hour").alias("last"), F.min("hour").alias("first"))  # a single row
+    end = loads.agg(F.max("hour").alias("last"))  # a single row
     week = WEEK_HOURS * HOUR_MS
-    loads = loads.join(F.broadcast(ends)).withColumn("begin", F.col("last") + HOUR_MS - week)
-    past = loads.where("hour < begin").withColumns(
-        {
-            "back": F.ceil((F.col("begin") - F.col("hour")) / week),
-            "slot": F.pmod(F.col("hour") - F.col("begin"), F.lit(week)),
-            # Whole weeks of data before the test week, one at least.
-            "known": F.greatest(F.lit(1), F.least(F.lit(weeks), F.floor((F.col("begin") - F.col("first")) / week))),
-        }
-    )
+    loads = loads.join(F.broadcast(end)).withColumn("begin", F.col("last") + HOUR_MS - week)
+    past = loads.where("hour < begin").withColumns({
+        "back": F.ceil((F.col("begin") - F.col("hour")) / week), "slot": F.pmod(F.col("hour") - F.col("begin"), F.lit(week)),
+    })
     cells = past.groupBy("GridID").agg(F.first("begin").alias("begin"))
-    typical = past.where("back <= known").groupBy("GridID", "slot").agg(
+    held = past.where(F.col("back") <= weeks).groupBy("GridID", "back").agg(F.count(F.lit(1)).alias("hours"))
+    cell = Window.partitionBy("GridID")
+    held = held.withColumn("most", F.max("hours").over(cell)).where("4 * hours >= most")
+    held = held.select("GridID", "back", F.count(F.lit(1)).over(cell).alias("known"))
+    typical = past.join(held, ["GridID", "back"]).groupBy("GridID", "slot").agg(
         F.expm1(F.sum(F.log1p("load")) / F.first("known")).alias("forecast")
     )
     slots = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(week - HOUR_MS).cast("bigint"), F.lit(HOUR_MS).cast("bigint")))

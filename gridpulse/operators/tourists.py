@@ -132,14 +132,17 @@ def code_lookup(calling_codes: DataFrame) -> DataFrame:
     of its main region (NULL for non-geographic codes). One aggregation: each
     code has exactly one main row, whose country the ``max`` picks. The table
     is a fixed list of a few hundred codes, aggregated in a single partition
-    so that building it needs no shuffle stage."""
+    so that building it needs no shuffle stage. A code of more than three digits
+    is an error, as no lookup would find it."""
+    digits = F.col("calling_code").cast("string")
+    too_long = F.raise_error(F.concat(F.lit("calling codes have one to three digits: "), digits)).cast("string")
     return (
         calling_codes.coalesce(1)
         .where(F.col("calling_code").isNotNull())
         .groupBy("calling_code")
         .agg(F.max(F.when(F.col("main_region"), F.col("country"))).alias("_country"))
         .select(
-            F.col("calling_code").cast("string").alias("_prefix"),
+            F.when(F.length(digits) <= MAX_CODE_DIGITS, digits).otherwise(too_long).alias("_prefix"),
             F.col("calling_code").alias("_matched"),
             "_country",
         )

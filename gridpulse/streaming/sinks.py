@@ -28,10 +28,10 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
     return committed_versions(spark, root, prefix="batch_id=")
 
 
-def read_batches(spark: SparkSession, root: str, schema, with_batch_id: bool = False) -> DataFrame:
-    """Every committed batch folder below ``root`` as one scan (the folders
-    are partitions, so ``batch_id`` comes from partition discovery)."""
-    ids = committed_batches(spark, root)
+def read_batches(spark: SparkSession, root: str, schema, with_batch_id: bool = False, after: int = -1) -> DataFrame:
+    """Every committed batch folder below ``root``, or those after one, as one scan
+    (the folders are partitions, so ``batch_id`` comes from partition discovery)."""
+    ids = [i for i in committed_batches(spark, root) if i > after]
     if not ids:
         empty = spark.createDataFrame([], schema)
         return empty.withColumn("batch_id", F.lit(None).cast("long")) if with_batch_id else empty

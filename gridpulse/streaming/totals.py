@@ -1,12 +1,10 @@
 """Streaming gold tables: running totals per tourist key.
 
 One streaming aggregation keeps, in Spark's checkpointed state store, the
-row count and the five sums of every key seen so far. In complete mode each
-micro-batch hands the whole per-key table (bounded by cells times codes) to
-``foreachBatch``, which attaches names and countries from the broadcast
-lookups and writes three snapshots of that batch: the per-key gold table,
-the tourists per country and the two adoption shares. Readers take the
-newest committed snapshot of each.
+row count and the five sums of every key seen so far. Each micro-batch hands
+the keys that it changed to ``foreachBatch``, which attaches names and countries
+from the broadcast lookups and writes them to a folder of their own. Readers
+take the newest totals of every key; folding them now and then keeps reads fast.
 """
 
 from __future__ import annotations
@@ -21,7 +19,9 @@ from gridpulse.operators import gold
 from gridpulse.operators.bronze import build_bronze
 from gridpulse.operators.tourists import with_country, with_names
 from gridpulse.schemas import KEY
-from gridpulse.streaming.sinks import read_latest_batch, start_stateful, with_trigger, write_batch
+from gridpulse.streaming.sinks import (
+    committed_batches, read_batches, read_latest_batch, start_stateful, with_trigger, write_batch,
+)
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -53,9 +53,9 @@ def running_key_totals(stream: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot_paths(out_path: str) -> dict[str, str]:
-    root = out_path.rstrip("/")
-    return {name: f"{root}/{name}" for name in ("tourists", "country_count", "usage_percent")}
+def _paths(out_path: str) -> tuple[str, str]:
+    """Folders of the changed keys of each micro-batch, and of those folded together."""
+    return f"{out_path.rstrip('/')}/tourists", f"{out_path.rstrip('/')}/tourists_folded"
 
 
 def start_tourist_totals_stream(
@@ -68,36 +68,48 @@ def start_tourist_totals_stream(
     processing_time: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Maintain the per-key gold table, the country counts and the adoption
-    shares below ``out_path``, one snapshot of each per micro-batch.
-    ``state_partitions`` sets the per-key state's partition count on first
-    start."""
-    paths = _snapshot_paths(out_path)
+    """Maintain the per-key gold table below ``out_path``; the country counts and
+    adoption shares are views of it.
+
+    Each micro-batch writes the new totals of the keys that it changed, and reads
+    nothing of earlier ones. ``state_partitions`` sets the per-key state's partition
+    count on first start."""
+    changes, _ = _paths(out_path)
 
     def run(df: DataFrame, batch_id: int) -> None:
         keyed = df.withColumn(KEY, composite_key("GridID", "countrycode"))
         wide = with_country(with_names(keyed, name_pool), calling_codes)
-        write_batch(wide.select(*[f.name for f in TOTALS_SCHEMA.fields]), paths["tourists"], batch_id)
-        tourists = read_latest_batch(df.sparkSession, paths["tourists"], TOTALS_SCHEMA)
-        write_batch(gold.country_count(tourists), paths["country_count"], batch_id)
-        write_batch(gold.usage_percent_from_usage(tourists), paths["usage_percent"], batch_id)
+        write_batch(wide.select(*[f.name for f in TOTALS_SCHEMA.fields]), changes, batch_id)
 
     writer = (
         running_key_totals(stream)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .foreachBatch(run)
         .option("checkpointLocation", checkpoint)
     )
     return start_stateful(with_trigger(writer, available_now, processing_time), stream.sparkSession, state_partitions)
 
 
-COUNTRY_COUNT_SCHEMA = "country string, count bigint"
-USAGE_PERCENT_SCHEMA = "service string, total_users bigint, active_users bigint, percent double"
-
-
 def read_tourist_totals(spark: SparkSession, out_path: str) -> DataFrame:
-    """The newest committed per-key snapshot."""
-    return read_latest_batch(spark, _snapshot_paths(out_path)["tourists"], TOTALS_SCHEMA)
+    """The newest committed totals of every key."""
+    changes, folds = _paths(out_path)
+    folded = committed_batches(spark, folds)
+    last = folded[-1] if folded else -1
+    rows = read_batches(spark, changes, TOTALS_SCHEMA, with_batch_id=True, after=last)
+    if folded:
+        rows = rows.unionByName(read_latest_batch(spark, folds, TOTALS_SCHEMA).withColumn("batch_id", F.lit(last)))
+    others = [name for name in TOTALS_SCHEMA.fieldNames() if name != KEY]
+    newest = rows.groupBy(KEY).agg(F.max_by(F.struct(*others), "batch_id").alias("newest"))
+    return newest.select(KEY, "newest.*").select(*TOTALS_SCHEMA.fieldNames())
+
+
+def fold_tourist_totals(spark: SparkSession, out_path: str) -> None:
+    """Write the newest totals of every key to one folder, so that readers skip the batches before."""
+    changes, folds = _paths(out_path)
+    ids = committed_batches(spark, changes)
+    if ids and ids[-1] not in committed_batches(spark, folds):
+        # A batch that commits meanwhile stays outside: its totals are newer and are read again.
+        write_batch(read_tourist_totals(spark, out_path), folds, ids[-1])
 
 
 def internet_per_tourist_view(spark: SparkSession, out_path: str) -> DataFrame:
@@ -109,10 +121,10 @@ def mobile_per_tourist_view(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def country_count_view(spark: SparkSession, out_path: str) -> DataFrame:
-    """The newest committed country-count snapshot."""
-    return read_latest_batch(spark, _snapshot_paths(out_path)["country_count"], T.StructType.fromDDL(COUNTRY_COUNT_SCHEMA))
+    """Tourist keys per country."""
+    return gold.country_count(read_tourist_totals(spark, out_path))
 
 
 def usage_percent_view(spark: SparkSession, out_path: str) -> DataFrame:
-    """The newest committed adoption-share snapshot."""
-    return read_latest_batch(spark, _snapshot_paths(out_path)["usage_percent"], T.StructType.fromDDL(USAGE_PERCENT_SCHEMA))
+    """Shares of keys active in SMS or calls and on the internet."""
+    return gold.usage_percent_from_usage(read_tourist_totals(spark, out_path))

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridpulse.functions.times import HOUR_MS, epoch_ms, interval_timestamp
 from gridpulse.operators.bronze import build_bronze
 from gridpulse.schemas import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA
-from gridpulse.streaming.sinks import read_batches, with_trigger, write_batch
+from gridpulse.streaming.sinks import batch_path, committed_batches, read_batches, with_trigger, write_batch
 
 LATENESS_HOURS = 48
 
@@ -52,11 +52,13 @@ def with_deadline(rows: DataFrame, lateness_hours: int = LATENESS_HOURS) -> Data
 
 
 def _latest_arrival(spark: SparkSession, windows_path: str, before: int | None = None) -> int:
-    """Greatest ``received_at`` (epoch ms) of the committed batches, or of those before one."""
-    seen = read_batches(spark, f"{windows_path}/arrivals", ARRIVAL, with_batch_id=True)
-    if before is not None:
-        seen = seen.where(F.col("batch_id") < before)
-    return seen.agg(F.max("latest_ms")).first()[0] or 0
+    """Greatest ``received_at`` (epoch ms) up to the newest committed batch, or the newest before one.
+
+    Every batch stores the greatest so far, so only one small folder is read.
+    """
+    root = f"{windows_path}/arrivals"
+    ids = [i for i in committed_batches(spark, root) if before is None or i < before]
+    return (spark.read.schema(ARRIVAL).parquet(batch_path(root, ids[-1])).first()[0] or 0) if ids else 0
 
 
 def count_batch(df: DataFrame, batch_id: int, windows_path: str, late_path: str, lateness_hours: int) -> None:
@@ -71,7 +73,8 @@ def count_batch(df: DataFrame, batch_id: int, windows_path: str, late_path: str,
         )
         write_batch(sums, f"{windows_path}/sums", batch_id)
         write_batch(rows.where(late).select(*ACTIVITY_COLUMNS), late_path, batch_id)
-        write_batch(rows.agg(F.max(epoch_ms("received_at")).alias("latest_ms")), f"{windows_path}/arrivals", batch_id)
+        latest = F.greatest(F.max(epoch_ms("received_at")), F.lit(closed_until)).alias("latest_ms")
+        write_batch(rows.agg(latest), f"{windows_path}/arrivals", batch_id)
     finally:
         rows.unpersist()
 

@@ -41,6 +41,18 @@ def test_rhythm_groups_follow_the_hours_not_the_amount(spark):
     assert cells.cell_rhythm_groups(feed(spark, rows).where("false")).count() == 0
 
 
+def test_rhythm_groups_lie_nearest_to_their_own_centre(spark):
+    draw = np.random.default_rng(3)
+    rows = [(cell, START + h * HOUR_MS, float(x)) for cell in range(1, 80) for h, x in enumerate(draw.random(24) ** 4)]
+    group = {r.GridID: r.cluster for r in cells.cell_rhythm_groups(feed(spark, rows)).collect()}
+    shares = np.array([x for _, _, x in rows]).reshape(-1, 24)
+    shares /= shares.sum(axis=1, keepdims=True)
+    own = np.array([group[cell] for cell in range(1, 80)])
+    centres = np.array([shares[own == k].mean(axis=0) for k in range(5)])
+    away = np.sqrt(((shares[:, None] - centres) ** 2).sum(axis=2))
+    assert (away[np.arange(79), own] <= 1.01 * away.min(axis=1)).all()
+
+
 def test_forecast_uses_only_earlier_weeks(spark):
     rows = [(7, START + week * 7 * DAY + hour * HOUR_MS, 3.0 + hour) for week in range(5) for hour in (0, 30)]
     rows += [(7, START + 5 * 7 * DAY - HOUR_MS, 50.0), (8, START + 5 * 7 * DAY - HOUR_MS, 1.0)]
@@ -50,6 +62,27 @@ def test_forecast_uses_only_earlier_weeks(spark):
     assert busy == {3.0: pytest.approx(3.0), 33.0: pytest.approx(33.0), 50.0: 0.0}
 
 
+def test_forecast_beats_the_week_before_and_ignores_a_stray_old_row(spark):
+    draw = np.random.default_rng(4)  # made-up loads: a daily rhythm with noise, and now and then an event
+    rows = []
+    for cell in range(1, 9):
+        for hour in range(5 * 168):
+            load = cell * (2 + np.sin(hour * np.pi / 12)) * np.exp(draw.normal() * 0.5) * (20 if draw.random() < 0.01 else 1)
+            rows.append((cell, START + hour * HOUR_MS, float(load)))
+    found = {(r.GridID, r.hour_start): r for r in cells.cell_internet_forecast(feed(spark, rows)).collect()}
+    actual = {(c, t): x for c, t, x in rows}
+    error = naive = 0.0
+    for r in found.values():
+        before = actual[r.GridID, int(r.hour_start.timestamp() * 1000) - 7 * DAY]
+        error += abs(math.log1p(r.forecast) - math.log1p(r.actual))
+        naive += abs(math.log1p(before) - math.log1p(r.actual))
+    assert len(found) == 8 * 168 and error < 0.9 * naive
+    stray = rows + [(1, START - 900 * DAY, 7.0), (2, START - 20 * DAY, 7.0), (99, START - 900 * DAY, 7.0)]
+    again = cells.cell_internet_forecast(feed(spark, stray)).where("GridID <> 99").collect()
+    assert len(again) == len(found)
+    assert all(r.forecast == pytest.approx(found[r.GridID, r.hour_start].forecast) for r in again)
+
+
 def test_busy_hour_takes_the_earliest_of_equal_peaks(spark):
     rows = [(1, START, 2.0), (1, START + 600_000, 2.0), (1, START + 5 * HOUR_MS, 4.0), (1, START + DAY, 1.0)]
     (row,) = cells.cell_busy_hour(feed(spark, rows)).withColumn("ms", F.unix_millis("highest_peak_start")).collect()

@@ -86,6 +86,9 @@ def test_totals_stream(spark, feed, scratch, tiny_dir):
     assert _rows(totals.internet_per_tourist_view(spark, out)) == _rows(gold.internet_per_tourist(usage))
     assert _rows(totals.country_count_view(spark, out)) == _rows(gold.country_count(usage))
     assert _rows(totals.usage_percent_view(spark, out)) == _rows(gold.usage_percent_from_usage(usage))
+    before = _rows(totals.read_tourist_totals(spark, out))
+    totals.fold_tourist_totals(spark, out)
+    assert _rows(totals.read_tourist_totals(spark, out)) == before
 
 
 def test_hourly_windows_stream(spark, feed, scratch, tiny_dir):
