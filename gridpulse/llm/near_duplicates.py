@@ -10,7 +10,10 @@ the probability Jaccard similarity of the documents.
 Documents that agree on all four registers of a band meet in that band's bucket.
 Each member is compared with a few hubs of the bucket, never with all of it: the
 smallest and the largest id, one drawn by the band, and the member with the
-fullest buckets, which is the text that the others were copied from. Pairs with
+fullest buckets, which is the text that the others were copied from. In a bucket of
+up to five that is every pair. Documents in fuller buckets, such as those made from
+one template, also meet by each single register that few others share: what two of
+them have in common beyond the template stands in such registers. Pairs with
 similar sketches are then verified exactly, and components of verified links are
 the groups of near duplicates.
 
@@ -38,6 +41,10 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS = 4
 REGISTERS = BANDS * ROWS
+#: Hubs compare all members of a bucket of this size.
+FEW = 5
+#: Documents that share a register at most for it to bring them together.
+RARE = 100
 
 _HASH_BITS = np.uint64(44)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -87,7 +94,7 @@ _SKETCH = (
 
 @F.arrow_udf(returnType=_SKETCH)
 def sketches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Hash of the words, 16 bits of each register, and a hash of each band; null without words."""
+    """Hash of the words, the shingle in each register, and a hash of each band; null without words."""
     kind = pa.struct([("content", pa.int64()), ("registers", pa.binary()), ("bands", pa.list_(pa.int64()))])
     for texts in columns:
         parts = []
@@ -104,7 +111,7 @@ def sketches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             rows: list = [None] * (to - at)
             for i, row in enumerate(found.tolist()):
                 rows[row] = {
-                    "content": int(whole[row].view(np.int64)), "registers": low[i].astype(np.uint16).tobytes(),
+                    "content": int(whole[row].view(np.int64)), "registers": low[i].astype(np.uint32).tobytes(),
                     "bands": bands[i].view(np.int64),
                 }
             parts.append(pa.array(rows, kind))
@@ -154,15 +161,29 @@ def similarity(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arra
 @F.arrow_udf(returnType=T.DoubleType())
 def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
     """Share of equal registers."""
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, REGISTERS) for x in (left, right))
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint32).reshape(-1, REGISTERS) for x in (left, right))
     return pa.array((a == b).mean(axis=1))
 
 
+@F.arrow_udf(returnType=T.ArrayType(T.LongType()))
+def single_registers(registers: pa.Array) -> pa.Array:
+    """A hash of each register's number and shingle."""
+    values = np.frombuffer(b"".join(registers.to_pylist()), np.uint32).reshape(-1, REGISTERS).astype(np.uint64)
+    values = mix(values | (np.arange(1, REGISTERS + 1, dtype=np.uint64) << np.uint64(32))).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, values.size + 1, REGISTERS), pa.int32()), pa.array(values.ravel()))
+
+
 def candidate_pairs(distinct: DataFrame) -> DataFrame:
-    """Members of band buckets with their hubs: ``a``, ``b``, a < b. Takes id, bands."""
-    member = distinct.select("id", F.explode("bands").alias("bucket"))
-    many = member.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    member = stored(member.join(many, "bucket"))
+    """Members of buckets with their hubs: ``a``, ``b``, a < b. Takes id, registers, bands."""
+
+    def shared(member: DataFrame, most: int | None = None) -> DataFrame:
+        size = member.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+        return member.join(size if most is None else size.where(F.col("size") <= most), "bucket")
+
+    member = stored(shared(distinct.select("id", F.explode("bands").alias("bucket"))))
+    crowded = member.where(F.col("size") > FEW).select("id").distinct()
+    single = distinct.join(crowded, "id", "left_semi").select("id", F.explode(single_registers("registers")).alias("bucket"))
+    member = stored(member.unionByName(shared(single, RARE)))
     fullness = member.groupBy("id").agg(F.sum("size").alias("fullness"))
     drawn = F.struct(F.xxhash64("id", "bucket").alias("draw"), "id")
     hubs = (

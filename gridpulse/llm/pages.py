@@ -1,7 +1,9 @@
 """Main text of web pages: markup first, then what the pages of a host share.
 
 A page is cut into blocks of text. Where its markup says what a block is, that
-decides: menus, footers, adverts, comments and the like go, the article stays.
+decides: menus, footers, adverts, comments and the like go, the article stays. An
+element may be named like a sidebar and yet hold the article; if a page shows no other,
+that one counts.
 What lies outside any such container is judged by its host. Every passage of a few
 tokens is counted over all pages of the host, however many there are, and blocks
 that passages of several distinct pages cover are boilerplate; the rest is the text.
@@ -62,8 +64,11 @@ OTHER_ARTICLES = frozenset(
     "comment comments reply related recommended teaser promo promotion ad advert advertisement sponsored sidebar widget".split()
 )
 NAME = re.compile(r"[a-z]+")
+# A class with one of these words tells how a page is set up, not what the element is: has-sidebar, comments-open.
+SETTINGS = frozenset("no not has have with without is are open opened closed enabled disabled on off active inactive".split())
 
-DROPPED, OPEN, KEPT = range(3)
+#: Text that goes, text by a name only, text of unknown purpose, the article, and an article within the second.
+DROPPED, NAMED, OPEN, KEPT, BURIED = range(5)
 
 
 class Element(NamedTuple):
@@ -73,21 +78,35 @@ class Element(NamedTuple):
     zone: int
 
 
+def purpose(marks: dict[str, str]) -> set[str]:
+    """Words of an element's class, id and role that say what it is."""
+    found: set[str] = set()
+    for key in ("class", "id", "role"):
+        for name in marks.get(key, "").split():
+            words = set(NAME.findall(name))
+            if not words & SETTINGS:
+                found |= words
+    return found
+
+
 def zone_of(name: str, attributes: str, outer: int) -> int:
-    """Zone of an element inside another: what is dropped stays so."""
+    """Zone of an element inside another: what is dropped stays so, unless it was for a name and an article follows."""
     if outer == DROPPED or name in AROUND:
         return DROPPED
     marks = {key.lower(): value.strip("\"'").lower() for key, value in MARK.findall(attributes)} if attributes else {}
-    words = {word for key in ("class", "id", "role") for word in NAME.findall(marks.get(key, ""))}
     if "hidden" in marks or marks.get("aria-hidden") == "true" or "display:none" in marks.get("style", "").replace(" ", ""):
         return DROPPED
+    words = purpose(marks)
+    article = BURIED if outer in (NAMED, BURIED) else KEPT
     if name in ARTICLE:
-        return DROPPED if words & OTHER_ARTICLES else KEPT
+        return NAMED if words & OTHER_ARTICLES else article
+    if outer == NAMED:
+        return NAMED
     if name == "header":
-        return KEPT if outer == KEPT else DROPPED
+        return outer if outer in (KEPT, BURIED) else DROPPED
     if words & AROUND_NAMES and name not in ("html", "body"):
-        return DROPPED
-    return KEPT if words & ARTICLE_NAMES and name in ("div", "section", "td") else outer
+        return NAMED
+    return article if words & ARTICLE_NAMES and name in ("div", "section", "td") else outer
 
 
 def blocks(page: str) -> list[tuple[int, str]]:
@@ -106,7 +125,7 @@ def blocks(page: str) -> list[tuple[int, str]]:
         begin = page.find("<", at)
         if begin < 0:
             begin = len(page)
-        if begin > at and stack[-1].zone:
+        if begin > at and stack[-1].zone >= OPEN:
             parts.append(html.unescape(page[at:begin]))
         if begin == len(page):
             break
@@ -201,7 +220,7 @@ def read_markup(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         out = []
         for page in documents:
             found = blocks(page.as_py() or "")
-            article = [text for zone, text in found if zone == KEPT]
+            article = [text for zone, text in found if zone == KEPT] or [text for zone, text in found if zone == BURIED]
             rest = [] if article else [text for zone, text in found if zone == OPEN]
             out.append({"text": " ".join(article), "open": rest})
         yield pa.array(out, kind)

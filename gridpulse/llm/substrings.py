@@ -1,10 +1,11 @@
 """Remove long passages that an earlier document already holds.
 
 A window of 50 words is removed wherever the same words also start in a document
-with a smaller id. Windows are compared by 64-bit hashes, all of them: each task
-sorts the hashes of one bucket and finds every hash's smallest document. A window
-goes to the bucket of its least eight-word hash, which its neighbours mostly
-share, so the windows of a passage travel and return as a few runs.
+with a smaller id. Windows are compared by two 64-bit hashes, of all their words and of
+the eight in a row whose hash is least: each task sorts the windows of one bucket and
+finds the smallest document of each. A window goes to the bucket of its second hash,
+which its neighbours mostly share, so the windows of a passage travel and return as a
+few runs.
 
 A column named ``deduplicated`` is replaced. Null and empty texts have no words.
 Rows without an id are kept whole and remove nothing; rows that share an id never
@@ -35,7 +36,7 @@ HELD = 2_000_000
 
 
 def _runs(batch: pa.RecordBatch, window: int, buckets: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Hashes of all windows, and runs of neighbours with one bucket: bucket, id, start, length."""
+    """Hashes of all windows, and runs of neighbours with one second hash: bucket, hash, id, start, length."""
     ids = batch.column(0).to_numpy(zero_copy_only=False)
     seed = min(SEED, window)
     for at, to, data, offsets in text_slices(batch.column(1)):
@@ -46,16 +47,21 @@ def _runs(batch: pa.RecordBatch, window: int, buckets: int) -> Iterator[tuple[np
         least = least_of(window_hashes(words.hashes, seed), window - seed + 1)[place]
         bucket = ((mix(least) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
         text = np.searchsorted(words.first, place, "right") - 1
-        new = np.flatnonzero((np.diff(bucket, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
+        new = np.flatnonzero((np.diff(least, prepend=~least[:1]) != 0) | (np.diff(text, prepend=-1) != 0))
         length = np.diff(new, append=len(place))
         start = place[new] - words.first[text[new]]
-        yield window_hashes(words.hashes, window)[place], bucket[new], ids[at:to][text[new]], start, length
+        yield window_hashes(words.hashes, window)[place], bucket[new], least[new], ids[at:to][text[new]], start, length
 
 
-def _has_earlier(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Which windows a smaller id also has."""
+def _has_earlier(hashes: np.ndarray, seeds: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which windows a smaller id also has; equal windows agree in both hashes."""
     order = np.argsort(hashes)
-    new = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+    new = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
+    other = np.diff(seeds[order], prepend=~seeds[order[:1]]) != 0
+    if (other & ~new).any():  # hashes of different windows met by chance
+        order = np.lexsort((seeds, hashes))
+        new = (np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0) | (np.diff(seeds[order], prepend=~seeds[order[:1]]) != 0)
+    new = np.flatnonzero(new)
     least = np.repeat(np.minimum.reduceat(ids[order], new), np.diff(new, append=len(order)))
     out = np.zeros(len(order), bool)
     out[order] = ids[order] > least
@@ -70,39 +76,39 @@ def _by_bucket(held: list[tuple[np.ndarray, ...]], buckets: int) -> pa.RecordBat
     window's own bucket, so a passage that very many documents share reaches it once
     for each batch and not once for each document.
     """
-    hashes, bucket, ids, start, length = (np.concatenate(x) for x in zip(*held, strict=True))
-    later = _has_earlier(hashes, np.repeat(ids, length))
+    hashes, bucket, seeds, ids, start, length = (np.concatenate(x) for x in zip(*held, strict=True))
+    later = _has_earlier(hashes, np.repeat(seeds, length), np.repeat(ids, length))
     at, before, windows = stretches(later, length)
     decided = (ids[at], start[at] + before, windows)
     anywhere = int(hashes[0] % np.uint64(buckets))
 
     at, before, length = stretches(~later, length)
-    hashes, bucket, ids, start = hashes[~later], bucket[at], ids[at], start[at] + before
+    hashes, bucket, seeds, ids, start = hashes[~later], bucket[at], seeds[at], ids[at], start[at] + before
     order = np.argsort(bucket, kind="stable")
     first = (np.cumsum(length) - length)[order]
-    bucket, ids, start, length = bucket[order], ids[order], start[order], length[order]
+    bucket, seeds, ids, start, length = bucket[order], seeds[order], ids[order], start[order], length[order]
     to = np.cumsum(length)
     hashes = hashes[np.repeat(first - to + length, length) + np.arange(to[-1])]
     edge = np.flatnonzero(np.diff(bucket, prepend=-1))
     at = np.concatenate([[0], to])
-    rows = [(anywhere, *decided, hashes[:0])] if len(windows) else []
+    rows = [(anywhere, *decided, seeds[:0], hashes[:0])] if len(windows) else []
     for a, b in zip(edge.tolist(), [*edge[1:].tolist(), len(bucket)], strict=True):
-        rows.append((int(bucket[a]), ids[a:b], start[a:b], length[a:b], hashes[at[a] : at[b]]))
-    kinds = (np.int64, np.int32, np.int32, np.uint64)
+        rows.append((int(bucket[a]), ids[a:b], start[a:b], length[a:b], seeds[a:b], hashes[at[a] : at[b]]))
+    kinds = (np.int64, np.int32, np.int32, np.uint64, np.uint64)
     columns = [pa.array([row[0] for row in rows], pa.int32())]
     columns += [pa.array([row[i + 1].astype(kind).tobytes() for row in rows]) for i, kind in enumerate(kinds)]
-    return pa.record_batch(columns, ["bucket", "ids", "starts", "lengths", "hashes"])
+    return pa.record_batch(columns, ["bucket", "ids", "starts", "lengths", "seeds", "hashes"])
 
 
 def _later_copies(rows: pd.DataFrame) -> pd.DataFrame:
     """Runs of windows that a smaller id also has, those decided before included."""
     def join(rows: pd.DataFrame) -> list[np.ndarray]:
-        kinds = {"ids": np.int64, "starts": np.int32, "lengths": np.int32, "hashes": np.uint64}
+        kinds = {"ids": np.int64, "starts": np.int32, "lengths": np.int32, "seeds": np.uint64, "hashes": np.uint64}
         return [np.frombuffer(b"".join(rows[name]), kind) for name, kind in kinds.items()]
 
     decided = rows["hashes"].map(len) == 0
-    ids, start, length, hashes = join(rows[~decided])
-    at, before, windows = stretches(_has_earlier(hashes, np.repeat(ids, length)), length)
+    ids, start, length, seeds, hashes = join(rows[~decided])
+    at, before, windows = stretches(_has_earlier(hashes, np.repeat(seeds, length), np.repeat(ids, length)), length)
     found = zip(join(rows[decided])[:3], (ids[at], start[at] + before, windows), strict=True)
     return pd.DataFrame(dict(zip(("doc_id", "start", "windows"), map(np.concatenate, found), strict=True)))
 
@@ -125,7 +131,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield _by_bucket(held, buckets)
 
     rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), "text")
-    found = rows.mapInArrow(windows, "bucket int, ids binary, starts binary, lengths binary, hashes binary")
+    found = rows.mapInArrow(windows, "bucket int, ids binary, starts binary, lengths binary, seeds binary, hashes binary")
     later = found.groupBy("bucket").applyInPandas(_later_copies, "doc_id bigint, start int, windows int")
     return later.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
 

@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text worked on at once (one longer text is taken whole).
 SLICE = 1 << 20
-#: Longer words are hashed one by one.
-LONG_WORD = 1 << 12
+#: Longer words are hashed one by one: sums modulo a power of two let long made-up words collide.
+LONG_WORD = 64
 
 _BYTES = np.arange(256)
 #: ASCII letters in lower case; other bytes unchanged.

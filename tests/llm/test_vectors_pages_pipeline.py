@@ -64,6 +64,19 @@ def test_hosts_show_what_is_boilerplate(spark):
     assert sorted((r.page_id, r.text) for r in found) == [*enumerate(own), (6, top), (7, ""), (8, ""), (8, "")]
 
 
+def test_class_names_that_only_set_up_a_page_keep_its_article(spark):
+    bodies = [
+        "<div class='content no-sidebar'>{}</div>", "<div class='site has-sidebar'><article>{}</article></div>",
+        "<article class='post comments-open'>{}</article>", "<div class='entry-content share-enabled'>{}</div>",
+        "<div class='widget-area'><div><article>{}</article></div></div>",
+        "<article>{}</article><div class='sidebar'><article>teaser</article></div>",
+        "<div class='sidebar'><article class='related'>no</article><article>{}<div class='share'>no</div></article></div>",
+    ]
+    rows = [(i, "http://h/", f"<nav>menu</nav>{body.format(f'<p>text {i}</p>')}<div class='comments'>no</div>") for i, body in enumerate(bodies)]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"text {i}" for i in range(len(bodies))}
+
+
 def test_a_menu_on_few_pages_of_a_large_host_is_boilerplate(spark):
     menu = "football tennis rowing cycling chess golf sailing boxing running"
     rows = [(i, f"http://a.example/{i}", f"<div>{' '.join(f'w{i}x{j}' for j in range(12))}</div>") for i in range(4000)]
