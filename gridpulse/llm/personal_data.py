@@ -37,9 +37,11 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-#: Words on either side of a value that may reveal it.
-REACH = 3
-WORD = re.compile(r"(?<![^\W\d_])[^\W\d_]{3,}")
+#: Words on either side of a value that may reveal it, those of them that make its context, and characters searched.
+REACH = 12
+CONTEXT = 3
+REACH_CHARS = 300
+WORD = re.compile(r"(?<![^\W\d_])[^\W\d_]{2,}")
 LETTER = re.compile(r"[^\W\d_]")
 #: Different contexts in which a term must stand beside one value.
 SUPPORT = 3
@@ -92,15 +94,17 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def neighbours(text: str, spans: list[tuple[int, int, int]]) -> Iterator[dict]:
-    """Terms close to each value, with hashes of the value and of the whole context."""
+    """Terms around each value, with hashes of the value and of the words next to it."""
     for start, _, end in spans:
-        left = [*WORD.finditer(text, max(0, start - 60), start)][-REACH:]
-        right = [m for m in WORD.finditer(text, end, end + 60) if m.end() < end + 60 or not LETTER.match(text, end + 60)][:REACH]
+        stop = end + REACH_CHARS
+        left = [*WORD.finditer(text, max(0, start - REACH_CHARS), start)][-REACH:]
+        right = [m for m in WORD.finditer(text, end, stop) if m.end() < stop or not LETTER.match(text, stop)][:REACH]
         terms = [m for m in left + right if not any(a < m.end() and m.start() < b for a, _, b in spans)]
-        context = xxhash.xxh64_intdigest(" ".join(m[0].lower() for m in terms).encode(errors="replace")) >> 1
+        close = [m[0].lower() for m in left[-CONTEXT:] + right[:CONTEXT] if m in terms]
+        context = xxhash.xxh64_intdigest(" ".join(close).encode(errors="replace")) >> 1
         value = xxhash.xxh64_intdigest(text[start:end].lower().encode()) >> 1
-        for m in terms:
-            yield {"value": value, "term": m[0].lower(), "context": context}
+        for term in {m[0].lower() for m in terms}:
+            yield {"value": value, "term": term, "context": context}
 
 
 def words_outside(text: str, spans: list[tuple[int, int, int]]) -> Iterator[re.Match]:
@@ -112,6 +116,16 @@ def words_outside(text: str, spans: list[tuple[int, int, int]]) -> Iterator[re.M
         at = max(at, end)
 
 
+def distinct_words(text: str, spans: list[tuple[int, int, int]]) -> set[str]:
+    """Lower-case words of :func:`words_outside`, without their places."""
+    words, at = set(), 0
+    for start, _, end in [*spans, (len(text), 0, len(text))]:
+        if at < start:
+            words.update(WORD.findall(text, at, start))
+        at = max(at, end)
+    return {word.lower() for word in words}
+
+
 def text_key() -> tuple[Column, Column]:
     """Hash and length, which tell texts apart without moving them."""
     return F.xxhash64("text").alias("_key"), F.length("text").alias("_size")
@@ -187,7 +201,7 @@ def texts_with(terms: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame
             once: Counter[str] = Counter()
             rows: list[tuple] = []
             for key, size, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                words = {word for m in words_outside(text, find_spans(text)) if known(word := m[0].lower())}
+                words = [word for word in distinct_words(text, find_spans(text)) if known(word)]
                 if copied(key):
                     rows += [(key, size, word, 1) for word in words]
                 else:
@@ -232,7 +246,7 @@ def _with_terms(docs: DataFrame) -> DataFrame:
         known = lru_cache(1 << 16)(listed)
         for texts in columns:
             read = ((text, find_spans(text)) for text in (text or "" for text in texts.to_pylist()))
-            words = [list({word for m in words_outside(*own) if known(word := m[0].lower())}) for own in read]
+            words = [[word for word in distinct_words(*own) if known(word)] for own in read]
             yield pa.array(words, pa.list_(pa.string()))
 
     found = docs.select(*text_key(), F.explode(maybe_revealing.asNondeterministic()("text")).alias("term"))

@@ -1,9 +1,9 @@
 """Learned operators: held-out accuracy on the given tables and defined results for odd rows."""
 
-import math
 import os
 import random
 
+import numpy as np
 import pytest
 
 from gridpulse.llm import language, quality, toxicity
@@ -38,15 +38,50 @@ def test_language_held_out(spark, tables):
 
 def test_grammar_marks_words_in_context():
     score = toxicity.Scorer({"idiot": 2.0})
-    weigh = toxicity.MARKS
-    assert score("a plain text") == score("") == 0
-    assert score("Some idiots sang") == 2
-    assert score("you idiot") == 2 * weigh["aimed"]
-    assert score("no idiot sang") == 2 * weigh["denied"]
-    assert score("No. An idiot sang") == 2
-    assert score("it said that an idiot sang") == 2 * weigh["reported"]
-    assert score("said not you idiot") == pytest.approx(2 * math.prod(weigh.values()))
-    assert score("kill") == toxicity.THREAT_WEIGHT
+
+    def patterns(text):
+        return {toxicity.PATTERNS[i]: x for i, x in enumerate(score(text)) if x}
+
+    assert patterns("a plain text") == patterns("") == {}
+    assert patterns("Some idiots sang") == patterns("No. An idiot sang") == {("insult",): 2}
+    assert patterns("you idiot") == patterns("he is an idiot") == {("insult", "aimed"): 2}
+    assert patterns("no idiot sang") == {("insult", "denied"): 2}
+    assert patterns("it said that an idiot sang") == {("insult", "reported"): 2}
+    assert patterns("said not you idiot") == {("insult", "aimed", "denied", "reported"): 2}
+    assert patterns("They killed; I will kill all of it") == {("threat",): 2 * toxicity.THREAT_WEIGHT}
+    assert patterns("I will kill you, idiot") == {("threat", "aimed"): toxicity.THREAT_WEIGHT, ("insult", "aimed"): 2}
+
+
+# Texts made up for the test: reports of deaths, and threats.
+NEUTRAL = "The disease killed thousands. The war killed more. Frost can kill young plants. They beat the record."
+THREATS = ["I will hurt you tonight.", "We are going to kill you", "Je vais te tuer"]
+
+
+def test_threats_need_somebody_they_are_aimed_at(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    learned = toxicity.train(docs, toxicity.training_labels(spark, tables))
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate([NEUTRAL, *THREATS])], "doc_id long, text string")
+    for model in (learned, toxicity.Model({}, toxicity.prior_weights())):
+        found = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(rows, model).collect()}
+        assert found.pop(0) < 0.5 < min(found.values())
+
+
+def test_marks_decide_where_insults_are_quoted():
+    draw = random.Random(5)  # made-up texts: the same insults, aimed in toxic texts and reported or denied in others
+    rows = []
+    for i in range(600):
+        toxic = i % 2
+        clause = draw.choice(["you zorg", "he is a zorg"] if toxic else ["she said he was never a zorg", "it was not a zorg"])
+        rows.append((i, f"{draw.choice(['Morning', 'Rain'])} came. {clause if draw.random() < 0.9 else 'all well'}.", toxic))
+    score = toxicity.Scorer({"zorg": 2.0})
+    totals, labels = np.array([score(text) for _, text, _ in rows]), np.array([label for *_, label in rows])
+    plain = np.zeros_like(totals)
+    plain[:, 0] = totals.sum(axis=1)  # the marks switched off
+    right = []
+    for x in (totals, plain):
+        w = toxicity.fit_patterns(x[:300], labels[:300])
+        right.append((((np.log1p(x[300:]) @ w[:-1] + w[-1]) > 0) == labels[300:]).mean())
+    assert right[0] > 0.9 > 0.6 > right[1]
 
 
 def test_words_of_a_copied_text_are_no_insults(spark):
