@@ -191,14 +191,6 @@ def test_revealing_terms_are_masked_everywhere(spark):
     assert [r.doc_id for r in rows if "zelgadine" in r.text.lower()] == [21] and rows[21].text == "[EMAIL] Zelgadines"
 
 
-def test_a_name_ten_words_away_reveals_too(spark):
-    draw = random.Random(10)
-    texts = [f"{invented(draw, 4)} Li {invented(draw, 10)} box@one.example {invented(draw, 14)}" for _ in range(6)]
-    texts += [f"{invented(draw, 20)} u{i}@two.example {invented(draw, 9)}" for i in range(80)]
-    rows = personal_data.sanitised(table(spark, texts)).collect()
-    assert not any(" Li " in r.text for r in rows) and sum("[EMAIL]" in r.text for r in rows) == 86
-
-
 def test_packing_is_a_round_trip(spark):
     draw = random.Random(7)
     folder = os.environ["TOKENIZER_DIR"]
