@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.operators import analytics, bronze as bz, cells, gold, presence, quality, text, tourists, usage, zones
+from gridpulse.operators import analytics, bronze as bz, cells, gold, presence, quality, ranks, text, tourists, usage, zones
 from gridpulse.sources.tables import read_table
 
 
@@ -447,6 +447,11 @@ def returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return presence.returning_visitors(_clean(spark, data_dir), read_table(spark, data_dir, "calling_codes"))
 
 
+def tourist_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each tourist key's internet use ranks among all keys, to tell heavy users from occasional ones."""
+    return ranks.tourist_percentile(gold.key_totals(_bronze(spark, data_dir)))
+
+
 def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals by every subset of country, weekday and hour of day, for dashboards."""
     return presence.usage_cube(_clean(spark, data_dir), read_table(spark, data_dir, "calling_codes"))
