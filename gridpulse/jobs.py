@@ -11,7 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.operators import analytics, bronze as bz, cells, gold, presence, quality, ranks, text, tourists, usage, zones
+from gridpulse.operators import (
+    analytics,
+    bronze as bz,
+    cells,
+    gold,
+    likeness,
+    presence,
+    quality,
+    ranks,
+    text,
+    tourists,
+    usage,
+    zones,
+)
 from gridpulse.sources.tables import read_table
 
 
@@ -434,6 +447,11 @@ def hot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.hot_zones(unusual_cell_hours(spark, data_dir))
 
 
+def similar_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten cells with the most similar week for each cell, to plan a new site by what is known of others."""
+    return likeness.similar_cells(_clean(spark, data_dir))
+
+
 # ---------------------------------------------------------------- presence and revisions
 
 
@@ -447,6 +465,11 @@ def returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return presence.returning_visitors(_clean(spark, data_dir), read_table(spark, data_dir, "calling_codes"))
 
 
+def countries_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries whose visitors share cells and days more often than by chance, for joint offers and guides."""
+    return likeness.countries_together(_clean(spark, data_dir), read_table(spark, data_dir, "calling_codes"))
+
+
 def tourist_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each tourist key's internet use ranks among all keys, to tell heavy users from occasional ones."""
     return ranks.tourist_percentile(gold.key_totals(_bronze(spark, data_dir)))

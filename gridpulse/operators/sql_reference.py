@@ -657,7 +657,18 @@ SELECT grouping(country) = 0 AS by_country, grouping(weekday) = 0 AS by_weekday,
 FROM slots GROUP BY CUBE (country, weekday, hour_of_day)
 """
 
+COUNTRIES_TOGETHER = f"""{_CLEAN_COUNTRY},
+days AS (SELECT DISTINCT GridID, CAST({_local("TimeInterval")} AS DATE) AS day, country FROM located WHERE country IS NOT NULL),
+own AS (SELECT country, count(*) AS n FROM days GROUP BY country)
+SELECT a.country, b.country AS other_country, count(*) AS together, x.n AS cell_days, y.n AS other_cell_days,
+       count(*) * (SELECT count(DISTINCT (GridID, day)) FROM days) / (x.n * y.n) AS lift
+FROM days a JOIN days b ON a.GridID = b.GridID AND a.day = b.day AND a.country < b.country
+JOIN own x ON x.country = a.country JOIN own y ON y.country = b.country
+GROUP BY a.country, b.country, x.n, y.n
+"""
+
 BY_NAME = {
+    "countries_together": COUNTRIES_TOGETHER,
     "feed_gaps": FEED_GAPS,
     "returning_visitors": RETURNING_VISITORS,
     "usage_cube": USAGE_CUBE,
