@@ -8,14 +8,15 @@ done once no arrival can be early enough. Two sketches agree in a register with
 the probability Jaccard similarity of the documents.
 
 Documents that agree on all four registers of a band meet in that band's bucket.
-Each member is compared with a few hubs of the bucket, never with all of it: the
-smallest and the largest id, one drawn by the band, and the member with the
-fullest buckets, which is the text that the others were copied from. In a bucket of
-up to five that is every pair. Documents in fuller buckets, such as those made from
-one template, also meet by each single register that few others share: what two of
-them have in common beyond the template stands in such registers. Pairs with
-similar sketches are then verified exactly, and components of verified links are
-the groups of near duplicates.
+In a bucket of up to five, every pair is compared. In a fuller one each member is
+first compared with a few hubs: the smallest and the largest id, one drawn by the
+band, and the member with the fullest buckets, which is the text that the others
+were copied from. That connects most copies of one text. Members of such a bucket
+that are then still in different groups are compared with each other inside tasks,
+block by block, so that no pair is left out and no list of pairs is written. Pairs
+are verified exactly, and components of verified links are the groups of near
+duplicates. Links are counted as verified: texts that others already connect are
+not compared again.
 
 Texts of one to four words are one shingle. Texts without words, null ones
 included, and rows without an id belong to no group. Rows that share an id count
@@ -41,10 +42,10 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS = 4
 REGISTERS = BANDS * ROWS
-#: Hubs compare all members of a bucket of this size.
+#: All members of a bucket of this size are compared.
 FEW = 5
-#: Documents that share a register at most for it to bring them together.
-RARE = 100
+#: Texts of a block; members of fuller buckets are compared by blocks.
+BLOCK = 500
 
 _HASH_BITS = np.uint64(44)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -165,25 +166,15 @@ def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array((a == b).mean(axis=1))
 
 
-@F.arrow_udf(returnType=T.ArrayType(T.LongType()))
-def single_registers(registers: pa.Array) -> pa.Array:
-    """A hash of each register's number and shingle."""
-    values = np.frombuffer(b"".join(registers.to_pylist()), np.uint32).reshape(-1, REGISTERS).astype(np.uint64)
-    values = mix(values | (np.arange(1, REGISTERS + 1, dtype=np.uint64) << np.uint64(32))).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(np.arange(0, values.size + 1, REGISTERS), pa.int32()), pa.array(values.ravel()))
+def bucket_members(distinct: DataFrame) -> DataFrame:
+    """Documents by bucket, with its ``size``, where at least two meet."""
+    member = distinct.select("id", F.explode("bands").alias("bucket"))
+    size = member.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return stored(member.join(size, "bucket"))
 
 
-def candidate_pairs(distinct: DataFrame) -> DataFrame:
-    """Members of buckets with their hubs: ``a``, ``b``, a < b. Takes id, registers, bands."""
-
-    def shared(member: DataFrame, most: int | None = None) -> DataFrame:
-        size = member.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        return member.join(size if most is None else size.where(F.col("size") <= most), "bucket")
-
-    member = stored(shared(distinct.select("id", F.explode("bands").alias("bucket"))))
-    crowded = member.where(F.col("size") > FEW).select("id").distinct()
-    single = distinct.join(crowded, "id", "left_semi").select("id", F.explode(single_registers("registers")).alias("bucket"))
-    member = stored(member.unionByName(shared(single, RARE)))
+def candidate_pairs(member: DataFrame) -> DataFrame:
+    """All pairs of small buckets, and members of fuller ones with their hubs: ``a``, ``b``, a < b."""
     fullness = member.groupBy("id").agg(F.sum("size").alias("fullness"))
     drawn = F.struct(F.xxhash64("id", "bucket").alias("draw"), "id")
     hubs = (
@@ -191,21 +182,94 @@ def candidate_pairs(distinct: DataFrame) -> DataFrame:
         .agg(
             F.min("id").alias("h0"), F.max("id").alias("h1"), F.min(drawn)["id"].alias("h2"),
             F.max(F.struct("fullness", -F.col("id")))["col2"].alias("h3"),
+            F.collect_set(F.when(F.col("size") <= FEW, F.col("id"))).alias("all"),
         )
-        .select("bucket", F.explode(F.array_distinct(F.array("h0", "h1", "h2", -F.col("h3")))).alias("hub"))
+        .select("bucket", F.explode(F.array_union(F.array("h0", "h1", "h2", -F.col("h3")), "all")).alias("hub"))
     )
     pairs = member.join(hubs, "bucket").where("id <> hub")
     return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """Per document: ``component_id`` (smallest id of its group) and ``n_links`` found to other texts."""
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
-    made = docs.where("id is not null").withColumn("s", sketches.asNondeterministic()("text"))
-    made = stored(made.select("id", "s.*"))
-    classes = made.where("content is not null").groupBy("content", "registers")
-    distinct = stored(classes.agg(F.min("id").alias("id"), F.first("bands").alias("bands")))
-    pairs = candidate_pairs(distinct)
+def links_between_groups(table: pa.Table, least: float) -> list[tuple[int, int]]:
+    """Links that connect groups, from the texts of a bucket marked ``left`` to the others.
+
+    If shared shingles weigh c of one text and d of the other, their similarity is at
+    most 1 / (1/c + 1/d - 1); pairs for which that is enough are compared exactly.
+    """
+    bucket = table["bucket"][0].as_py()
+    left = table["left"].to_numpy()
+    ids, group, stray = (table[name].to_numpy().copy() for name in ("id", "component", "stray"))
+    bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    parts = []
+    for at, to, data, offsets in text_slices(table["text"].combine_chunks()):
+        text, shingles, weight, _ = weighted_shingles(data, offsets)
+        parts.append((at + text, shingles, weight))
+    text, shingles, weight = (np.concatenate(part) for part in zip(*parts, strict=True))
+    edge = np.searchsorted(text, np.arange(len(ids) + 1))
+    total = np.add.reduceat(weight, edge[:-1])
+    codes = np.unique(shingles, return_inverse=True)[1]
+    known = np.zeros(codes.max() + 1)
+    links = []
+    for x in np.flatnonzero(left):
+        # Strays meet in both directions; pairs that share an earlier bucket are compared there.
+        apart = ~left & (group != group[x]) & (~stray | (ids > ids[x]))
+        same = bands == bands[x]
+        apart &= bands[x][same.argmax(axis=1)] == bucket
+        if not apart.any():
+            continue
+        own = slice(edge[x], edge[x + 1])
+        known[codes[own]] = weight[own]
+        theirs = known[codes]
+        c = np.add.reduceat(theirs, edge[:-1]) / total[x]
+        d = np.add.reduceat(np.where(theirs > 0, weight, 0), edge[:-1]) / total
+        known[codes[own]] = 0
+        bound = c * d / np.maximum(c + d - c * d, 1e-9)
+        near = np.flatnonzero(apart & (bound >= least - 1e-9))
+        for y in near[np.argsort(-bound[near])]:
+            if group[x] == group[y]:
+                continue
+            other = slice(edge[y], edge[y + 1])
+            if probability_jaccard((shingles[own], weight[own]), (shingles[other], weight[other])) >= least:
+                links.append((min(ids[x], ids[y]), max(ids[x], ids[y])))
+                group[group == group[y]] = group[x]
+    return links
+
+
+def remaining_links(member: DataFrame, groups: DataFrame, distinct: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Links in fuller buckets between members of different groups: ``a``, ``b``, a < b.
+
+    In each bucket the members outside its largest group, the strays, are compared
+    with all members. Both are dealt into blocks, and each two blocks meet once.
+    """
+    crowded = member.where(F.col("size") > FEW).join(groups.toDF("id", "component"), "id", "left")
+    crowded = stored(crowded.select("bucket", "id", "size", F.coalesce("component", "id").alias("component")))
+    sizes = crowded.groupBy("bucket", "size", "component").agg(F.count("*").alias("n")).groupBy("bucket", "size")
+    sizes = sizes.agg(F.max(F.struct("n", "component")).alias("main")).where(F.col("main")["n"] < F.col("size"))
+    sizes = sizes.select(
+        "bucket", F.col("main")["component"].alias("main"), F.ceil(F.col("size") / BLOCK).alias("blocks"),
+        F.ceil((F.col("size") - F.col("main")["n"]) / BLOCK).alias("stray_blocks"),
+    )
+    rows = stored(crowded.join(sizes, "bucket").withColumn("stray", F.col("component") != F.col("main")))
+    texts = docs.join(rows.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    texts = stored(texts.join(distinct.select("id", "bands"), "id"))
+
+    def dealt(rows: DataFrame, left: bool) -> DataFrame:
+        own, met = ("stray_blocks", "blocks") if left else ("blocks", "stray_blocks")
+        return rows.select(
+            "bucket", "id", "component", "stray", F.lit(left).alias("left"),
+            F.pmod(F.xxhash64("id"), own).alias(own), F.explode(F.sequence(F.lit(0), F.col(met) - 1)).alias(met),
+        )
+
+    def compare(table: pa.Table) -> pa.Table:
+        links = np.array(links_between_groups(table, least), np.int64).reshape(-1, 2)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    both = dealt(rows.where("stray"), True).unionByName(dealt(rows, False)).join(texts, "id")
+    return stored(both.groupBy("bucket", "blocks", "stray_blocks").applyInArrow(compare, "a bigint, b bigint").distinct())
+
+
+def verified_links(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """The pairs whose whole texts are similar."""
     lines = distinct.select("id", "registers")
     # A true pair at the threshold falls this far below it once in some hundred thousand.
     floor = least - 4.3 * (least * (1 - least) / REGISTERS) ** 0.5
@@ -215,14 +279,30 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     )
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = stored(docs.join(stored(needed), "id", "left_semi").dropDuplicates(["id"]))
-    links = stored(
+    return stored(
         pairs.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b")
         .withColumn("similarity", similarity.asNondeterministic()("ta", "tb"))
         .where(F.col("similarity") >= least).select("a", "b")
     )
+
+
+def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """Per document: ``component_id`` (smallest id of its group) and ``n_links`` verified to other texts."""
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
+    made = docs.where("id is not null").withColumn("s", sketches.asNondeterministic()("text"))
+    made = stored(made.select("id", "s.*"))
+    classes = made.where("content is not null").groupBy("content", "registers")
+    distinct = stored(classes.agg(F.min("id").alias("id"), F.first("bands").alias("bands")))
+    member = bucket_members(distinct)
+    links = verified_links(candidate_pairs(member), distinct, docs, least)
+    groups = connected_components(links)
+    more = remaining_links(member, groups, distinct, docs, least)
+    if not more.isEmpty():
+        links = links.unionByName(more)
+        groups = connected_components(links)
     count = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n"))
     named = (
-        distinct.withColumnRenamed("id", "node").join(connected_components(links), "node", "left")
+        distinct.withColumnRenamed("id", "node").join(groups, "node", "left")
         .join(count, "node", "left")
         .select("content", "registers", F.coalesce("component", "node").alias("component"), "n")
     )

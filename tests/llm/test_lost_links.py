@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from gridpulse.llm import decontamination, near_duplicates, substrings
 from gridpulse.llm.words import text_slices
@@ -42,6 +43,33 @@ def test_pairs_within_a_template_are_found(spark):
     assert found <= expected and len(found) >= 0.99 * len(expected)
 
 
+@pytest.mark.parametrize("block", [500, 40])
+def test_links_between_members_of_a_full_bucket_are_found(spark, monkeypatch, block):
+    """Made-up texts of one template in one bucket; each pair shares its own part with no other text."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    draw = random.Random(12)
+    words = [f"w{i}" for i in range(5000)]
+    template = draw.choices(words, k=340)
+    texts = {}
+    for _ in range(75):
+        own = draw.choices(words, k=60)
+        for copy in range(2):
+            texts[len(texts)] = " ".join(template + own[: 60 - copy] + draw.choices(words, k=copy))
+    expected = exact_links(texts, near_duplicates.SIMILARITY)
+    assert expected == {(i, i + 1) for i in range(0, 150, 2)}
+    member = spark.createDataFrame([(i, 7, 150) for i in texts], "id long, bucket long, size long")
+    distinct = spark.createDataFrame([(i, [7] * near_duplicates.BANDS) for i in texts], "id long, bands array<long>")
+    docs = spark.createDataFrame(list(texts.items()), "id long, text string")
+    none = spark.createDataFrame([], "node long, component long")
+    found = near_duplicates.remaining_links(member, none, distinct, docs, near_duplicates.SIMILARITY)
+    assert {(r.a, r.b) for r in found.collect()} == expected
+
+
+def test_every_pair_of_a_small_bucket_is_compared(spark):
+    member = spark.createDataFrame([(i, 7, 5) for i in range(5)], "id long, bucket long, size long")
+    assert near_duplicates.candidate_pairs(member).count() == 10
+
+
 def alternating(letters: str) -> str:
     """1,024 letters that swap in the pattern under which sums of powers cancel."""
     return "".join(letters[bin(i).count("1") % 2] for i in range(1024))
