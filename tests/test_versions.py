@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from gridpulse.operators.quality import activity_latest
+from gridpulse.operators.quality import activity_latest, usage_revisions, version_periods
 from gridpulse.operators.sql_reference import LATEST_WITHOUT_FIXES, RECORD_HISTORY
 from gridpulse.plans import versions
 from gridpulse.schemas import ACTIVITY_SCHEMA
@@ -84,3 +84,9 @@ def test_later_merges_work_after_a_withdrawal(spark, scratch):
     versions.merge_latest(spark, second, path)
     assert sorted(r.internet for r in versions.read_latest(spark, path).collect()) == [2.0, 5.0]
     assert versions.read_latest(spark, path).count() == activity_latest(first.unionByName(second)).count()
+
+
+@pytest.mark.parametrize("report", [version_periods, usage_revisions])
+def test_versions_are_dealt_by_record_once(spark, report):
+    plan = report(rows(spark, (0, 1.0, "a", 0), (0, 2.0, "b", 1)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(GridID") == 1
