@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridpulse.operators.quality import RECORD, activity_latest, delivered_versions, version_periods
+from gridpulse.operators.quality import RECORD, activity_latest, by_record, delivered_versions, version_periods
 from gridpulse.plans.storage import committed, committed_versions, list_names
 from gridpulse.schemas import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA
 
@@ -127,7 +127,7 @@ def compact_latest(spark: SparkSession, table: str) -> None:
     numbers = [name.removeprefix("base=") for name in list_names(spark, table) if name.startswith("base=")]
     new = max([parts.base, *(int(n) for n in numbers if n.isdigit())]) + 1
     newest = Window.partitionBy(*RECORD).orderBy(F.desc("received_at"), F.desc("file_name"))
-    versions = delivered_versions(_rows(spark, table, parts, replaced=True))
+    versions = delivered_versions(by_record(_rows(spark, table, parts, replaced=True)))
     versions = versions.withColumn("replaced", F.row_number().over(newest) > 1)
     versions.write.partitionBy("replaced").parquet(f"{table}/base={new}")
     covered = parts.covered + parts.deltas + parts.withdrawals
