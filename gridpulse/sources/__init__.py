@@ -5,6 +5,7 @@ from gridpulse.sources.csv_files import (
     read_csv,
     read_feed_csv,
     write_csv,
+    write_csv_files,
     write_single_csv,
     rebalance,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "read_csv",
     "read_feed_csv",
     "write_csv",
+    "write_csv_files",
     "write_single_csv",
     "rebalance",
     "from_lines",

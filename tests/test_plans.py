@@ -17,7 +17,7 @@ from gridpulse.plans import cli, incremental, versions
 from gridpulse.plans.export import LAYER_TABLES, gold_csv_export, layer_csv_export
 from gridpulse.plans.refresh import daily_refresh, layer_path, layer_summary, refresh
 from gridpulse.schemas import ACTIVITY_COLUMNS, FEED_SCHEMA
-from gridpulse.sources.csv_files import read_csv, read_feed_csv, write_csv
+from gridpulse.sources.csv_files import has_line_breaks, read_csv, read_feed_csv, write_csv, write_csv_files
 from gridpulse.sources.tables import read_table
 
 from compare import assert_same_rows
@@ -68,6 +68,35 @@ def test_any_value_survives_csv(spark, scratch):
     assert _rows(read_csv(spark, scratch + "/any", table.schema)) == _rows(table)
 
 
+def test_many_tasks_share_one_large_csv_file(spark, scratch):
+    path = scratch + "/one file"
+    table = spark.range(0, 60_000, 1, 6).selectExpr("id", "concat('key ', id, '\"') AS `a key`", "nullif(id % 7, 0) / 3 AS part")
+    write_csv_files(table.limit(5), path, 4)
+    write_csv_files(table, path, 1)
+    assert sorted(os.listdir(scratch)) == ["one file"]
+    assert len([name for name in os.listdir(path) if name.startswith("part-")]) == 1
+    assert not has_line_breaks(table)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        back = read_csv(spark, path, table.schema, line_breaks=False)
+        tasks = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(tasks) > 4 and max(tasks) < 20_000
+    assert _rows(back) == _rows(table)
+
+
+@pytest.mark.parametrize(("rows", "partitions"), [(0, 3), (3, 2), (12, 4), (1000, 7)])
+def test_csv_rows_are_spread_over_all_files(spark, scratch, rows, partitions):
+    table = spark.range(0, rows, 1, partitions).selectExpr("id", "concat('two\nlines ', id) AS text")
+    write_csv_files(table, scratch + "/even", 10)
+    back = read_csv(spark, scratch + "/even", table.schema, has_line_breaks(table))
+    assert _rows(back) == _rows(table)
+    counts = [r["count"] for r in back.groupBy("_metadata.file_name").count().collect()]
+    assert len(counts) == min(rows, 10) and max(counts, default=0) - min(counts, default=0) <= partitions
+
+
 def test_gold_csv_export_round_trip(spark, tiny_dir, scratch):
     out = os.path.join(scratch, "export")
     assert_same_rows(gold_csv_export(spark, tiny_dir, out), tiny_dir, GOLD_EXPORT_COUNTS)
