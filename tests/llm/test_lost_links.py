@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from gridpulse.llm import decontamination, near_duplicates, substrings
 from gridpulse.llm.words import text_slices
 
@@ -41,6 +42,8 @@ def test_pairs_within_a_template_are_found(spark):
     group = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(frame).collect()}
     found = {(c, i) for i, c in group.items() if c != i}
     assert found <= expected and len(found) >= 0.99 * len(expected)
+    kept = {r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, frame, "").collect()}
+    assert kept == {i for i, c in group.items() if c == i}
 
 
 @pytest.mark.parametrize("block", [500, 40])
